@@ -9,12 +9,19 @@ the result as a DataFrame; jobs that write tables do so under the session's
 
 from __future__ import annotations
 
+import datetime as _dt
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.operators import cleaning, fact
-from cardwatch.plans import reports
-from cardwatch.session import ensure_utc
-from cardwatch.sources.tables import read_transactions
+from cardwatch.operators import cleaning, fact, identity, upsert
+from cardwatch.plans import jobs, reports
+from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN
+from cardwatch.session import ensure_utc, new_run_dir
+from cardwatch.sinks.fact_table import read_fact_table, read_time_range
+from cardwatch.sources import csv_drop
+from cardwatch.sources.tables import read_drop_lines, read_identity, read_transactions, read_updates
 
 
 def facts_from(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,3 +187,130 @@ def fact_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact.duplicate_keys(cleaned_from(spark, base_dir))
+
+
+def card_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.card_fraud_profile(cleaned_from(spark, base_dir))
+
+
+# --- identity -------------------------------------------------------------------------
+
+
+def identity_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.enrich_with_identity(facts_from(spark, base_dir), read_identity(spark, base_dir))
+
+
+def identity_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.identity_duplicates(read_identity(spark, base_dir), facts_from(spark, base_dir))
+
+
+def fraud_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    facts = facts_from(spark, base_dir)
+    return reports.fraud_by_device(identity.enrich_with_identity(facts, read_identity(spark, base_dir)))
+
+
+def identity_coverage_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    facts = facts_from(spark, base_dir)
+    enriched = identity.enrich_with_identity(facts, read_identity(spark, base_dir), [*FACT_COLUMNS, MONTH_COLUMN])
+    return reports.identity_coverage_monthly(enriched)
+
+
+# --- corrections ----------------------------------------------------------------------
+
+
+def update_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return upsert.update_rejects(upsert.conform_updates(read_updates(spark, base_dir)))
+
+
+def label_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upsert.label_changes_by_batch(facts_from(spark, base_dir), read_updates(spark, base_dir))
+
+
+def _loaded_fact_table(spark: SparkSession, base_dir: str, run: str) -> str:
+    table = os.path.join(run, "fact_table")
+    jobs.load_fact_table(read_transactions(spark, base_dir), table, os.path.join(run, "fact_rejects"))
+    return table
+
+
+def upsert_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "upsert")
+    table = _loaded_fact_table(spark, base_dir, run)
+    updates = read_updates(spark, base_dir)
+    upsert.update_rejects(upsert.conform_updates(updates)).write.parquet(os.path.join(run, "update_rejects"))
+    jobs.apply_update_batch(spark, table, updates, os.path.join(run, "staging"))
+    return read_fact_table(spark, table)
+
+
+def refresh_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "refresh")
+    table = _loaded_fact_table(spark, base_dir, run)
+    stats = os.path.join(run, "monthly_stats")
+    jobs.store_month_stats(read_fact_table(spark, table), stats)
+    jobs.apply_update_batch(spark, table, read_updates(spark, base_dir), os.path.join(run, "staging"))
+    jobs.refresh_month_stats(read_fact_table(spark, table), stats, [_dt.date(2018, 1, 1)])
+    return jobs.read_month_stats(spark, stats)
+
+
+def nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "nightly")
+    table = _loaded_fact_table(spark, base_dir, run)
+    stats = os.path.join(run, "monthly_stats")
+    jobs.store_month_stats(read_fact_table(spark, table), stats)
+    return jobs.nightly_load(spark, table, stats, read_updates(spark, base_dir), run)
+
+
+# --- jobs and sinks ---------------------------------------------------------------------
+
+
+def etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "etl")
+    return jobs.etl_job(spark, read_transactions(spark, base_dir), os.path.join(run, "transactions"))
+
+
+def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_drop.read_drop_files(read_drop_lines(spark, base_dir))
+
+
+def csv_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_drop.rejected_files(read_drop_lines(spark, base_dir))
+
+
+def csv_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "csv-etl")
+    rows = csv_drop.read_drop_files(read_drop_lines(spark, base_dir)).drop("file_name", "line_no")
+    return jobs.etl_job(spark, rows, os.path.join(run, "transactions"), source_name="csv_drop_files")
+
+
+def load_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "fact-load")
+    return read_fact_table(spark, _loaded_fact_table(spark, base_dir, run))
+
+
+def date_range_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "range")
+    table = _loaded_fact_table(spark, base_dir, run)
+    return read_time_range(spark, table, "2018-02-10T00:00:00Z", "2018-03-05T00:00:00Z")
+
+
+def save_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "save-modes")
+    return jobs.save_modes(cleaned_from(spark, base_dir), os.path.join(run, "transactions"))
+
+
+def database_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads into an embedded in-memory Derby database that only this process sees.
+
+    Derby's DOUBLE cannot hold infinity, so infinite amounts are stored as null there.
+    """
+    ensure_utc(spark)
+    url = f"jdbc:derby:memory:cardwatch_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    return jobs.database_load(read_transactions(spark, base_dir), url, "TRANSACTIONS", props, finite_only=True)

@@ -63,17 +63,23 @@ def first_failure() -> Column:
     return expr
 
 
-def conform(cleaned: DataFrame) -> DataFrame:
+def conform(cleaned: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Keep the nine fact columns, add exact cents and the first failed check.
 
     ``cleaned`` is the output of ``clean_transactions(..., keep_amount_text=True)``.
     ``TransactionAmt`` stays the parsed double (for reports of rejects); the exact
     cents are in ``_cents`` and ``reason`` names the first row-level failure.
+    ``carry`` lists further columns to keep (such as a batch id).
     """
-    out = cleaned.select(*FACT_COLUMNS, cents_wide(F.col(AMOUNT_TEXT)).alias(_CENTS))
+    out = cleaned.select(*FACT_COLUMNS, *(carry or []), cents_wide(F.col(AMOUNT_TEXT)).alias(_CENTS))
     return out.withColumn(REASON, first_failure())
 
 
+def row_struct() -> Column:
+    """Struct of the conformed non-key values (and reason) of a row."""
+    return _row_struct()
+
+
 def _row_struct() -> Column:
     return F.struct(F.col(_CENTS), F.col("TransactionAmt"), *[F.col(c) for c in _VALUE_COLUMNS if c != "TransactionAmt"], F.col(REASON))
 
@@ -91,6 +97,11 @@ def key_summary(conformed: DataFrame) -> DataFrame:
     )
 
 
+def fact_projection(row: str) -> list[Column]:
+    """The nine typed fact columns from struct column ``row`` (keys taken from the frame)."""
+    return _fact_projection(row)
+
+
 def _fact_projection(row: str) -> list[Column]:
     return [
         F.col("TransactionID"),

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.metrics import exact_mean, fraud_amount, fraud_sum, rate_pct, round2
-from cardwatch.functions.timecols import utc_date, utc_hour, utc_month
+from cardwatch.functions.timecols import utc_date, utc_hour
+from cardwatch.operators.identity import device_type
 from cardwatch.operators.sequence import DEFAULT_BUCKET_SECONDS, running_sum, with_neighbour
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS, UNKNOWN
 
@@ -539,3 +540,79 @@ def monthly_running_exposure(facts: DataFrame, bucket_seconds: int = DEFAULT_BUC
     """Cumulative fraud amount and count that restart at every UTC month."""
     out = running_sum(facts, [MONTH_COLUMN], ROW_ORDER, _exposure_sums(), bucket_seconds)
     return _exposure_columns(out, [MONTH_COLUMN])
+
+
+# --- identity ----------------------------------------------------------------------
+
+
+def fraud_by_device(enriched: DataFrame) -> DataFrame:
+    """Volume, fraud count and rate per device type of identity-enriched fact rows."""
+    return (
+        device_type(enriched)
+        .groupBy("device_type")
+        .agg(*_volume())
+        .select("device_type", "total_transactions", "total_fraud", _rate().alias("fraud_rate_pct"))
+        .orderBy("device_type")
+    )
+
+
+def identity_coverage_monthly(enriched: DataFrame) -> DataFrame:
+    """Per month: rows, rows with a matched identity, and fraud rates with and without one."""
+    matched = F.col("identity_status") == "matched"
+    return (
+        enriched.groupBy(MONTH_COLUMN)
+        .agg(
+            F.count(F.lit(1)).alias("total_transactions"),
+            F.count_if(matched).alias("with_identity"),
+            F.sum(F.when(matched, FLAG)).alias("_fw"),
+            F.sum(F.when(~matched, FLAG)).alias("_fo"),
+        )
+        .select(
+            MONTH_COLUMN,
+            "total_transactions",
+            "with_identity",
+            rate_pct(F.col("_fw"), F.col("with_identity")).alias("fraud_rate_with_identity_pct"),
+            rate_pct(F.col("_fo"), F.col("total_transactions") - F.col("with_identity")).alias(
+                "fraud_rate_without_identity_pct"
+            ),
+        )
+        .orderBy(MONTH_COLUMN)
+    )
+
+
+# --- per card ------------------------------------------------------------------------
+
+
+def card_fraud_profile(cleaned: DataFrame, key_columns: list[str] | None = None) -> DataFrame:
+    """Per card1 over distinct cleaned rows: volume, fraud count and rate, amount, networks.
+
+    Rows identical in every column count once. Identical rows share the transaction
+    key, so only rows of repeated keys (found with a narrow two-column aggregation)
+    are de-duplicated over all columns; all other rows go straight to the per-card
+    aggregation, whose map-side combine absorbs a card holding a large share of rows.
+    """
+    keys = key_columns or ["TransactionID", "TransactionDT"]
+    wanted = ["card1", "isFraud", "TransactionAmt", "card4"]
+    repeated = cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
+    single = cleaned.join(repeated, keys, "left_anti").select(*wanted)
+    multi = cleaned.join(repeated, keys, "left_semi").dropDuplicates().select(*wanted)
+    rows = single.unionByName(multi)
+    finite = F.when(~F.col("TransactionAmt").isin(float("inf"), float("-inf")), F.col("TransactionAmt"))
+    return (
+        rows.groupBy("card1")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("isFraud").cast("bigint").alias("fraud_transactions"),
+            F.coalesce(F.sum(finite), F.lit(0.0)).alias("total_amt"),
+            F.count_distinct("card4").alias("networks"),
+        )
+        .select(
+            "card1",
+            "transactions",
+            "fraud_transactions",
+            rate_pct(F.col("fraud_transactions"), F.col("transactions")).alias("fraud_rate_pct"),
+            "total_amt",
+            "networks",
+        )
+        .orderBy(F.col("transactions").desc(), "card1")
+    )
