@@ -14,13 +14,16 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
 from cardwatch.plans import jobs, reports
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN
 from cardwatch.session import ensure_utc, new_run_dir
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
+from cardwatch.streaming import feed, live
 from cardwatch.sources import csv_drop
+from cardwatch.sources.streams import stream_folder, stream_table
 from cardwatch.sources.tables import read_drop_lines, read_identity, read_transactions, read_updates
 
 
@@ -314,3 +317,103 @@ def database_load(spark: SparkSession, base_dir: str) -> DataFrame:
     url = f"jdbc:derby:memory:cardwatch_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     return jobs.database_load(read_transactions(spark, base_dir), url, "TRANSACTIONS", props, finite_only=True)
+
+
+# --- streaming --------------------------------------------------------------------------
+
+
+def _ingested_feed(spark: SparkSession, base_dir: str, run: str) -> str:
+    out = os.path.join(run, "feed")
+    query = feed.ingest_feed(stream_table(spark, base_dir, "txn_feed"), out, os.path.join(run, "checkpoints", "feed"))
+    query.awaitTermination()
+    return out
+
+
+def _ingested_transactions(spark: SparkSession, base_dir: str, run: str) -> str:
+    out = os.path.join(run, "transactions")
+    query = feed.ingest_transactions(
+        stream_table(spark, base_dir, "txn_raw"), out, os.path.join(run, "checkpoints", "transactions")
+    )
+    query.awaitTermination()
+    return out
+
+
+def _kept_stream(spark: SparkSession, out: str) -> DataFrame:
+    kept = os.path.join(out, "kept")
+    return stream_folder(spark, kept, spark.read.parquet(kept).schema)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-ingest"))
+    return feed.kept_facts(spark, out)
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-quarantine"))
+    return spark.read.parquet(os.path.join(out, "quarantine")).select("msg_offset", "msg_key", "reason")
+
+
+def feed_duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-duplicates"))
+    repeats = spark.read.parquet(os.path.join(out, "redelivered"))
+    return repeats.select(
+        F.col("_order").alias("msg_offset"), F.col("_first_order").alias("first_msg_offset"), "TransactionID", "TransactionDT"
+    )
+
+
+def _feed_aggregate(spark: SparkSession, base_dir: str, name: str, build) -> str:
+    ensure_utc(spark)
+    run = new_run_dir(spark, name)
+    out = _ingested_feed(spark, base_dir, run)
+    result = os.path.join(run, name)
+    _run(build(_kept_stream(spark, out), result, os.path.join(run, "checkpoints", name)))
+    return result
+
+
+def feed_hourly_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _feed_aggregate(spark, base_dir, "hourly", lambda k, p, c: live.write_complete(live.hourly_fraud(k), p, c))
+    return spark.read.parquet(path).orderBy("window_start")
+
+
+def feed_network_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _feed_aggregate(spark, base_dir, "exposure", lambda k, p, c: live.write_complete(live.network_exposure(k), p, c))
+    return spark.read.parquet(path).orderBy("card_network")
+
+
+def stream_fraud_by_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _feed_aggregate(
+        spark, base_dir, "by-card", lambda k, p, c: live.write_complete(live.fraud_by_card_live(k), p, c)
+    )
+    return live.finish_fraud_by_card(spark.read.parquet(path))
+
+
+def feed_high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _feed_aggregate(spark, base_dir, "alerts", lambda k, p, c: live.write_append(live.high_risk_alerts(k), p, c))
+    return spark.read.parquet(path)
+
+
+def feed_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = _feed_aggregate(spark, base_dir, "late", lambda k, p, c: live.write_append(live.late_messages(k), p, c))
+    return spark.read.parquet(path)
+
+
+def stream_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    out = _ingested_transactions(spark, base_dir, new_run_dir(spark, "stream-facts"))
+    return feed.kept_facts(spark, out)
+
+
+def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    run = new_run_dir(spark, "stream-monthly")
+    out = _ingested_transactions(spark, base_dir, run)
+    result = os.path.join(run, "monthly")
+    _run(live.write_changed_months(live.monthly_summary_live(_kept_stream(spark, out)), result, os.path.join(run, "checkpoints", "monthly")))
+    return live.finish_monthly_summary(spark.read.parquet(result)).orderBy(MONTH_COLUMN)
