@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import jobs, reports
+from cardwatch.plans import jobs, model, reports
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN
 from cardwatch.session import ensure_utc, new_run_dir
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
@@ -417,3 +417,14 @@ def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     result = os.path.join(run, "monthly")
     _run(live.write_changed_months(live.monthly_summary_live(_kept_stream(spark, out)), result, os.path.join(run, "checkpoints", "monthly")))
     return live.finish_monthly_summary(spark.read.parquet(result)).orderBy(MONTH_COLUMN)
+
+
+# --- fraud model ----------------------------------------------------------------------------
+
+
+def fraud_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.train_and_evaluate(facts_from(spark, base_dir), cleaned_from(spark, base_dir), read_identity(spark, base_dir))
+
+
+def fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model.score_latest_month(facts_from(spark, base_dir), cleaned_from(spark, base_dir), read_identity(spark, base_dir))

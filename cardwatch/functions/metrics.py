@@ -11,7 +11,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HUNDRED = F.lit(Decimal("100"))
 
 
 def round2(c: Column) -> Column:
@@ -21,7 +20,7 @@ def round2(c: Column) -> Column:
 
 def rate_pct(numerator: Column, denominator: Column) -> Column:
     """numerator × 100 / denominator, exact, rounded once; null when the denominator is 0."""
-    num = numerator.cast("decimal(38,0)") * _HUNDRED
+    num = numerator.cast("decimal(38,0)") * F.lit(Decimal("100"))
     return round2(F.try_divide(num, denominator.cast("decimal(38,0)")))
 
 

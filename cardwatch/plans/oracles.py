@@ -1,7 +1,8 @@
 """DuckDB statements of what the reports return, used to test them.
 
-Each ``<name>.sql`` beside this module states one report over a view ``facts``;
-``fact_rows.sql`` states the fact rows over the raw table ``txn_raw``. They are
+Each ``<name>.sql`` beside the code it checks states one query, over the raw
+tables (``txn_raw``, ``txn_identity``) or over a view ``facts``; ``fact_rows.sql``
+states the fact rows over ``txn_raw``. They are
 written independently of the Spark code, in another engine, so a test comparing the
 two checks the semantics rather than repeating the implementation.
 """
@@ -9,21 +10,35 @@ two checks the semantics rather than repeating the implementation.
 from __future__ import annotations
 
 import os
+import re
 
-_HERE = os.path.dirname(__file__)
+_PACKAGE = os.path.dirname(os.path.dirname(__file__))
+# Folders holding the statements, beside the code they state.
+_FOLDERS = [os.path.join(_PACKAGE, "plans"), os.path.join(_PACKAGE, "operators")]
+
+
+def _path(name: str) -> str:
+    for folder in _FOLDERS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            return path
+    raise KeyError(name)
 
 
 def sql_text(name: str) -> str:
-    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_path(name), encoding="utf-8") as fh:
         return fh.read()
 
 
 def over_facts(name: str) -> str:
-    """A complete statement for report ``name``, with the fact rows as a CTE."""
-    facts = sql_text("fact_rows").strip().rstrip(";")
+    """A complete statement for report ``name``; a report reading ``facts`` gets them as a CTE."""
     body = sql_text(name).strip().rstrip(";")
+    if not re.search(r"\bfacts\b", body):
+        return body
+    facts = sql_text("fact_rows").strip().rstrip(";")
     return f"WITH facts AS (\n{facts}\n)\nSELECT * FROM (\n{body}\n)"
 
 
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql") and f != "fact_rows.sql")
+    names = {f[:-4] for folder in _FOLDERS for f in os.listdir(folder) if f.endswith(".sql")}
+    return sorted(names - {"fact_rows"})

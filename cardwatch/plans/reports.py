@@ -20,13 +20,20 @@ from cardwatch.operators.identity import device_type
 from cardwatch.operators.sequence import DEFAULT_BUCKET_SECONDS, running_sum, with_neighbour
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS, UNKNOWN
 
-AMT = F.col("TransactionAmt")
-FLAG = F.col("isFraud")
 ROW_ORDER = ["TransactionDT", "TransactionID"]
 
 
+
+def _amt() -> F.Column:
+    return F.col("TransactionAmt")
+
+
+def _flag() -> F.Column:
+    return F.col("isFraud")
+
+
 def _volume() -> list:
-    return [F.count(F.lit(1)).alias("total_transactions"), F.sum(FLAG).cast("bigint").alias("total_fraud")]
+    return [F.count(F.lit(1)).alias("total_transactions"), F.sum(_flag()).cast("bigint").alias("total_fraud")]
 
 
 def _rate() -> F.Column:
@@ -44,7 +51,7 @@ def monthly_fraud_summary(facts: DataFrame) -> DataFrame:
     """Per UTC month with rows: volume, fraud count and rate, mean amount, fraud amount."""
     return (
         facts.groupBy(MONTH_COLUMN)
-        .agg(*_volume(), exact_mean(AMT).alias("avg_transaction_amt"), fraud_sum(AMT, FLAG).alias("total_fraud_amt"))
+        .agg(*_volume(), exact_mean(_amt()).alias("avg_transaction_amt"), fraud_sum(_amt(), _flag()).alias("total_fraud_amt"))
         .select(
             MONTH_COLUMN,
             "total_transactions",
@@ -61,7 +68,7 @@ def fraud_by_card(facts: DataFrame) -> DataFrame:
     """Per (card network, card kind): volume, fraud count and rate, mean and largest amount."""
     return (
         facts.groupBy(F.col("card4").alias("card_network"), F.col("card6").alias("card_type"))
-        .agg(*_volume(), exact_mean(AMT).alias("avg_amt"), round2(F.max(AMT)).alias("max_amt"))
+        .agg(*_volume(), exact_mean(_amt()).alias("avg_amt"), round2(F.max(_amt())).alias("max_amt"))
         .select(
             "card_network",
             "card_type",
@@ -79,7 +86,7 @@ def fraud_by_network_month(facts: DataFrame) -> DataFrame:
     """Per (month, card network): volume, fraud count and rate, fraud amount."""
     return (
         facts.groupBy(MONTH_COLUMN, F.col("card4").alias("card_network"))
-        .agg(*_volume(), fraud_sum(AMT, FLAG).alias("total_fraud_amt"))
+        .agg(*_volume(), fraud_sum(_amt(), _flag()).alias("total_fraud_amt"))
         .select(
             MONTH_COLUMN,
             "card_network",
@@ -96,7 +103,7 @@ def fraud_by_product(facts: DataFrame) -> DataFrame:
     """Per product code: volume, fraud count and rate, mean amount."""
     return (
         facts.groupBy(F.col("ProductCD").alias("product_code"))
-        .agg(*_volume(), exact_mean(AMT).alias("avg_amt"))
+        .agg(*_volume(), exact_mean(_amt()).alias("avg_amt"))
         .select("product_code", "total_transactions", "total_fraud", _rate().alias("fraud_rate_pct"), "avg_amt")
         .orderBy("product_code")
     )
@@ -116,7 +123,7 @@ def daily_fraud_trend(facts: DataFrame) -> DataFrame:
     """Per UTC day with rows: volume, fraud count and rate, fraud amount."""
     return (
         facts.groupBy(utc_date(F.col("TransactionDT")).alias("transaction_date"))
-        .agg(*_volume(), fraud_sum(AMT, FLAG).alias("total_fraud_amt"))
+        .agg(*_volume(), fraud_sum(_amt(), _flag()).alias("total_fraud_amt"))
         .select(
             "transaction_date", "total_transactions", "total_fraud", _rate().alias("fraud_rate_pct"), "total_fraud_amt"
         )
@@ -137,9 +144,9 @@ def fraud_by_hour(facts: DataFrame) -> DataFrame:
 def avg_fraud_amount_monthly(facts: DataFrame) -> DataFrame:
     """Per month with fraud: fraud count and mean fraud amount."""
     return (
-        facts.where(FLAG == 1)
+        facts.where(_flag() == 1)
         .groupBy(MONTH_COLUMN)
-        .agg(F.count(F.lit(1)).alias("fraud_count"), exact_mean(AMT).alias("avg_fraud_amt"))
+        .agg(F.count(F.lit(1)).alias("fraud_count"), exact_mean(_amt()).alias("avg_fraud_amt"))
         .orderBy(MONTH_COLUMN)
     )
 
@@ -195,7 +202,7 @@ def month_stats_all(facts: DataFrame, months: list[_dt.date] = PERIOD_MONTHS) ->
 def high_risk_count(facts: DataFrame, amt_threshold: Decimal | str = Decimal("1000.00")) -> DataFrame:
     """One row: the threshold and the number of fraud rows strictly above it."""
     threshold = F.lit(Decimal(str(amt_threshold))).cast("decimal(12,2)")
-    flagged = facts.where((FLAG == 1) & (AMT > threshold))
+    flagged = facts.where((_flag() == 1) & (_amt() > threshold))
     return flagged.agg(F.count(F.lit(1)).alias("flagged_count")).select(
         threshold.alias("amt_threshold"), "flagged_count"
     )
@@ -204,13 +211,13 @@ def high_risk_count(facts: DataFrame, amt_threshold: Decimal | str = Decimal("10
 def review_queue(facts: DataFrame, amt_threshold: Decimal | str = Decimal("1000.00")) -> DataFrame:
     """Every fraud row strictly above the threshold, with the nine fact columns."""
     threshold = F.lit(Decimal(str(amt_threshold))).cast("decimal(12,2)")
-    return facts.where((FLAG == 1) & (AMT > threshold)).select(*FACT_COLUMNS).orderBy(AMT.desc(), *_row_order())
+    return facts.where((_flag() == 1) & (_amt() > threshold)).select(*FACT_COLUMNS).orderBy(_amt().desc(), *_row_order())
 
 
 def repeated_fraud_amounts(facts: DataFrame, min_count: int = 5) -> DataFrame:
     """(month, cent amount) pairs of fraud rows occurring at least ``min_count`` times."""
     return (
-        facts.where((FLAG == 1) & AMT.isNotNull())
+        facts.where((_flag() == 1) & _amt().isNotNull())
         .groupBy(MONTH_COLUMN, "TransactionAmt")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") >= min_count)
@@ -222,7 +229,7 @@ def repeated_fraud_amounts(facts: DataFrame, min_count: int = 5) -> DataFrame:
 
 
 def fraud_rows(facts: DataFrame) -> DataFrame:
-    return facts.where(FLAG == 1)
+    return facts.where(_flag() == 1)
 
 
 def p95_fraud_amount(facts: DataFrame, q: float = 0.95) -> DataFrame:
@@ -232,7 +239,7 @@ def p95_fraud_amount(facts: DataFrame, q: float = 0.95) -> DataFrame:
     the number of distinct cent amounts, not with rows; see
     :func:`high_value_fraud_approx` for a bounded-memory sketch.
     """
-    return fraud_rows(facts).agg(F.percentile(AMT.cast("double"), F.lit(q)).alias("p"))
+    return fraud_rows(facts).agg(F.percentile(_amt().cast("double"), F.lit(q)).alias("p"))
 
 
 HIGH_VALUE_COLUMNS = ["TransactionID", "TransactionDT", "TransactionAmt", "card4", "card6", "ProductCD", "P_emaildomain"]
@@ -243,9 +250,9 @@ def high_value_fraud(facts: DataFrame, q: float = 0.95) -> DataFrame:
     threshold = p95_fraud_amount(facts, q).scalar()
     return (
         fraud_rows(facts)
-        .where(AMT.cast("double") > threshold)
+        .where(_amt().cast("double") > threshold)
         .select(*HIGH_VALUE_COLUMNS)
-        .orderBy(AMT.desc(), *_row_order())
+        .orderBy(_amt().desc(), *_row_order())
     )
 
 
@@ -255,12 +262,12 @@ def high_value_fraud_approx(facts: DataFrame, q: float = 0.95, accuracy: int = 1
     ``percentile_approx`` keeps a fixed-size summary per task and merges summaries,
     so it needs bounded memory whatever the number of rows or distinct amounts.
     """
-    threshold = fraud_rows(facts).agg(F.percentile_approx(AMT.cast("double"), F.lit(q), F.lit(accuracy))).scalar()
+    threshold = fraud_rows(facts).agg(F.percentile_approx(_amt().cast("double"), F.lit(q), F.lit(accuracy))).scalar()
     return (
         fraud_rows(facts)
-        .where(AMT.cast("double") > threshold)
+        .where(_amt().cast("double") > threshold)
         .select(*HIGH_VALUE_COLUMNS)
-        .orderBy(AMT.desc(), *_row_order())
+        .orderBy(_amt().desc(), *_row_order())
     )
 
 
@@ -268,8 +275,8 @@ def high_value_summary(facts: DataFrame, q: float = 0.95) -> DataFrame:
     """One row: the percentile threshold, how many fraud rows exceed it, their mean amount."""
     fraud = fraud_rows(facts)
     threshold = p95_fraud_amount(facts, q)
-    above = fraud.where(AMT.cast("double") > threshold.scalar()).agg(
-        F.count(F.lit(1)).alias("high_value_count"), exact_mean(AMT).alias("avg_high_value_amt")
+    above = fraud.where(_amt().cast("double") > threshold.scalar()).agg(
+        F.count(F.lit(1)).alias("high_value_count"), exact_mean(_amt()).alias("avg_high_value_amt")
     )
     return above.select(
         threshold.scalar().alias("p95_fraud_amt"), "high_value_count", "avg_high_value_amt"
@@ -283,8 +290,8 @@ def high_value_fraud_by_network(facts: DataFrame, q: float = 0.95) -> DataFrame:
         .groupBy(F.col("card4").alias("card_network"))
         .agg(
             F.count(F.lit(1)).alias("high_value_count"),
-            round2(F.sum(AMT)).alias("total_high_value_amt"),
-            round2(F.max(AMT)).alias("max_high_value_amt"),
+            round2(F.sum(_amt())).alias("total_high_value_amt"),
+            round2(F.max(_amt())).alias("max_high_value_amt"),
         )
         .orderBy("card_network")
     )
@@ -296,11 +303,11 @@ def amount_quantiles_by_network(facts: DataFrame, accuracy: int = 10000) -> Data
     One aggregation with map-side merge of fixed-size sketches, so a network holding
     most rows costs no more memory than a small one.
     """
-    qs = F.percentile_approx(AMT.cast("double"), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), F.lit(accuracy))
+    qs = F.percentile_approx(_amt().cast("double"), F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), F.lit(accuracy))
     return (
-        facts.where(AMT.isNotNull())
+        facts.where(_amt().isNotNull())
         .groupBy(F.col("card4").alias("card_network"))
-        .agg(F.count(AMT).alias("amount_count"), qs.alias("_q"))
+        .agg(F.count(_amt()).alias("amount_count"), qs.alias("_q"))
         .select(
             "card_network",
             "amount_count",
@@ -318,7 +325,7 @@ def amount_quantiles_by_network(facts: DataFrame, accuracy: int = 10000) -> Data
 def _ranked_fraud(facts: DataFrame, k: int) -> DataFrame:
     # Null amounts rank first, ties share a rank; the rank filter lets Spark keep only
     # the top rows per month inside each task before the shuffle.
-    w = Window.partitionBy(MONTH_COLUMN).orderBy(AMT.desc_nulls_first())
+    w = Window.partitionBy(MONTH_COLUMN).orderBy(_amt().desc_nulls_first())
     return fraud_rows(facts).withColumn("rank_in_month", F.rank().over(w)).where(F.col("rank_in_month") <= k)
 
 
@@ -344,7 +351,7 @@ def _known_network(facts: DataFrame) -> DataFrame:
 
 
 def _previous_columns(df: DataFrame, prev: str = "prev_transaction_amt") -> DataFrame:
-    ratio = F.when(F.col(prev) != 0, round2(F.try_divide(AMT, F.col(prev))))
+    ratio = F.when(F.col(prev) != 0, round2(F.try_divide(_amt(), F.col(prev))))
     return df.select(
         "TransactionID",
         "TransactionDT",
@@ -352,7 +359,7 @@ def _previous_columns(df: DataFrame, prev: str = "prev_transaction_amt") -> Data
         "card4",
         "isFraud",
         F.col(prev).alias("prev_transaction_amt"),
-        (AMT - F.col(prev)).alias("amt_delta"),
+        (_amt() - F.col(prev)).alias("amt_delta"),
         ratio.alias("amt_ratio_vs_prev"),
     )
 
@@ -366,7 +373,7 @@ def previous_amount(facts: DataFrame, limit: int = 100) -> DataFrame:
     """
     first = _known_network(facts).orderBy(*_row_order()).limit(limit)
     w = Window.partitionBy("card4").orderBy(*_row_order())
-    return _previous_columns(first.withColumn("prev_transaction_amt", F.lag(AMT).over(w))).orderBy(*_row_order())
+    return _previous_columns(first.withColumn("prev_transaction_amt", F.lag(_amt()).over(w))).orderBy(*_row_order())
 
 
 def previous_amount_all(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -395,8 +402,8 @@ def next_transaction(facts: DataFrame, limit: int = 100) -> DataFrame:
         "TransactionAmt",
         "card4",
         "isFraud",
-        F.lead(AMT).over(w).alias("_next_amt"),
-        F.lead(FLAG).over(w).alias("_next_flag"),
+        F.lead(_amt()).over(w).alias("_next_amt"),
+        F.lead(_flag()).over(w).alias("_next_flag"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
     )
     tails = local.where("_last").select(
@@ -465,7 +472,7 @@ def probe_then_fraud(
     large_c = F.lit(Decimal(str(large)))
     return (
         out.where(
-            (AMT > 0) & (AMT <= small_c) & (F.col("_next_flag") == 1) & (F.col("next_transaction_amt") >= large_c)
+            (_amt() > 0) & (_amt() <= small_c) & (F.col("_next_flag") == 1) & (F.col("next_transaction_amt") >= large_c)
         )
         .select(
             "TransactionID",
@@ -488,7 +495,7 @@ def fraud_spikes(facts: DataFrame, top: int = 20, bucket_seconds: int = DEFAULT_
     """
     fraud = fraud_rows(facts)
     with_prev = with_neighbour(fraud, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_amt"}, "previous", bucket_seconds)
-    ratio = F.when(F.col("prev_amt") != 0, round2(F.try_divide(AMT, F.col("prev_amt"))))
+    ratio = F.when(F.col("prev_amt") != 0, round2(F.try_divide(_amt(), F.col("prev_amt"))))
     return (
         with_prev.withColumn("spike_ratio", ratio)
         .orderBy(F.col("spike_ratio").desc_nulls_last(), *_row_order())
@@ -502,8 +509,8 @@ def fraud_spikes(facts: DataFrame, top: int = 20, bucket_seconds: int = DEFAULT_
 
 def _exposure_sums() -> dict:
     return {
-        "cumulative_fraud_amt": fraud_amount(AMT, FLAG),
-        "running_fraud_count": FLAG.cast("bigint"),
+        "cumulative_fraud_amt": fraud_amount(_amt(), _flag()),
+        "running_fraud_count": _flag().cast("bigint"),
     }
 
 
@@ -564,8 +571,8 @@ def identity_coverage_monthly(enriched: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
             F.count_if(matched).alias("with_identity"),
-            F.sum(F.when(matched, FLAG)).alias("_fw"),
-            F.sum(F.when(~matched, FLAG)).alias("_fo"),
+            F.sum(F.when(matched, _flag())).alias("_fw"),
+            F.sum(F.when(~matched, _flag())).alias("_fo"),
         )
         .select(
             MONTH_COLUMN,

@@ -23,12 +23,19 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch.functions.metrics import rate_pct, round2
 from cardwatch.schema import MONTH_COLUMN
 
-AMT = F.col("TransactionAmt")
-FLAG = F.col("isFraud")
+
+
+
+def _amt() -> F.Column:
+    return F.col("TransactionAmt")
+
+
+def _flag() -> F.Column:
+    return F.col("isFraud")
 
 
 def _fraud_cents() -> F.Column:
-    return F.when(FLAG == 1, AMT)
+    return F.when(_flag() == 1, _amt())
 
 
 def hourly_fraud(kept: DataFrame, max_delay_hours: int = 48) -> DataFrame:
@@ -44,7 +51,7 @@ def hourly_fraud(kept: DataFrame, max_delay_hours: int = 48) -> DataFrame:
         .groupBy(F.window("event_time", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
-            F.sum(FLAG).cast("bigint").alias("fraud_count"),
+            F.sum(_flag()).cast("bigint").alias("fraud_count"),
             F.coalesce(F.sum(_fraud_cents()), F.lit(Decimal("0"))).alias("_fraud_amt"),
         )
         .select(
@@ -61,7 +68,7 @@ def network_exposure(kept: DataFrame) -> DataFrame:
     """Per card network: transactions, fraud count and running fraud amount."""
     return kept.groupBy(F.col("card4").alias("card_network")).agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.sum(FLAG).cast("bigint").alias("fraud_count"),
+        F.sum(_flag()).cast("bigint").alias("fraud_count"),
         F.coalesce(F.sum(_fraud_cents()), F.lit(Decimal("0"))).cast("double").alias("fraud_amt"),
     )
 
@@ -70,10 +77,10 @@ def fraud_by_card_live(kept: DataFrame) -> DataFrame:
     """The fraud-by-card breakdown maintained over kept rows (exact sums, one rounding)."""
     return kept.groupBy(F.col("card4").alias("card_network"), F.col("card6").alias("card_type")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(FLAG).cast("bigint").alias("total_fraud"),
-        F.sum(AMT).alias("_sum"),
-        F.count(AMT).alias("_n"),
-        F.max(AMT).alias("_max"),
+        F.sum(_flag()).cast("bigint").alias("total_fraud"),
+        F.sum(_amt()).alias("_sum"),
+        F.count(_amt()).alias("_n"),
+        F.max(_amt()).alias("_max"),
     )
 
 
@@ -93,10 +100,10 @@ def monthly_summary_live(kept: DataFrame) -> DataFrame:
     """Per month: the monthly fraud summary's sums, kept exact until presentation."""
     return kept.groupBy(MONTH_COLUMN).agg(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.sum(FLAG).cast("bigint").alias("total_fraud"),
-        F.sum(AMT).alias("_sum"),
-        F.count(AMT).alias("_n"),
-        F.sum(F.when(FLAG == 1, AMT).otherwise(F.lit(Decimal("0")))).alias("_fraud_sum"),
+        F.sum(_flag()).cast("bigint").alias("total_fraud"),
+        F.sum(_amt()).alias("_sum"),
+        F.count(_amt()).alias("_n"),
+        F.sum(F.when(_flag() == 1, _amt()).otherwise(F.lit(Decimal("0")))).alias("_fraud_sum"),
     )
 
 
@@ -114,7 +121,7 @@ def finish_monthly_summary(state: DataFrame) -> DataFrame:
 def high_risk_alerts(kept: DataFrame, amt_threshold: Decimal | str = Decimal("1000.00")) -> DataFrame:
     """Kept fraud messages with a cent amount strictly above the threshold."""
     threshold = F.lit(Decimal(str(amt_threshold))).cast("decimal(12,2)")
-    return kept.where((FLAG == 1) & (AMT > threshold)).select(
+    return kept.where((_flag() == 1) & (_amt() > threshold)).select(
         "TransactionID", "TransactionDT", "TransactionAmt", "card4", F.col("_order").alias("msg_offset"), "ingest_time"
     )
 
