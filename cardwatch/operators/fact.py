@@ -81,7 +81,8 @@ def row_struct() -> Column:
 
 
 def _row_struct() -> Column:
-    return F.struct(F.col(_CENTS), F.col("TransactionAmt"), *[F.col(c) for c in _VALUE_COLUMNS if c != "TransactionAmt"], F.col(REASON))
+    # Amounts compare in cents: texts equal after rounding are the same stored value.
+    return F.struct(F.col(_CENTS), *[F.col(c) for c in _VALUE_COLUMNS if c != "TransactionAmt"], F.col(REASON))
 
 
 def key_summary(conformed: DataFrame) -> DataFrame:

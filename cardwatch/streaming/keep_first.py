@@ -20,10 +20,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import path_exists
+
 BATCH_COLUMN = "_batch"
 ORDER = "_order"
 
@@ -57,10 +58,9 @@ class KeepFirstWriter:
 
     def _earlier_kept(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         spark = batch.sparkSession
-        try:
-            kept = spark.read.parquet(self.kept_path)
-        except AnalysisException:
+        if not path_exists(spark, self.kept_path):
             return None
+        kept = spark.read.parquet(self.kept_path)
         return kept.where(F.col(BATCH_COLUMN) < batch_id).select(
             *self.keys, F.col(ORDER).alias("_kept_order"), F.struct(*self.values).alias("_kept_values")
         )
