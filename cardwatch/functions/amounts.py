@@ -85,5 +85,8 @@ def magnitude_violation(amount: Column, cents: Column) -> Column:
 
 
 def to_cents(cents: Column) -> Column:
-    """Cast an exact rounded amount to the stored NUMERIC(12,2) type."""
-    return cents.cast(AMOUNT_TYPE)
+    """Cast an exact rounded amount to the stored NUMERIC(12,2) type.
+
+    Values out of range give null; such rows fail the magnitude check and are never stored.
+    """
+    return cents.try_cast(AMOUNT_TYPE)
