@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import cleaning, fact, identity, upsert
 from cardwatch.plans import jobs, model, reports
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN
-from cardwatch.session import ensure_utc, new_run_dir
+from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
 from cardwatch.streaming import feed, live
 from cardwatch.sources import csv_drop
@@ -353,16 +353,23 @@ def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.kept_facts(spark, out)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine")).select("msg_offset", "msg_key", "reason")
+    quarantine = _read_or_empty(spark, os.path.join(out, "quarantine"), feed.FEED_QUARANTINE_SCHEMA)
+    return quarantine.select("msg_offset", "msg_key", "reason")
 
 
 def feed_duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-duplicates"))
-    repeats = spark.read.parquet(os.path.join(out, "redelivered"))
+    repeats = _read_or_empty(spark, os.path.join(out, "redelivered"), feed.FEED_REDELIVERED_SCHEMA)
     return repeats.select(
         F.col("_order").alias("msg_offset"), F.col("_first_order").alias("first_msg_offset"), "TransactionID", "TransactionDT"
     )

@@ -138,9 +138,20 @@ KEPT_FACT_SCHEMA = T.StructType(
 )
 
 
+# Tables the feed ingestion writes beside the kept rows.
+FEED_QUARANTINE_SCHEMA = (
+    "TransactionID bigint, TransactionDT timestamp, _order bigint, msg_offset bigint, msg_key string, "
+    "event_time timestamp, ingest_time timestamp, reason string, _batch bigint"
+)
+FEED_REDELIVERED_SCHEMA = (
+    "TransactionID bigint, TransactionDT timestamp, _order bigint, _first_order bigint, differs boolean, "
+    "msg_offset bigint, msg_key string, event_time timestamp, ingest_time timestamp, _batch bigint"
+)
+
+
 def kept_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact rows an ingestion stream kept (nine fact columns and transaction_month)."""
-    kept = spark.read.parquet(os.path.join(out_dir, "kept"))
+    kept = spark.read.schema(KEPT_FACT_SCHEMA).parquet(os.path.join(out_dir, "kept"))
     return kept.select(
         *[c for c in FACT_COLUMNS if c != "isFraud"], F.col("isFraud").cast("smallint").alias("isFraud"), MONTH_COLUMN
     ).select(*FACT_COLUMNS, MONTH_COLUMN)
