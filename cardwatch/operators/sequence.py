@@ -26,7 +26,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.timecols import bucket_of
 
-DEFAULT_BUCKET_SECONDS = 3600
+# Ten-minute buckets: at very large volumes a bucket of the busiest network stays a
+# modest window partition, while the per-bucket summary (one row per key and bucket,
+# about 30,000 per key over the seven-month fact period) stays small.
+DEFAULT_BUCKET_SECONDS = 600
 _B = "_bucket"
 _EDGE = "_edge"
 

@@ -409,12 +409,17 @@ def next_transaction(facts: DataFrame, limit: int = 100) -> DataFrame:
     tails = local.where("_last").select(
         "card4", F.col("TransactionDT").alias("_t"), F.col("TransactionID").alias("_i")
     )
+    # At most `limit` networks have a tail, so both broadcast sides are bounded by `limit`.
     later = known.join(F.broadcast(tails), "card4").where(
         (F.col("TransactionDT") > F.col("_t"))
         | ((F.col("TransactionDT") == F.col("_t")) & (F.col("TransactionID") > F.col("_i")))
     )
-    successor = later.groupBy("card4").agg(
-        F.min(F.struct("TransactionDT", "TransactionID", "TransactionAmt", "isFraud")).alias("_s")
+    # The successor is the earliest later row: first its time (a hash aggregate over the
+    # later rows), then among the few rows at that time the smallest id.
+    first_time = later.groupBy("card4").agg(F.min("TransactionDT").alias("_t1"))
+    at_first = later.join(F.broadcast(first_time), "card4").where(F.col("TransactionDT") == F.col("_t1"))
+    successor = at_first.groupBy("card4").agg(
+        F.min(F.struct("TransactionID", "TransactionAmt", "isFraud")).alias("_s")
     )
     return (
         local.join(successor, "card4", "left")

@@ -55,6 +55,9 @@ class KeepFirstWriter:
         self.partition_by = partition_by
         self.extra = extra_columns or []
         self.quarantine_differing = quarantine_differing
+        # Partition columns that are functions of the key (the month of TransactionDT) join
+        # along, so reading earlier kept keys prunes to the months the micro-batch touches.
+        self._join_keys = [*key_columns, *[c for c in partition_by if c not in key_columns]]
 
     def _earlier_kept(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         spark = batch.sparkSession
@@ -62,7 +65,7 @@ class KeepFirstWriter:
             return None
         kept = spark.read.parquet(self.kept_path)
         return kept.where(F.col(BATCH_COLUMN) < batch_id).select(
-            *self.keys, F.col(ORDER).alias("_kept_order"), F.struct(*self.values).alias("_kept_values")
+            *self._join_keys, F.col(ORDER).alias("_kept_order"), F.struct(*self.values).alias("_kept_values")
         )
 
     @staticmethod
@@ -86,10 +89,12 @@ class KeepFirstWriter:
         tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
         failed = batch.where(F.col("reason").isNotNull())
         ok = batch.where(F.col("reason").isNull())
-        firsts = ok.groupBy(*self.keys).agg(F.min(F.struct(F.col(ORDER), *[F.col(v) for v in self.values])).alias("_f"))
+        firsts = ok.groupBy(*self._join_keys).agg(
+            F.min(F.struct(F.col(ORDER), *[F.col(v) for v in self.values])).alias("_f")
+        )
         earlier = self._earlier_kept(batch, batch_id)
         if earlier is not None:
-            firsts = firsts.join(earlier, self.keys, "left")
+            firsts = firsts.join(earlier, self._join_keys, "left")
         else:
             firsts = firsts.withColumn("_kept_order", F.lit(None).cast(ok.schema[ORDER].dataType)).withColumn(
                 "_kept_values", F.lit(None)
@@ -99,8 +104,8 @@ class KeepFirstWriter:
             F.struct(*[F.col("_f." + v).alias(v) for v in self.values])
         )
         rows = ok.join(
-            firsts.select(*self.keys, first_order.alias("_first_order"), first_values.alias("_first_values")),
-            self.keys,
+            firsts.select(*self._join_keys, first_order.alias("_first_order"), first_values.alias("_first_values")),
+            self._join_keys,
         )
         kept = rows.where(F.col(ORDER) == F.col("_first_order"))
         repeats = rows.where(F.col(ORDER) != F.col("_first_order"))
