@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Shuffle partitions are coalesced or split by adaptive execution towards this size;
+    # set spark.sql.shuffle.partitions high enough for the largest stage of a run.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
 
