@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.metrics import exact_mean, fraud_amount, fraud_sum, rate_pct, round2
 from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.operators.identity import device_type
+from cardwatch.operators.quantiles import exact_quantile
 from cardwatch.operators.sequence import DEFAULT_BUCKET_SECONDS, running_sum, with_neighbour
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS, UNKNOWN
 
@@ -235,11 +236,10 @@ def fraud_rows(facts: DataFrame) -> DataFrame:
 def p95_fraud_amount(facts: DataFrame, q: float = 0.95) -> DataFrame:
     """One row, ``p``: the exact continuous percentile of non-null fraud amounts.
 
-    ``percentile`` is exact and merges a value -> count map, so its state grows with
-    the number of distinct cent amounts, not with rows; see
-    :func:`high_value_fraud_approx` for a bounded-memory sketch.
+    Computed by two counting passes (see :mod:`cardwatch.operators.quantiles`), so no
+    task holds all distinct amounts; :func:`high_value_fraud_approx` needs one pass.
     """
-    return fraud_rows(facts).agg(F.percentile(_amt().cast("double"), F.lit(q)).alias("p"))
+    return exact_quantile(fraud_rows(facts), "TransactionAmt", q).select(F.col("value").alias("p"))
 
 
 HIGH_VALUE_COLUMNS = ["TransactionID", "TransactionDT", "TransactionAmt", "card4", "card6", "ProductCD", "P_emaildomain"]
