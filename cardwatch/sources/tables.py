@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.session import path_exists
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of table ``name`` under ``base_dir`` (``<base_dir>/<name>.parquet``)."""
@@ -13,8 +15,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; later projections and filters are pushed into the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one Parquet table; later projections and filters are pushed into the scan.
+
+    A missing table raises ``FileNotFoundError`` naming its path.
+    """
+    path = table_path(base_dir, name)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return spark.read.parquet(path)
 
 
 def read_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
