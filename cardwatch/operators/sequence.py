@@ -1,22 +1,28 @@
-"""Ordered window operators that scale when the partition key has few values.
+"""Ordered window operators that stay balanced whatever the shape of the data.
 
 The reports look at the previous or next row of the same card network, or keep a
-running total over all rows. Written directly, ``Window.partitionBy("card4")`` puts
+running total in time order. Written directly, ``Window.partitionBy("card4")`` puts
 each network (a handful of values, one of them most of the data) into one task, and
-an unpartitioned running total moves every row into a single partition.
-
-Here the ordered key is split into fixed time buckets: the window runs per
-(partition key, bucket), which spreads the work over many tasks, and a small
-per-bucket summary carries the value across bucket edges:
-
-* previous row: a bucket's first row takes the last row of the previous non-empty
-  bucket of the same key;
-* next row: a bucket's last row takes the first row of the next non-empty bucket;
-* running sum: each bucket adds the total of all earlier buckets.
-
-The summary has one row per (key, bucket), so its size is bounded by the number of
-keys times the buckets in the data's time span, not by the row count. It is joined
-back with a plain join, and adaptive execution broadcasts it when it is small.
+an unpartitioned running total moves every row into a single partition. Splitting
+by fixed time buckets does not help when one bucket (a burst, or many rows at one
+instant) holds a large share of the rows.
+
+Here rows are range-partitioned on the full sort key (partition columns, then the
+order columns, which make the order total). Spark samples the key to choose the
+range bounds, so every segment gets a similar number of rows even when one network,
+one hour or one instant dominates. Each segment is a contiguous slice of the global
+order, so:
+
+* within a segment, a window ordered by the full key gives each row its neighbour;
+* a segment's first row takes the last row of the previous non-empty segment (its
+  last row takes the first row of the next one), from a summary with one row per
+  segment, broadcast back because its size is bounded by the segment count;
+* the neighbour counts only when it has the same partition key;
+* a running sum adds the totals of all earlier segments of the same key.
+
+Each segment is identified by its range partition; the segmented rows are
+checkpointed to the shared checkpoint folder, so the rows and the segment summary
+read the same assignment (and the lineage before it is cut).
 """
 
 from __future__ import annotations
@@ -24,22 +30,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.functions.timecols import bucket_of
+from cardwatch.session import ensure_checkpoint_dir
 
-# Ten-minute buckets: at very large volumes a bucket of the busiest network stays a
-# modest window partition, while the per-bucket summary (one row per key and bucket,
-# about 30,000 per key over the seven-month fact period) stays small.
-DEFAULT_BUCKET_SECONDS = 600
-_B = "_bucket"
+_SEG = "_segment"
 _EDGE = "_edge"
+_KEY = "_key"
 
 
-def _with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
-    return df.withColumn(_B, bucket_of(F.col(time_col), bucket_seconds))
+def default_segments(df: DataFrame) -> int:
+    """Segment count: the session's shuffle partition count (at least 2)."""
+    return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _order(order_cols: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order_cols]
+def _segmented(df: DataFrame, sort_cols: list[str], segments: int) -> DataFrame:
+    ranged = df.repartitionByRange(segments, *[F.col(c).asc_nulls_first() for c in sort_cols])
+    # The segment id is the range partition. Hash-partitioning on it lets every window
+    # below run per segment, and the checkpoint fixes the assignment: the rows and the
+    # segment summary must see the same range bounds, which a recomputed (re-sampled)
+    # range shuffle would not guarantee.
+    segmented = ranged.withColumn(_SEG, F.spark_partition_id()).repartition(segments, _SEG)
+    ensure_checkpoint_dir(df.sparkSession)
+    return segmented.checkpoint(eager=True)
+
+
+def _key(partition_cols: list[str]) -> Column:
+    return F.struct(*[F.col(c) for c in partition_cols]) if partition_cols else F.lit(0)
 
 
 def with_neighbour(
@@ -48,47 +63,50 @@ def with_neighbour(
     order_cols: list[str],
     value_cols: dict[str, str],
     direction: str = "previous",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    segments: int | None = None,
 ) -> DataFrame:
     """Add the value of the previous (or next) row of the same partition key.
 
     ``value_cols`` maps an input column to the output column that receives its
     neighbour's value; the first (or last) row of a key gets null. ``order_cols``
-    must make row order total and its first column must be the timestamp that the
-    buckets split. Nulls among the neighbour's values are returned as they are.
+    must make the order within a key total. Nulls among the neighbour's values are
+    returned as they are, not skipped.
     """
-    time_col = order_cols[0]
-    data = _with_bucket(df, time_col, bucket_seconds)
-    within = Window.partitionBy(*partition_cols, _B).orderBy(*_order(order_cols))
+    segments = segments or default_segments(df)
+    sort_cols = [*partition_cols, *order_cols]
+    data = _segmented(df.withColumn(_KEY, _key(partition_cols)), sort_cols, segments)
+    within = Window.partitionBy(_SEG).orderBy(*[F.col(c).asc_nulls_first() for c in sort_cols])
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     previous = direction == "previous"
     shift = F.lag if previous else F.lead
-    # The bucket's first row (previous) or last row (next) takes its value across the edge.
-    at_edge = shift(F.lit(1)).over(within).isNull()
     edge_value = F.last if previous else F.first
+    carried = {_KEY: "_n_key", **{src: f"_n_{dst}" for src, dst in value_cols.items()}}
     windowed = data.select(
-        *data.columns,
-        at_edge.alias(_EDGE),
-        *[shift(F.col(src)).over(within).alias(dst) for src, dst in value_cols.items()],
-        *[edge_value(F.col(src)).over(whole).alias(f"_edge_{dst}") for src, dst in value_cols.items()],
-    )
-    summary = windowed.where(F.col(_EDGE)).select(
-        *partition_cols, _B, *[F.col(f"_edge_{dst}") for dst in value_cols.values()]
+        *df.columns,
+        _SEG,
+        _KEY,
+        # A segment's first row (previous) or last row (next) takes its neighbour across the edge.
+        shift(F.lit(1)).over(within).isNull().alias(_EDGE),
+        *[shift(F.col(src)).over(within).alias(dst) for src, dst in carried.items()],
+        *[edge_value(F.col(src)).over(whole).alias(f"_e{dst}") for src, dst in carried.items()],
     )
-    across = Window.partitionBy(*partition_cols).orderBy(_B)
+    summary = windowed.where(F.col(_EDGE)).select(_SEG, *[F.col(f"_e{dst}") for dst in carried.values()])
+    across = Window.orderBy(_SEG)
     carry = summary.select(
-        *partition_cols,
-        _B,
-        *[shift(F.col(f"_edge_{dst}")).over(across).alias(f"_carry_{dst}") for dst in value_cols.values()],
+        _SEG,
         F.lit(True).alias(_EDGE),
+        *[shift(F.col(f"_e{dst}")).over(across).alias(f"_c{dst}") for dst in carried.values()],
     )
-    joined = windowed.join(carry, [*partition_cols, _B, _EDGE], "left")
+    # One row per non-empty segment: bounded by the segment count, so broadcast.
+    joined = windowed.join(F.broadcast(carry), [_SEG, _EDGE], "left")
+
+    def neighbour(dst: str) -> Column:
+        return F.when(F.col(_EDGE), F.col(f"_c{dst}")).otherwise(F.col(dst))
+
+    same_key = neighbour("_n_key").eqNullSafe(F.col(_KEY))
     return joined.select(
         *df.columns,
-        *[
-            F.when(F.col(_EDGE), F.col(f"_carry_{dst}")).otherwise(F.col(dst)).alias(dst)
-            for dst in value_cols.values()
-        ],
+        *[F.when(same_key, neighbour(f"_n_{dst}")).alias(dst) for dst in value_cols.values()],
     )
 
 
@@ -97,33 +115,34 @@ def running_sum(
     partition_cols: list[str],
     order_cols: list[str],
     sums: dict[str, Column],
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    segments: int | None = None,
 ) -> DataFrame:
-    """Add running sums (rows up to and including the current one, in row order).
+    """Add running sums (rows up to and including the current one, in order) per partition key.
 
     ``sums`` maps an output column to the per-row value to accumulate. As with SQL
     ``SUM`` over a ROWS frame, nulls add nothing and the total stays null until the
-    first non-null value. With no ``partition_cols`` the sum runs over all rows but
-    is still computed in parallel, one task per group of buckets.
+    first non-null value. With no ``partition_cols`` the sum runs over all rows, still
+    spread over all segments.
     """
-    time_col = order_cols[0]
-    data = _with_bucket(df, time_col, bucket_seconds).withColumns(
-        {f"_x_{k}": v for k, v in sums.items()}
-    )
+    segments = segments or default_segments(df)
+    sort_cols = [*partition_cols, *order_cols]
+    data = _segmented(df.withColumns({f"_x_{k}": v for k, v in sums.items()}), sort_cols, segments)
     within = (
-        Window.partitionBy(*partition_cols, _B)
-        .orderBy(*_order(order_cols))
+        Window.partitionBy(_SEG, *partition_cols)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = data.select(
         *data.columns, *[F.sum(F.col(f"_x_{k}")).over(within).alias(f"_local_{k}") for k in sums]
     )
-    totals = data.groupBy(*partition_cols, _B).agg(*[F.sum(F.col(f"_x_{k}")).alias(f"_tot_{k}") for k in sums])
-    earlier = Window.partitionBy(*partition_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    # Totals per (segment, key): a segment holds a contiguous slice of keys, so this has
+    # about one row per segment plus one per key, never one per row.
+    totals = data.groupBy(_SEG, *partition_cols).agg(*[F.sum(F.col(f"_x_{k}")).alias(f"_tot_{k}") for k in sums])
+    earlier = Window.partitionBy(*partition_cols).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *partition_cols, _B, *[F.sum(F.col(f"_tot_{k}")).over(earlier).alias(f"_off_{k}") for k in sums]
+        _SEG, *partition_cols, *[F.sum(F.col(f"_tot_{k}")).over(earlier).alias(f"_off_{k}") for k in sums]
     )
-    joined = local.join(offsets, [*partition_cols, _B], "left")
+    joined = local.join(offsets, [_SEG, *partition_cols], "left")
     return joined.select(
         *df.columns,
         *[

@@ -18,7 +18,7 @@ from cardwatch.functions.metrics import exact_mean, fraud_amount, fraud_sum, rat
 from cardwatch.functions.timecols import utc_date, utc_hour
 from cardwatch.operators.identity import device_type
 from cardwatch.operators.quantiles import exact_quantile
-from cardwatch.operators.sequence import DEFAULT_BUCKET_SECONDS, running_sum, with_neighbour
+from cardwatch.operators.sequence import running_sum, with_neighbour
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS, UNKNOWN
 
 ROW_ORDER = ["TransactionDT", "TransactionID"]
@@ -376,11 +376,11 @@ def previous_amount(facts: DataFrame, limit: int = 100) -> DataFrame:
     return _previous_columns(first.withColumn("prev_transaction_amt", F.lag(_amt()).over(w))).orderBy(*_row_order())
 
 
-def previous_amount_all(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def previous_amount_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Every known-network row with the previous amount on its network, change and ratio."""
     known = _known_network(facts)
     with_prev = with_neighbour(
-        known, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_transaction_amt"}, "previous", bucket_seconds
+        known, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_transaction_amt"}, "previous", segments
     )
     return _previous_columns(with_prev)
 
@@ -436,7 +436,7 @@ def next_transaction(facts: DataFrame, limit: int = 100) -> DataFrame:
     )
 
 
-def next_transaction_all(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def next_transaction_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Every known-network row with the next amount and label on its network."""
     known = _known_network(facts)
     out = with_neighbour(
@@ -445,7 +445,7 @@ def next_transaction_all(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
         ROW_ORDER,
         {"TransactionAmt": "next_transaction_amt", "isFraud": "next_is_fraud"},
         "next",
-        bucket_seconds,
+        segments,
     )
     return out.select(
         "TransactionID", "TransactionDT", "TransactionAmt", "card4", "isFraud", "next_transaction_amt", "next_is_fraud"
@@ -456,7 +456,7 @@ def probe_then_fraud(
     facts: DataFrame,
     small: Decimal | str = Decimal("5.00"),
     large: Decimal | str = Decimal("500.00"),
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    segments: int | None = None,
 ) -> DataFrame:
     """Small probes (0 < amount <= small) whose next row on the network is a large fraud."""
     known = _known_network(facts)
@@ -471,7 +471,7 @@ def probe_then_fraud(
             "isFraud": "_next_flag",
         },
         "next",
-        bucket_seconds,
+        segments,
     )
     small_c = F.lit(Decimal(str(small)))
     large_c = F.lit(Decimal(str(large)))
@@ -492,14 +492,14 @@ def probe_then_fraud(
     )
 
 
-def fraud_spikes(facts: DataFrame, top: int = 20, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def fraud_spikes(facts: DataFrame, top: int = 20, segments: int | None = None) -> DataFrame:
     """The ``top`` largest amount ratios between consecutive fraud rows of a network.
 
     Fraud rows are taken first, so the previous row is the previous fraud row; all
     networks count, 'unknown' included. Ties on the ratio go by row order.
     """
     fraud = fraud_rows(facts)
-    with_prev = with_neighbour(fraud, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_amt"}, "previous", bucket_seconds)
+    with_prev = with_neighbour(fraud, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_amt"}, "previous", segments)
     ratio = F.when(F.col("prev_amt") != 0, round2(F.try_divide(_amt(), F.col("prev_amt"))))
     return (
         with_prev.withColumn("spike_ratio", ratio)
@@ -543,14 +543,14 @@ def running_exposure(facts: DataFrame, limit: int = 100) -> DataFrame:
     return _exposure_columns(first.withColumns(sums)).orderBy(*_row_order())
 
 
-def running_exposure_all(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def running_exposure_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Cumulative fraud amount and count over all rows in row order, for every row."""
-    return _exposure_columns(running_sum(facts, [], ROW_ORDER, _exposure_sums(), bucket_seconds))
+    return _exposure_columns(running_sum(facts, [], ROW_ORDER, _exposure_sums(), segments))
 
 
-def monthly_running_exposure(facts: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def monthly_running_exposure(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Cumulative fraud amount and count that restart at every UTC month."""
-    out = running_sum(facts, [MONTH_COLUMN], ROW_ORDER, _exposure_sums(), bucket_seconds)
+    out = running_sum(facts, [MONTH_COLUMN], ROW_ORDER, _exposure_sums(), segments)
     return _exposure_columns(out, [MONTH_COLUMN])
 
 

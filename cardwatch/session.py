@@ -65,3 +65,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory at the shared folder when it is unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = os.path.join(checkpoint_root(spark), "checkpoints")
+    sc.setCheckpointDir(root)
+    return root

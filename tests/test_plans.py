@@ -38,10 +38,13 @@ def test_top_k_per_month_limits_before_shuffle(spark, base):
     assert "WindowGroupLimit" in plan
 
 
-def test_network_windows_are_split_by_time_bucket(spark, base):
-    plan = formatted_plan(catalog.previous_amount_all(spark, base))
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "hashpartitioning(card4" in line]
-    assert any("_bucket" in line for line in windows)
+def test_network_windows_run_per_range_segment(spark, base):
+    df = catalog.previous_amount_all(spark, base)
+    df.collect()
+    plan = formatted_plan(df)
+    # Rows are range-partitioned before the checkpoint; windows run per segment, never per network.
+    assert "hashpartitioning(card4" not in plan
+    assert "_segment" in plan
 
 
 def test_limited_reports_take_top_rows_first(spark, base):

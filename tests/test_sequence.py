@@ -1,4 +1,4 @@
-"""Bucketed ordered windows equal a brute-force computation over sorted rows."""
+"""Segmented ordered windows equal a brute-force computation over sorted rows."""
 
 from __future__ import annotations
 
@@ -41,13 +41,13 @@ def _brute_neighbours(rows, direction):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 86400])
+@pytest.mark.parametrize("segments", [1, 2, 7, 50])
 @pytest.mark.parametrize("direction", ["previous", "next"])
-def test_neighbour_matches_brute_force(spark, bucket_seconds, direction):
+def test_neighbour_matches_brute_force(spark, segments, direction):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA).repartition(7)
     out = with_neighbour(
-        df, ["card4"], ["TransactionDT", "TransactionID"], {"TransactionAmt": "n"}, direction, bucket_seconds
+        df, ["card4"], ["TransactionDT", "TransactionID"], {"TransactionAmt": "n"}, direction, segments
     )
     got = {r.TransactionID: r.n for r in out.collect()}
     assert got == _brute_neighbours(rows, direction)
@@ -68,14 +68,14 @@ def _brute_running(rows, by_month=False):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 600, 86400])
-def test_running_sum_matches_brute_force(spark, bucket_seconds):
+@pytest.mark.parametrize("segments", [1, 3, 40])
+def test_running_sum_matches_brute_force(spark, segments):
     rows = _rows(seed=11)
     # A leading fraud row without amount keeps the running amount null for a while.
     rows.append((10_000, BASE - dt.timedelta(days=1), None, "a", 1))
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
     sums = {"amt": fraud_amount(F.col("TransactionAmt"), F.col("isFraud")), "cnt": F.col("isFraud").cast("bigint")}
-    out = running_sum(df, [], ["TransactionDT", "TransactionID"], sums, bucket_seconds)
+    out = running_sum(df, [], ["TransactionDT", "TransactionID"], sums, segments)
     got = {r.TransactionID: (r.amt, r.cnt) for r in out.collect()}
     assert got == _brute_running(rows)
 
@@ -85,6 +85,6 @@ def test_running_sum_restarts_per_partition(spark):
     rows += [(20_000 + i, dt.datetime(2018, 2, 1) + dt.timedelta(seconds=i), Decimal(i), "a", 1) for i in range(5)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("m", F.trunc(F.to_date("TransactionDT"), "month"))
     sums = {"amt": fraud_amount(F.col("TransactionAmt"), F.col("isFraud")), "cnt": F.col("isFraud").cast("bigint")}
-    out = running_sum(df, ["m"], ["TransactionDT", "TransactionID"], sums, 60)
+    out = running_sum(df, ["m"], ["TransactionDT", "TransactionID"], sums, 9)
     got = {r.TransactionID: (r.amt, r.cnt) for r in out.collect()}
     assert got == _brute_running(rows, by_month=True)
