@@ -13,7 +13,7 @@ import datetime as _dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
@@ -165,7 +165,11 @@ def fraud_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned_from(spark, base_dir)
+    ensure_utc(spark)
+    observed = Observation(f"clean-{uuid.uuid4().hex[:8]}")
+    cleaned = cleaning.clean_transactions(read_transactions(spark, base_dir), observation=observed)
+    cleaning.log_when_computed(observed)
+    return cleaned
 
 
 def amount_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
