@@ -161,6 +161,10 @@ def fraud_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.fraud_by_hour(facts_from(spark, base_dir))
 
 
+def fraud_by_amount_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fraud_by_amount_band(facts_from(spark, base_dir))
+
+
 # --- cleaning and checks ------------------------------------------------------------
 
 

@@ -628,3 +628,42 @@ def card_fraud_profile(cleaned: DataFrame, key_columns: list[str] | None = None)
         )
         .orderBy(F.col("transactions").desc(), "card1")
     )
+
+
+# --- amount bands ----------------------------------------------------------------------
+
+# Amount bands in cents-exact bounds: (name, lower bound inclusive, upper bound exclusive).
+AMOUNT_BANDS = [
+    ("refund", None, Decimal("0")),
+    ("0-10", Decimal("0"), Decimal("10")),
+    ("10-100", Decimal("10"), Decimal("100")),
+    ("100-1000", Decimal("100"), Decimal("1000")),
+    ("1000+", Decimal("1000"), None),
+]
+
+
+def _band() -> F.Column:
+    band = F.when(_amt().isNull(), F.lit("missing"))
+    for name, lo, hi in AMOUNT_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (_amt() >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (_amt() < F.lit(hi))
+        band = band.when(cond, F.lit(name))
+    return band
+
+
+def fraud_by_amount_band(facts: DataFrame) -> DataFrame:
+    """Volume, fraud count, fraud rate and fraud amount per amount band (refunds and missing apart).
+
+    Shows where fraud concentrates by value: card testing sits in the lowest band,
+    account takeover in the highest.
+    """
+    order = F.array_position(F.array(*[F.lit(n) for n, _, _ in AMOUNT_BANDS], F.lit("missing")), F.col("amount_band"))
+    return (
+        facts.groupBy(_band().alias("amount_band"))
+        .agg(*_volume(), fraud_sum(_amt(), _flag()).alias("total_fraud_amt"))
+        .select("amount_band", "total_transactions", "total_fraud", _rate().alias("fraud_rate_pct"), "total_fraud_amt")
+        .orderBy(order)
+    )
