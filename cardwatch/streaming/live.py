@@ -118,18 +118,27 @@ def finish_monthly_summary(state: DataFrame) -> DataFrame:
     )
 
 
+def once_per_message(kept: DataFrame, delay_hours: int = 48) -> DataFrame:
+    """Kept feed rows with each message (``_order``, its offset) at most once.
+
+    Guards append-only outputs against a kept-table micro-batch that was rewritten
+    after a failure; state is bounded by a watermark on the receipt time.
+    """
+    return kept.withWatermark("ingest_time", f"{delay_hours} hours").dropDuplicatesWithinWatermark(["_order"])
+
+
 def high_risk_alerts(kept: DataFrame, amt_threshold: Decimal | str = Decimal("1000.00")) -> DataFrame:
-    """Kept fraud messages with a cent amount strictly above the threshold."""
+    """Kept fraud messages with a cent amount strictly above the threshold, each once."""
     threshold = F.lit(Decimal(str(amt_threshold))).cast("decimal(12,2)")
-    return kept.where((_flag() == 1) & (_amt() > threshold)).select(
+    return once_per_message(kept).where((_flag() == 1) & (_amt() > threshold)).select(
         "TransactionID", "TransactionDT", "TransactionAmt", "card4", F.col("_order").alias("msg_offset"), "ingest_time"
     )
 
 
 def late_messages(kept: DataFrame, max_delay_hours: int = 1) -> DataFrame:
-    """Kept messages received more than ``max_delay_hours`` after they happened."""
+    """Kept messages received more than ``max_delay_hours`` after they happened, each once."""
     delay = (F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
-    return kept.where(delay > max_delay_hours * 3600).select(
+    return once_per_message(kept).where(delay > max_delay_hours * 3600).select(
         F.col("_order").alias("msg_offset"), "TransactionID", "event_time", "ingest_time", delay.alias("delay_seconds")
     )
 

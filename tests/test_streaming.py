@@ -133,3 +133,17 @@ def test_stream_fact_load_equals_batch_load(spark, data_root, tmp_path):
     streamed = feed.kept_facts(spark, out)
     batch = catalog.facts_from(spark, base)
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_late_and_alert_streams_equal_batch_filters(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "feed")
+    feed.ingest_feed(stream_table(spark, base, "txn_feed"), out, str(tmp_path / "ck")).awaitTermination()
+    kept_path = os.path.join(out, "kept")
+    kept = spark.read.parquet(kept_path)
+    late_path = str(tmp_path / "late")
+    live.write_append(live.late_messages(stream_folder(spark, kept_path, kept.schema)), late_path, str(tmp_path / "ck2")).awaitTermination()
+    got = sorted(r.msg_offset for r in spark.read.parquet(late_path).collect())
+    delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
+    expected = sorted(r._order for r in kept.where(delay > 3_600_000_000).collect())
+    assert got == expected and got
