@@ -10,6 +10,7 @@ the result as a DataFrame; jobs that write tables do so under the session's
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 import uuid
 
@@ -26,6 +27,8 @@ from cardwatch.sources import csv_drop
 from cardwatch.sources.streams import stream_folder, stream_table
 from cardwatch.sources.tables import read_drop_lines, read_identity, read_transactions, read_updates
 
+log = logging.getLogger(__name__)
+
 
 def facts_from(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows derived from ``txn_raw`` under ``base_dir`` (not written anywhere)."""
@@ -208,7 +211,12 @@ def card_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identity_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.enrich_with_identity(facts_from(spark, base_dir), read_identity(spark, base_dir))
+    """Enriched fact rows; ids with several identity records are written to a report first."""
+    records = read_identity(spark, base_dir)
+    report = os.path.join(new_run_dir(spark, "identity"), "ambiguous_ids")
+    identity.identity_record_counts(records).where(F.col("record_count") > 1).write.parquet(report)
+    log.info("Identity ids with several records (left unjoined) are listed in %s", report)
+    return identity.enrich_with_identity(facts_from(spark, base_dir), records)
 
 
 def identity_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,7 +292,12 @@ def etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return csv_drop.read_drop_files(read_drop_lines(spark, base_dir))
+    """Rows of the accepted drop files; rejected files and reasons are written to a report first."""
+    lines = read_drop_lines(spark, base_dir)
+    report = os.path.join(new_run_dir(spark, "csv-ingest"), "rejected_files")
+    csv_drop.rejected_files(lines).write.parquet(report)
+    log.info("Rejected drop files and their reasons are listed in %s", report)
+    return csv_drop.read_drop_files(lines)
 
 
 def csv_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
