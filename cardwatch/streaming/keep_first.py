@@ -11,7 +11,9 @@ Structured Streaming hands each micro-batch to :class:`KeepFirstWriter`, which
 Kept rows are appended to a month-partitioned table. Every output is written under
 a ``_batch=<id>`` partition with dynamic overwrite and earlier keys are read only
 from batches below the current id, so when Spark re-runs a micro-batch after a
-failure the batch replaces its own output and nothing is lost or counted twice.
+failure the batch replaces its own output and nothing is lost or counted twice. A
+marker written after all outputs of a micro-batch makes a re-run of a completed
+batch a no-op, so readers of the kept table never see its files twice.
 The earlier keys are read from the kept table itself (key columns only, pruned),
 joined against the micro-batch's keys.
 """
@@ -50,6 +52,7 @@ class KeepFirstWriter:
         self.kept_path = os.path.join(out_dir, "kept")
         self.rejects_path = os.path.join(out_dir, "quarantine")
         self.repeats_path = os.path.join(out_dir, "redelivered")
+        self.done_path = os.path.join(out_dir, "_written_batches")
         self.keys = key_columns
         self.values = value_columns
         self.partition_by = partition_by
@@ -78,12 +81,22 @@ class KeepFirstWriter:
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
+    def _marker(self, batch_id: int) -> str:
+        return os.path.join(self.done_path, f"batch={batch_id}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # A micro-batch whose outputs were all written is not written again when Spark
+        # re-runs it after a failure, so streams reading the kept table never see a
+        # second copy of its files.
+        if path_exists(spark, os.path.join(self._marker(batch_id), "_SUCCESS")):
+            return
         batch = batch.persist()
         try:
             self._process(batch, batch_id)
         finally:
             batch.unpersist()
+        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(self._marker(batch_id))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
@@ -104,15 +117,20 @@ class KeepFirstWriter:
             F.struct(*[F.col("_f." + v).alias(v) for v in self.values])
         )
         rows = ok.join(
-            firsts.select(*self._join_keys, first_order.alias("_first_order"), first_values.alias("_first_values")),
+            firsts.select(
+                *self._join_keys,
+                first_order.alias("_first_order"),
+                first_values.alias("_first_values"),
+                F.col("_kept_order").isNotNull().alias("_kept_before"),
+            ),
             self._join_keys,
         )
-        kept = rows.where(F.col(ORDER) == F.col("_first_order"))
-        repeats = rows.where(F.col(ORDER) != F.col("_first_order"))
+        is_kept = ~F.col("_kept_before") & (F.col(ORDER) == F.col("_first_order"))
+        kept = rows.where(is_kept)
+        repeats = rows.where(~is_kept)
         differs = ~F.struct(*self.values).eqNullSafe(F.col("_first_values"))
 
         keep_cols = [*self.keys, ORDER, *self.values, *self.extra]
-        self._write(kept.select(*dict.fromkeys(keep_cols + self.partition_by), tag), self.kept_path, [*self.partition_by, BATCH_COLUMN])
         set_aside = failed.select(*self.keys, ORDER, *self.extra, "reason")
         if self.quarantine_differing:
             set_aside = set_aside.unionByName(
@@ -124,3 +142,7 @@ class KeepFirstWriter:
             self.repeats_path,
             [BATCH_COLUMN],
         )
+        # Kept rows go last: other streams read this table.
+        self._write(
+            kept.select(*dict.fromkeys(keep_cols + self.partition_by), tag), self.kept_path, [*self.partition_by, BATCH_COLUMN]
+        )

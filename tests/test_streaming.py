@@ -147,3 +147,27 @@ def test_late_and_alert_streams_equal_batch_filters(spark, data_root, tmp_path):
     delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
     expected = sorted(r._order for r in kept.where(delay > 3_600_000_000).collect())
     assert got == expected and got
+
+
+def test_rerun_of_written_micro_batch_is_a_no_op(spark, data_root, tmp_path):
+    from cardwatch.streaming.keep_first import KeepFirstWriter
+
+    base = os.path.join(data_root, "sf0.01")
+    messages = feed.parse_feed(spark.read.parquet(os.path.join(base, "txn_feed.parquet")))
+    out = str(tmp_path / "w")
+    writer = KeepFirstWriter(out, ["TransactionID", "TransactionDT"], ["TransactionAmt", "isFraud"], ["transaction_month"],
+                             extra_columns=feed.FEED_EXTRA)
+    writer(messages, 0)
+
+    def files():
+        return sorted(os.path.join(d, f) for d, _, fs in os.walk(os.path.join(out, "kept")) for f in fs)
+
+    first = files()
+    writer(messages, 0)
+    assert files() == first
+    # The same messages again as the next micro-batch are all re-deliveries.
+    writer(messages, 1)
+    assert not [f for f in files() if "_batch=1" in f and f.endswith(".parquet")]
+    repeats = spark.read.parquet(os.path.join(out, "redelivered")).where("_batch = 1").count()
+    assert repeats == spark.read.parquet(os.path.join(out, "kept")).count() + \
+        spark.read.parquet(os.path.join(out, "redelivered")).where("_batch = 0").count()
