@@ -364,10 +364,6 @@ def _kept_stream(spark: SparkSession, out: str) -> DataFrame:
     return stream_folder(spark, kept, spark.read.parquet(kept).schema)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
 def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-ingest"))
@@ -401,7 +397,7 @@ def _feed_aggregate(spark: SparkSession, base_dir: str, name: str, build) -> str
     run = new_run_dir(spark, name)
     out = _ingested_feed(spark, base_dir, run)
     result = os.path.join(run, name)
-    _run(build(_kept_stream(spark, out), result, os.path.join(run, "checkpoints", name)))
+    build(_kept_stream(spark, out), result, os.path.join(run, "checkpoints", name)).awaitTermination()
     return result
 
 
@@ -443,7 +439,10 @@ def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-monthly")
     out = _ingested_transactions(spark, base_dir, run)
     result = os.path.join(run, "monthly")
-    _run(live.write_changed_months(live.monthly_summary_live(_kept_stream(spark, out)), result, os.path.join(run, "checkpoints", "monthly")))
+    query = live.write_changed_months(
+        live.monthly_summary_live(_kept_stream(spark, out)), result, os.path.join(run, "checkpoints", "monthly")
+    )
+    query.awaitTermination()
     return live.finish_monthly_summary(spark.read.parquet(result)).orderBy(MONTH_COLUMN)
 
 

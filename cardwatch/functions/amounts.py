@@ -34,10 +34,6 @@ def parse_amount(c: Column) -> Column:
     tokens, 'NaN', words, thousands separators, trailing letters) becomes null.
     Numeric input is passed through, with NaN turned into null.
     """
-    return _parse(c)
-
-
-def _parse(c: Column, dtype: T.DataType | None = None) -> Column:
     t = trimmed_text(c)
     inf = F.when(F.startswith(t, F.lit("-")), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
     return (

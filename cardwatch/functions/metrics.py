@@ -44,11 +44,3 @@ def fraud_amount(amount: Column, flag: Column) -> Column:
 def fraud_sum(amount: Column, flag: Column) -> Column:
     """Sum of fraud amounts (0 without fraud, null only if every row is fraud without amount)."""
     return round2(F.sum(fraud_amount(amount, flag)))
-
-
-def total_transactions() -> Column:
-    return F.count(F.lit(1)).alias("total_transactions")
-
-
-def total_fraud(flag: Column) -> Column:
-    return F.sum(flag).cast("bigint").alias("total_fraud")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardwatch.functions.timecols import utc_month, utc_timestamp
+from cardwatch.functions.timecols import utc_timestamp
 from cardwatch.schema import FACT_SCHEMA, MONTH_COLUMN
 
 FACT_TABLE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
@@ -63,8 +63,3 @@ def _month_of(value: _dt.datetime | str) -> F.Column:
     if value.tzinfo is not None:
         value = value.astimezone(_dt.timezone.utc)
     return F.lit(_dt.date(value.year, value.month, 1))
-
-
-def months_of(df: DataFrame) -> DataFrame:
-    """Distinct months of the rows' TransactionDT."""
-    return df.select(utc_month(F.col("TransactionDT")).alias(MONTH_COLUMN)).distinct()
