@@ -45,126 +45,157 @@ def cleaned_from(spark: SparkSession, base_dir: str, keep_amount_text: bool = Fa
 
 
 def monthly_fraud_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC month: volume, fraud count, fraud rate, mean amount and fraud amount (executive dashboard)."""
     return reports.monthly_fraud_summary(facts_from(spark, base_dir))
 
 
 def fraud_by_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per card network and card kind: volume, fraud count and rate, mean and largest amount; highest rate first."""
     return reports.fraud_by_card(facts_from(spark, base_dir))
 
 
 def high_value_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud rows strictly above the exact 95th percentile of fraud amounts, largest first."""
     return reports.high_value_fraud(facts_from(spark, base_dir))
 
 
 def high_value_fraud_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-value fraud with a sketch-based 95th-percentile threshold, for very large inputs."""
     return reports.high_value_fraud_approx(facts_from(spark, base_dir))
 
 
 def high_value_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: the 95th-percentile threshold of fraud amounts, the count above it and their mean."""
     return reports.high_value_summary(facts_from(spark, base_dir))
 
 
 def high_value_fraud_by_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-value fraud cases per card network: count, total and largest amount."""
     return reports.high_value_fraud_by_network(facts_from(spark, base_dir))
 
 
 def amount_quantiles_by_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per card network: exact amount count and approximate median, 90th and 99th percentiles."""
     return reports.amount_quantiles_by_network(facts_from(spark, base_dir))
 
 
 def month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One month's transaction count and fraud rate (default 2018-01-01); writes nothing."""
     return reports.month_stats(facts_from(spark, base_dir))
 
 
 def month_stats_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and fraud rate for each of the seven fact months, empty months included."""
     return reports.month_stats_all(facts_from(spark, base_dir))
 
 
 def high_risk_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of fraud rows above the review threshold (default 1000.00); writes nothing."""
     return reports.high_risk_count(facts_from(spark, base_dir))
 
 
 def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The manual review queue: every fraud row above the review threshold, all fact columns."""
     return reports.review_queue(facts_from(spark, base_dir))
 
 
 def previous_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest 100 known-network rows with the previous amount on their network, change and ratio."""
     return reports.previous_amount(facts_from(spark, base_dir))
 
 
 def previous_amount_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every known-network row with the previous amount on its network, change and ratio."""
     return reports.previous_amount_all(facts_from(spark, base_dir))
 
 
 def next_transaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest 100 known-network rows with the next amount and label on their network."""
     return reports.next_transaction(facts_from(spark, base_dir))
 
 
 def next_transaction_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every known-network row with the next amount and label on its network."""
     return reports.next_transaction_all(facts_from(spark, base_dir))
 
 
 def probe_then_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Small probe transactions immediately followed on their network by a large fraud."""
     return reports.probe_then_fraud(facts_from(spark, base_dir))
 
 
 def top_fraud_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest fraud cases of each month, ties kept."""
     return reports.top_fraud_per_month(facts_from(spark, base_dir))
 
 
 def top_fraud_full_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five largest fraud cases of each month with every fact column, ties kept."""
     return reports.top_fraud_full_rows(facts_from(spark, base_dir))
 
 
 def running_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fraud amount and count in time order, for the earliest 100 rows."""
     return reports.running_exposure(facts_from(spark, base_dir))
 
 
 def running_exposure_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fraud amount and count in time order, for every row."""
     return reports.running_exposure_all(facts_from(spark, base_dir))
 
 
 def monthly_running_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fraud amount and count that restart at every month."""
     return reports.monthly_running_exposure(facts_from(spark, base_dir))
 
 
 def fraud_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty largest jumps in amount between consecutive fraud rows of a network."""
     return reports.fraud_spikes(facts_from(spark, base_dir))
 
 
 def fraud_rate_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change in fraud rate against the previous month present."""
     return reports.fraud_rate_change(facts_from(spark, base_dir))
 
 
 def avg_fraud_amount_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud count and mean fraud amount per month."""
     return reports.avg_fraud_amount_monthly(facts_from(spark, base_dir))
 
 
 def repeated_fraud_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card-testing signal: fraud amounts recurring at least five times in a month."""
     return reports.repeated_fraud_amounts(facts_from(spark, base_dir))
 
 
 def fraud_by_network_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count, rate and fraud amount per month and card network."""
     return reports.fraud_by_network_month(facts_from(spark, base_dir))
 
 
 def fraud_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count, rate and mean amount per product code."""
     return reports.fraud_by_product(facts_from(spark, base_dir))
 
 
 def fraud_by_email_domain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count and rate per purchaser e-mail domain, exactly as stored."""
     return reports.fraud_by_email_domain(facts_from(spark, base_dir))
 
 
 def daily_fraud_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count, rate and fraud amount per UTC day."""
     return reports.daily_fraud_trend(facts_from(spark, base_dir))
 
 
 def fraud_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count and rate per UTC hour of day."""
     return reports.fraud_by_hour(facts_from(spark, base_dir))
 
 
 def fraud_by_amount_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count, rate and fraud amount per amount band."""
     return reports.fraud_by_amount_band(facts_from(spark, base_dir))
 
 
@@ -172,6 +203,7 @@ def fraud_by_amount_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row cleaned; counts of null and negative amounts and of categorical nulls are logged."""
     ensure_utc(spark)
     observed = Observation(f"clean-{uuid.uuid4().hex[:8]}")
     cleaned = cleaning.clean_transactions(read_transactions(spark, base_dir), observation=observed)
@@ -180,30 +212,36 @@ def clean_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def amount_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count, amounts null after coercion and negative amounts."""
     return cleaning.amount_anomalies(read_transactions(spark, base_dir))
 
 
 def categorical_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real nulls per categorical column before filling."""
     return cleaning.categorical_nulls(read_transactions(spark, base_dir))
 
 
 def fact_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows breaking each fact-table constraint before any row is rejected."""
     raw = read_transactions(spark, base_dir)
     ensure_utc(spark)
     return fact.constraint_violations(fact.conform(cleaning.clean_transactions(raw, keep_amount_text=True)))
 
 
 def fact_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows the fact load sets aside, each with the first constraint it breaks."""
     raw = read_transactions(spark, base_dir)
     ensure_utc(spark)
     return fact.rejected_rows(fact.conform(cleaning.clean_transactions(raw, keep_amount_text=True)))
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction keys held by several rows, with how many distinct rows they form."""
     return fact.duplicate_keys(cleaned_from(spark, base_dir))
 
 
 def card_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per card: activity, fraud count and rate, amount total and networks used."""
     return reports.card_fraud_profile(cleaned_from(spark, base_dir))
 
 
@@ -211,7 +249,7 @@ def card_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identity_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched fact rows; ids with several identity records are written to a report first."""
+    """Fact rows with their identity record; ambiguous ids are left unjoined and reported."""
     records = read_identity(spark, base_dir)
     report = os.path.join(new_run_dir(spark, "identity"), "ambiguous_ids")
     identity.identity_record_counts(records).where(F.col("record_count") > 1).write.parquet(report)
@@ -220,15 +258,18 @@ def identity_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identity_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transaction ids with several identity records, and whether a fact row has the id."""
     return identity.identity_duplicates(read_identity(spark, base_dir), facts_from(spark, base_dir))
 
 
 def fraud_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, fraud count and rate per device type of identity-enriched fact rows."""
     facts = facts_from(spark, base_dir)
     return reports.fraud_by_device(identity.enrich_with_identity(facts, read_identity(spark, base_dir)))
 
 
 def identity_coverage_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: rows with an identity record and fraud rates with and without one."""
     facts = facts_from(spark, base_dir)
     enriched = identity.enrich_with_identity(facts, read_identity(spark, base_dir), [*FACT_COLUMNS, MONTH_COLUMN])
     return reports.identity_coverage_monthly(enriched)
@@ -238,11 +279,13 @@ def identity_coverage_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def update_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correction rows failing the fact checks, each with its reason."""
     ensure_utc(spark)
     return upsert.update_rejects(upsert.conform_updates(read_updates(spark, base_dir)))
 
 
 def label_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per correction batch: winners, matched and new keys, label flips each way."""
     return upsert.label_changes_by_batch(facts_from(spark, base_dir), read_updates(spark, base_dir))
 
 
@@ -253,6 +296,7 @@ def _loaded_fact_table(spark: SparkSession, base_dir: str, run: str) -> str:
 
 
 def upsert_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact table after applying every correction batch, rewriting only touched months."""
     ensure_utc(spark)
     run = new_run_dir(spark, "upsert")
     table = _loaded_fact_table(spark, base_dir, run)
@@ -263,6 +307,7 @@ def upsert_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored monthly statistics after recomputing one month from the corrected facts."""
     ensure_utc(spark)
     run = new_run_dir(spark, "refresh")
     table = _loaded_fact_table(spark, base_dir, run)
@@ -274,6 +319,7 @@ def refresh_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply correction batches in order with a ledger, refreshing statistics of touched months."""
     ensure_utc(spark)
     run = new_run_dir(spark, "nightly")
     table = _loaded_fact_table(spark, base_dir, run)
@@ -286,13 +332,14 @@ def nightly_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validate, clean and replace the landing table with every row and column; run metrics."""
     ensure_utc(spark)
     run = new_run_dir(spark, "etl")
     return jobs.etl_job(spark, read_transactions(spark, base_dir), os.path.join(run, "transactions"))
 
 
 def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of the accepted drop files; rejected files and reasons are written to a report first."""
+    """Raw transaction rows from the CSV drop files; malformed files are rejected whole and reported."""
     lines = read_drop_lines(spark, base_dir)
     report = os.path.join(new_run_dir(spark, "csv-ingest"), "rejected_files")
     csv_drop.rejected_files(lines).write.parquet(report)
@@ -301,10 +348,12 @@ def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV drop files rejected whole, with the reason and first offending line."""
     return csv_drop.rejected_files(read_drop_lines(spark, base_dir))
 
 
 def csv_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing ETL fed by the CSV drop files; run metrics."""
     ensure_utc(spark)
     run = new_run_dir(spark, "csv-etl")
     rows = csv_drop.read_drop_files(read_drop_lines(spark, base_dir)).drop("file_name", "line_no")
@@ -312,12 +361,14 @@ def csv_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conform, check and write the month-partitioned fact table with rejects set aside."""
     ensure_utc(spark)
     run = new_run_dir(spark, "fact-load")
     return read_fact_table(spark, _loaded_fact_table(spark, base_dir, run))
 
 
 def date_range_read(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows of a time range, reading only the overlapping month partitions."""
     ensure_utc(spark)
     run = new_run_dir(spark, "range")
     table = _loaded_fact_table(spark, base_dir, run)
@@ -325,14 +376,15 @@ def date_range_read(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def save_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing table after replace, append and a refused fail-mode write."""
     run = new_run_dir(spark, "save-modes")
     return jobs.save_modes(cleaned_from(spark, base_dir), os.path.join(run, "transactions"))
 
 
 def database_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loads into an embedded in-memory Derby database that only this process sees.
+    """The cleaned rows loaded into an embedded database table and read back.
 
-    Derby's DOUBLE cannot hold infinity, so infinite amounts are stored as null there.
+    The database is an in-memory Derby instance that only this process sees. Derby's DOUBLE cannot hold infinity, so infinite amounts are stored as null there.
     """
     ensure_utc(spark)
     url = f"jdbc:derby:memory:cardwatch_{uuid.uuid4().hex[:12]};create=true"
@@ -365,6 +417,7 @@ def _kept_stream(spark: SparkSession, out: str) -> DataFrame:
 
 
 def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows kept by streaming ingestion of the authorisation feed."""
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-ingest"))
     return feed.kept_facts(spark, out)
@@ -377,6 +430,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages set aside by streaming ingestion, each with its reason."""
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-quarantine"))
     quarantine = _read_or_empty(spark, os.path.join(out, "quarantine"), feed.FEED_QUARANTINE_SCHEMA)
@@ -384,6 +438,7 @@ def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_duplicate_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages dropped as re-deliveries of a transaction already received."""
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-duplicates"))
     repeats = _read_or_empty(spark, os.path.join(out, "redelivered"), feed.FEED_REDELIVERED_SCHEMA)
@@ -402,16 +457,19 @@ def _feed_aggregate(spark: SparkSession, base_dir: str, name: str, build) -> str
 
 
 def feed_hourly_fraud(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions, fraud count and fraud amount per hour of event time from the feed."""
     path = _feed_aggregate(spark, base_dir, "hourly", lambda k, p, c: live.write_complete(live.hourly_fraud(k), p, c))
     return spark.read.parquet(path).orderBy("window_start")
 
 
 def feed_network_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running fraud exposure per card network from the feed."""
     path = _feed_aggregate(spark, base_dir, "exposure", lambda k, p, c: live.write_complete(live.network_exposure(k), p, c))
     return spark.read.parquet(path).orderBy("card_network")
 
 
 def stream_fraud_by_card(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud breakdown by card network and kind maintained over the feed."""
     path = _feed_aggregate(
         spark, base_dir, "by-card", lambda k, p, c: live.write_complete(live.fraud_by_card_live(k), p, c)
     )
@@ -419,22 +477,26 @@ def stream_fraud_by_card(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming review alerts for fraud above the risk threshold, each raised once."""
     path = _feed_aggregate(spark, base_dir, "alerts", lambda k, p, c: live.write_append(live.high_risk_alerts(k), p, c))
     return spark.read.parquet(path)
 
 
 def feed_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages received more than an hour after they happened."""
     path = _feed_aggregate(spark, base_dir, "late", lambda k, p, c: live.write_append(live.late_messages(k), p, c))
     return spark.read.parquet(path)
 
 
 def stream_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact load run as a stream over the transaction file."""
     ensure_utc(spark)
     out = _ingested_transactions(spark, base_dir, new_run_dir(spark, "stream-facts"))
     return feed.kept_facts(spark, out)
 
 
 def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly fraud summary kept up to date while transactions stream in."""
     ensure_utc(spark)
     run = new_run_dir(spark, "stream-monthly")
     out = _ingested_transactions(spark, base_dir, run)
@@ -450,8 +512,10 @@ def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fraud_model_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the fraud classifier on months before June 2018 and report test AUC on June."""
     return model.train_and_evaluate(facts_from(spark, base_dir), cleaned_from(spark, base_dir), read_identity(spark, base_dir))
 
 
 def fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud scores for June 2018 from the classifier trained on earlier months."""
     return model.score_latest_month(facts_from(spark, base_dir), cleaned_from(spark, base_dir), read_identity(spark, base_dir))
