@@ -14,7 +14,9 @@ import re
 
 _PACKAGE = os.path.dirname(os.path.dirname(__file__))
 # Folders holding the statements, beside the code they state.
-_FOLDERS = [os.path.join(_PACKAGE, "plans"), os.path.join(_PACKAGE, "operators")]
+_FOLDERS = [os.path.join(_PACKAGE, "plans"), os.path.join(_PACKAGE, "operators"), os.path.join(_PACKAGE, "streaming")]
+# Shared row sets a statement may read, by the name it uses and the statement defining it.
+_PRELUDES = {"facts": "fact_rows", "feed_rows": "feed_rows"}
 
 
 def _path(name: str) -> str:
@@ -31,14 +33,15 @@ def sql_text(name: str) -> str:
 
 
 def over_facts(name: str) -> str:
-    """A complete statement for report ``name``; a report reading ``facts`` gets them as a CTE."""
+    """A complete statement for ``name``; shared row sets it reads (``facts``, ``feed_rows``) become CTEs."""
     body = sql_text(name).strip().rstrip(";")
-    if not re.search(r"\bfacts\b", body):
+    used = [(alias, source) for alias, source in _PRELUDES.items() if re.search(rf"\b{alias}\b", body)]
+    if not used:
         return body
-    facts = sql_text("fact_rows").strip().rstrip(";")
-    return f"WITH facts AS (\n{facts}\n)\nSELECT * FROM (\n{body}\n)"
+    ctes = ",\n".join(f"{alias} AS (\n{sql_text(source).strip().rstrip(';')}\n)" for alias, source in used)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
 
 
 def available() -> list[str]:
     names = {f[:-4] for folder in _FOLDERS for f in os.listdir(folder) if f.endswith(".sql")}
-    return sorted(names - {"fact_rows"})
+    return sorted(names - set(_PRELUDES.values()))
