@@ -71,7 +71,10 @@ def conform(cleaned: DataFrame, carry: list[str] | None = None) -> DataFrame:
     cents are in ``_cents`` and ``reason`` names the first row-level failure.
     ``carry`` lists further columns to keep (such as a batch id).
     """
-    out = cleaned.select(*FACT_COLUMNS, *(carry or []), cents_wide(F.col(AMOUNT_TEXT)).alias(_CENTS))
+    # A nullable fact column the input lacks is null, as an insert that omits it would store.
+    present = set(cleaned.columns)
+    columns = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in FACT_COLUMNS]
+    out = cleaned.select(*columns, *(carry or []), cents_wide(F.col(AMOUNT_TEXT)).alias(_CENTS))
     return out.withColumn(REASON, first_failure())
 
 

@@ -97,3 +97,9 @@ def test_duplicate_keys_report(spark):
     )
     out = [tuple(r) for r in fact.duplicate_keys(cleaning.clean_transactions(raw)).collect()]
     assert out == [(1, dt.datetime(2017, 12, 1, 0, 0, 10), 3, 2)]
+
+
+def test_missing_optional_columns_are_null(spark):
+    raw = spark.createDataFrame([(1, 10, "2.50", 0)], "TransactionID bigint, TransactionDT bigint, TransactionAmt string, isFraud bigint")
+    row = fact.fact_rows(raw).first()
+    assert row["TransactionAmt"] == Decimal("2.50") and row["card4"] is None and row["ProductCD"] is None
