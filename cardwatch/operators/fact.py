@@ -116,9 +116,12 @@ def _fact_projection(row: str) -> list[Column]:
     ]
 
 
-def accepted_facts(conformed: DataFrame) -> DataFrame:
-    """One row per accepted key with the nine typed fact columns and transaction_month."""
-    keys = key_summary(conformed)
+def accepted_facts(conformed: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """One row per accepted key with the nine typed fact columns and transaction_month.
+
+    ``summary`` is :func:`key_summary` of ``conformed`` when the caller already has it.
+    """
+    keys = summary if summary is not None else key_summary(conformed)
     ok = keys.where(F.col("lo").eqNullSafe(F.col("hi")) & F.col(f"lo.{REASON}").isNull())
     return ok.select(*_fact_projection("lo")).withColumn(MONTH_COLUMN, utc_month(F.col("TransactionDT")))
 
@@ -133,7 +136,7 @@ def _raw_fact_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c in FACT_COLUMNS]
 
 
-def rejected_rows(conformed: DataFrame) -> DataFrame:
+def rejected_rows(conformed: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Every rejected input row (repeats kept) with the first constraint it breaks.
 
     Row-level checks come first; a row passing them is rejected as duplicate_key when
@@ -141,7 +144,8 @@ def rejected_rows(conformed: DataFrame) -> DataFrame:
     accepted row are not rejects. The differing keys are found by the key summary,
     and only rows that fail or share such a key are emitted.
     """
-    differing = key_summary(conformed).where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
+    keys = summary if summary is not None else key_summary(conformed)
+    differing = keys.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
         *KEY_COLUMNS, F.lit(True).alias("_differs")
     )
     rows = conformed.join(differing, KEY_COLUMNS, "left")
