@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardwatch.operators.quality import validate_source
 from cardwatch.session import path_exists
 
 
@@ -48,3 +49,10 @@ def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_drop_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of the daily CSV drop files (``txn_files``)."""
     return read_table(spark, base_dir, "txn_files")
+
+
+def read_validated(spark: SparkSession, path: str, fmt: str = "parquet", source_name: str | None = None, **options) -> DataFrame:
+    """Read any Spark source and check it is non-empty with at least two columns."""
+    df = spark.read.format(fmt).options(**options).load(path)
+    validate_source(df, source_name or path)
+    return df

@@ -117,3 +117,14 @@ def test_refresh_replaces_only_target_month(spark, base):
     fresh = {r.transaction_month: tuple(r) for r in reports.monthly_fraud_summary(final).collect()}
     assert after[target] == fresh[target]
     assert all(after[m] == before[m] for m in before if m != target)
+
+
+def test_validated_read(spark, base, tmp_path):
+    from cardwatch.sources.tables import read_validated
+
+    df = read_validated(spark, os.path.join(base, "txn_raw.parquet"), source_name="transactions")
+    assert len(df.columns) > 2
+    path = str(tmp_path / "one_column")
+    spark.createDataFrame([(1,)], "a bigint").write.parquet(path)
+    with pytest.raises(ValueError, match="Data validation failed for one"):
+        read_validated(spark, path, source_name="one")
