@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # Shuffle partitions are coalesced or split by adaptive execution towards this size;
     # set spark.sql.shuffle.partitions high enough for the largest stage of a run.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # No web UI by default; pass {"spark.ui.enabled": "true"} to build_session to have one.
+    "spark.ui.enabled": "false",
 }
 
 
