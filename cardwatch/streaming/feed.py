@@ -30,7 +30,7 @@ from cardwatch.operators.cleaning import (
     fill_categoricals,
 )
 from cardwatch.operators.fact import REASON, conform
-from cardwatch.schema import FACT_COLUMNS, KEY_COLUMNS, MONTH_COLUMN
+from cardwatch.schema import FACT_COLUMNS, FEED_FIELDS, KEY_COLUMNS, MONTH_COLUMN
 from cardwatch.streaming.keep_first import BATCH_COLUMN, ORDER, KeepFirstWriter
 
 FEED_EXTRA = ["msg_offset", "msg_key", "event_time", "ingest_time"]
@@ -47,17 +47,15 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     Works on a batch or a streaming DataFrame. ``reason`` is 'unparseable', a fact
     check name, or null for an accepted message. ``TransactionAmt`` holds cents.
     """
-    ints = F.from_json(F.col("payload"), _INTEGER_FIELDS)
-    texts = F.from_json(F.col("payload"), _TEXT_FIELDS)
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
-    parsed = messages.select(
+    # One parse per message: a payload that is not a JSON object, or whose id, time or
+    # label is not an integer, leaves those fields null (partial results keep the rest).
+    fields = F.from_json(F.col("payload"), f"{_INTEGER_FIELDS}, {_TEXT_FIELDS}")
+    parsed = messages.select(*FEED_EXTRA, fields.alias("_p")).select(
         *FEED_EXTRA,
-        (is_object & ints["TransactionID"].isNotNull() & ints["TransactionDT"].isNotNull() & ints["isFraud"].isNotNull()).alias("_parseable"),
-        ints["TransactionID"].alias("TransactionID"),
-        ints["TransactionDT"].alias("TransactionDT"),
-        texts["TransactionAmt"].alias("TransactionAmt"),
-        *[texts[c].alias(c) for c in ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"]],
-        ints["isFraud"].alias("isFraud"),
+        (
+            F.col("_p.TransactionID").isNotNull() & F.col("_p.TransactionDT").isNotNull() & F.col("_p.isFraud").isNotNull()
+        ).alias("_parseable"),
+        *[F.col(f"_p.{c}").alias(c) for c in FEED_FIELDS],
     )
     typed = parsed.withColumn(AMOUNT_TEXT, amount_text(F.col("TransactionAmt"), T.StringType()))
     typed = fill_categoricals(coerce_amounts(convert_timestamp(typed)))
