@@ -1,0 +1,19 @@
+"""Intermediate tables in the shared folder, which cut lineage and survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cardwatch.session import new_run_dir
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and return the written table.
+
+    What reads the result later neither recomputes ``df`` nor depends on the executors
+    that computed it.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
