@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import simhash
+from cardwatch.llm import packing, simhash
 from cardwatch.sources.tables import read_table
 
 
@@ -17,3 +17,9 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document, or piece of a long one, goes in training sequences of 2048 tokens."""
+    places = packing.pack_documents(read_table(spark, base_dir, "documents"))
+    return places.withColumnRenamed("id", "doc_id")
