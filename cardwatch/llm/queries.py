@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import packing, simhash
+from cardwatch.llm import contamination, line_chunks, packing, repeated_passages, simhash
 from cardwatch.sources.tables import read_table
 
 
@@ -23,3 +23,21 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each document, or piece of a long one, goes in training sequences of 2048 tokens."""
     places = packing.pack_documents(read_table(spark, base_dir, "documents"))
     return places.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item or an edited copy of one, with the place and score."""
+    leaks = contamination.leaked_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return leaks.withColumnRenamed("id", "doc_id")
+
+
+def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The passages that documents repeat from earlier ones, as offsets in their texts."""
+    passages = repeated_passages.repeated_passages(read_table(spark, base_dir, "documents"))
+    return passages.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def repeated_line_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocks of lines that documents repeat from earlier ones, as offsets in their texts."""
+    chunks = line_chunks.repeated_chunks(read_table(spark, base_dir, "documents"))
+    return chunks.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
