@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import contamination, line_chunks, packing, repeated_passages, simhash
+from cardwatch.llm import contamination, line_chunks, packing, repeated_passages, simhash, toxicity
 from cardwatch.sources.tables import read_table
 
 
@@ -41,3 +41,9 @@ def repeated_line_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blocks of lines that documents repeat from earlier ones, as offsets in their texts."""
     chunks = line_chunks.repeated_chunks(read_table(spark, base_dir, "documents"))
     return chunks.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled documents that are not held out."""
+    scored = toxicity.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).withColumnRenamed("id", "doc_id")

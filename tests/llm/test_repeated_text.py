@@ -34,7 +34,7 @@ def test_shared_passage_is_found_in_place(spark):
 def test_odd_documents_have_defined_passages(spark):
     rng = random.Random(2)
     line, other = prose(rng, 30), prose(rng, 30)
-    rows = [(1, f"{line}\n{line}"), (2, None), (3, ""), (None, line), (4, line.upper()), (4, line.upper()), (5, other), (6, "\n \n")]
+    rows = [(1, f"{line}\n{line}"), (2, None), (3, ""), (None, line), (4, line.replace(" ", "  ")), (4, line.replace(" ", "  ")), (5, other), (6, "\n \n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted((r.id, r.start, r.first_id) for r in repeated_passages(docs).collect())
     assert found == [(1, len(line) + 1, 1), (4, 0, 1)]
