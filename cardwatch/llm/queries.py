@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import contamination, line_chunks, packing, repeated_passages, simhash, toxicity
+from cardwatch.llm import (
+    backoff_scores,
+    contamination,
+    line_chunks,
+    packing,
+    repeated_passages,
+    simhash,
+    toxicity,
+    vector_search,
+)
 from cardwatch.sources.tables import read_table
 
 
@@ -47,3 +56,14 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's toxicity, learned from the labelled documents that are not held out."""
     scored = toxicity.score_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).withColumnRenamed("id", "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest embeddings by inner product for every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def document_predictability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's stupid-backoff score under the words and word pairs of all others."""
+    return backoff_scores.backoff_scores(read_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
