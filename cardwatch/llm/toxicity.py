@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -48,7 +50,7 @@ class Lexicon(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """A lexicon and the logistic curve over the two features of ``matches``."""
+    """A lexicon and the logistic curve over the two features of ``terms_found``."""
 
     lexicon: Lexicon
     intercept: float
@@ -109,7 +111,7 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_ratio: float
         .mapInArrow(run, "term string, clean long, toxic long")
         .groupBy("term")
         .agg(toxic.alias("n"), F.log(ratio).alias("weight"))
-        .filter((F.col("n") >= max(2, min_share * sizes[1])) & (F.col("weight") >= math.log(min_ratio)))
+        .filter((F.col("n") >= max(3, min_share * sizes[1])) & (F.col("weight") >= math.log(min_ratio)))
         .orderBy(F.desc("n"), "term")
         .limit(LEXICON_SIZE * len(STEM_LETTERS))
         .collect()
@@ -122,24 +124,23 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_ratio: float
     return Lexicon({r.term: r.weight for r in kept[:LEXICON_SIZE]})
 
 
-def matches(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``texts`` (``id``, ``text``) as ``id`` and ``found``, two features of the terms found.
+def terms_found(text: Column, lexicon: Lexicon) -> Column:
+    """Two features of the lexicon's terms in a text, as an array; null texts count as empty.
 
     The first is the weight found per word, the second the weight itself, both as logarithms.
     """
 
-    def run(batches):
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = ahocorasick.Automaton()
         for term, weight in lexicon.weights.items():
             automaton.add_word(f" {term}", (len(term) + 1, weight))
         for phrase in lexicon.exceptions:
             automaton.add_word(fold(phrase), (len(fold(phrase)), None))
         automaton.make_automaton()
-        for batch in batches:
-            found = [_features(automaton, fold(t or "")) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["id", "found"])
+        for texts in batches:
+            yield pd.Series([_features(automaton, fold(t or "")) for t in texts])
 
-    return texts.select("id", "text").mapInArrow(run, "id long, found array<double>")
+    return F.pandas_udf(run, "array<double>")(text)
 
 
 def _features(automaton: ahocorasick.Automaton, text: str) -> list[float]:
@@ -172,17 +173,21 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Toxicit
     if share in (None, 0, 1):
         odds = {None: -20.0, 0: -20.0, 1: 20.0}[share]
         return ToxicityModel(lexicon, odds, (0.0, 0.0))
-    features = matches(sample, lexicon).join(sample.select("id", F.col("toxic").cast("double").alias("label")), "id")
-    fitted = LogisticRegression(regParam=1e-4, maxIter=50).fit(features.select("label", array_to_vector("found").alias("features")))
+    features = array_to_vector(terms_found(F.col("text"), lexicon)).alias("features")
+    rows = sample.select(F.col("toxic").cast("double").alias("label"), features)
+    fitted = LogisticRegression(regParam=1e-4, maxIter=50).fit(rows)
     return ToxicityModel(lexicon, fitted.intercept, tuple(float(c) for c in fitted.coefficients))
 
 
-def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``id`` and ``score``, from 0 to 1, of every document (``id``, ``text``); null texts count as empty."""
-    power = F.lit(model.intercept)
-    for k, slope in enumerate(model.slopes):
-        power += slope * F.col("found")[k]
-    return matches(docs, model.lexicon).select("id", (1 / (1 + F.exp(-power))).alias("score"))
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The score of a text, from 0 to 1."""
+    found = terms_found(text, model.lexicon)
+    power = F.aggregate(
+        F.zip_with(found, F.array(*map(F.lit, model.slopes)), lambda x, slope: x * slope),
+        F.lit(float(model.intercept)),
+        lambda total, x: total + x,
+    )
+    return 1 / (1 + F.exp(-power))
 
 
 def held_out(id_col: str) -> Column:
@@ -190,6 +195,15 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
+def model_of(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> ToxicityModel:
+    """Learn from all labels of ``docs`` that are not held out."""
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    known = labels.select(F.col(id_col).cast("long").alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic"))
+    return train(texts, known.filter(~held_out("id")))
+
+
 def score_documents(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> DataFrame:
@@ -198,7 +212,9 @@ def score_documents(
     Returns one row per input row: ``id``, ``held_out`` and ``score``. Rows without an id are scored too,
     and aren't held out.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    known = labels.select(F.col(id_col).cast("long").alias("id"), (F.col(label_col) > 0).cast("int").alias("toxic"))
-    model = train(texts, known.filter(~held_out("id")))
-    return toxicity(texts, model).select("id", F.coalesce(held_out("id"), F.lit(False)).alias("held_out"), "score")
+    score = toxicity(F.col(text_col), model_of(docs, labels, id_col, text_col, label_col))
+    return docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        F.coalesce(held_out(id_col), F.lit(False)).alias("held_out"),
+        score.alias("score"),
+    )

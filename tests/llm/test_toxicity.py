@@ -13,7 +13,7 @@ from cardwatch.llm import toxicity as tox
 def scores(spark, texts, lexicon):
     model = tox.ToxicityModel(lexicon, -3.0, (1.0, 0.5))
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    return [r.score for r in tox.toxicity(docs, model).orderBy("id").collect()]
+    return [r.score for r in docs.orderBy("id").select(tox.toxicity(F.col("text"), model).alias("score")).collect()]
 
 
 def test_disguised_terms_and_exceptions(spark):
