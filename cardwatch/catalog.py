@@ -411,9 +411,8 @@ def _ingested_transactions(spark: SparkSession, base_dir: str, run: str) -> str:
     return out
 
 
-def _kept_stream(spark: SparkSession, out: str) -> DataFrame:
-    kept = os.path.join(out, "kept")
-    return stream_folder(spark, kept, spark.read.parquet(kept).schema)
+def _kept_stream(spark: SparkSession, out: str, schema=feed.KEPT_FEED_SCHEMA) -> DataFrame:
+    return stream_folder(spark, os.path.join(out, "kept"), schema)
 
 
 def feed_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -478,14 +477,16 @@ def stream_fraud_by_card(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming review alerts for fraud above the risk threshold, each raised once."""
-    path = _feed_aggregate(spark, base_dir, "alerts", lambda k, p, c: live.write_append(live.high_risk_alerts(k), p, c))
-    return spark.read.parquet(path)
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-alerts"))
+    return _read_or_empty(spark, os.path.join(out, "alerts"), feed.FEED_ALERTS_SCHEMA)
 
 
 def feed_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed messages received more than an hour after they happened."""
-    path = _feed_aggregate(spark, base_dir, "late", lambda k, p, c: live.write_append(live.late_messages(k), p, c))
-    return spark.read.parquet(path)
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-late"))
+    return _read_or_empty(spark, os.path.join(out, "late"), feed.FEED_LATE_SCHEMA)
 
 
 def stream_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -502,7 +503,7 @@ def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _ingested_transactions(spark, base_dir, run)
     result = os.path.join(run, "monthly")
     query = live.write_changed_months(
-        live.monthly_summary_live(_kept_stream(spark, out)), result, os.path.join(run, "checkpoints", "monthly")
+        live.monthly_summary_live(_kept_stream(spark, out, feed.KEPT_FACT_SCHEMA)), result, os.path.join(run, "checkpoints", "monthly")
     )
     query.awaitTermination()
     return live.finish_monthly_summary(spark.read.parquet(result)).orderBy(MONTH_COLUMN)

@@ -19,9 +19,12 @@ def round2(c: Column) -> Column:
 
 
 def rate_pct(numerator: Column, denominator: Column) -> Column:
-    """numerator × 100 / denominator, exact, rounded once; null when the denominator is 0."""
-    num = numerator.cast("decimal(38,0)") * F.lit(Decimal("100"))
-    return round2(F.try_divide(num, denominator.cast("decimal(38,0)")))
+    """numerator × 100 / denominator in percent, rounded once; null when the denominator is 0.
+
+    Both are counts. Hundredths of a percent come from one whole division, half rounding up.
+    """
+    hundredths = F.call_function("div", numerator * 20_000 + denominator, F.nullif(denominator * 2, F.lit(0)))
+    return hundredths / F.lit(100.0)
 
 
 def exact_mean(amount: Column) -> Column:

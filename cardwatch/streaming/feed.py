@@ -32,6 +32,7 @@ from cardwatch.operators.cleaning import (
 from cardwatch.operators.fact import REASON, conform
 from cardwatch.schema import FACT_COLUMNS, FEED_FIELDS, KEY_COLUMNS, MONTH_COLUMN
 from cardwatch.streaming.keep_first import BATCH_COLUMN, ORDER, KeepFirstWriter
+from cardwatch.streaming.live import high_risk_alerts, late_messages
 
 FEED_EXTRA = ["msg_offset", "msg_key", "event_time", "ingest_time"]
 _INTEGER_FIELDS = "TransactionID bigint, TransactionDT bigint, isFraud bigint"
@@ -82,9 +83,17 @@ def ingest_feed(messages: DataFrame, out_dir: str, checkpoint: str, available_no
     """Start the feed ingestion stream; kept rows land in ``<out_dir>/kept``.
 
     ``messages`` is a streaming DataFrame of feed messages. Quarantined messages go
-    to ``<out_dir>/quarantine`` and re-deliveries to ``<out_dir>/redelivered``.
+    to ``<out_dir>/quarantine``, re-deliveries to ``<out_dir>/redelivered``, review
+    alerts to ``<out_dir>/alerts`` and late messages to ``<out_dir>/late``.
     """
-    writer = KeepFirstWriter(out_dir, KEY_COLUMNS, _VALUE_COLUMNS, [MONTH_COLUMN], extra_columns=FEED_EXTRA)
+    writer = KeepFirstWriter(
+        out_dir,
+        KEY_COLUMNS,
+        _VALUE_COLUMNS,
+        [MONTH_COLUMN],
+        extra_columns=FEED_EXTRA,
+        reports={"alerts": high_risk_alerts, "late": late_messages},
+    )
     return _start(parse_feed(messages), writer, checkpoint, available_now)
 
 
@@ -136,7 +145,22 @@ KEPT_FACT_SCHEMA = T.StructType(
 )
 
 
+# Kept feed rows also carry their message.
+KEPT_FEED_SCHEMA = T.StructType(
+    [
+        *KEPT_FACT_SCHEMA.fields,
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("ingest_time", T.TimestampType()),
+    ]
+)
+
 # Tables the feed ingestion writes beside the kept rows.
+FEED_ALERTS_SCHEMA = (
+    "TransactionID bigint, TransactionDT timestamp, TransactionAmt decimal(12,2), card4 string, msg_offset bigint, "
+    "ingest_time timestamp"
+)
+FEED_LATE_SCHEMA = "msg_offset bigint, TransactionID bigint, event_time timestamp, ingest_time timestamp, delay_seconds double"
 FEED_QUARANTINE_SCHEMA = (
     "TransactionID bigint, TransactionDT timestamp, _order bigint, msg_offset bigint, msg_key string, "
     "event_time timestamp, ingest_time timestamp, reason string, _batch bigint"

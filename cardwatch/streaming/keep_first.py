@@ -14,16 +14,22 @@ from batches below the current id, so when Spark re-runs a micro-batch after a
 failure the batch replaces its own output and nothing is lost or counted twice. A
 marker written after all outputs of a micro-batch makes a re-run of a completed
 batch a no-op, so readers of the kept table never see its files twice.
-The earlier keys are read from the kept table itself (key columns only, pruned),
-joined against the micro-batch's keys.
+Earlier rows are read from the kept table itself, and only from the partitions that
+the micro-batch's own keys fall in.
+
+Reports are tables of what is worth telling about newly kept rows, such as alerts.
+They are written with the micro-batch that kept the rows, so each row is reported once,
+however late it came.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardwatch.session import path_exists
 
@@ -48,8 +54,10 @@ class KeepFirstWriter:
         partition_by: list[str],
         extra_columns: list[str] | None = None,
         quarantine_differing: bool = False,
+        reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     ):
         self.kept_path = os.path.join(out_dir, "kept")
+        self.reports = {os.path.join(out_dir, name): report for name, report in (reports or {}).items()}
         self.rejects_path = os.path.join(out_dir, "quarantine")
         self.repeats_path = os.path.join(out_dir, "redelivered")
         self.done_path = os.path.join(out_dir, "_written_batches")
@@ -66,8 +74,14 @@ class KeepFirstWriter:
         spark = batch.sparkSession
         if not path_exists(spark, self.kept_path):
             return None
-        kept = spark.read.parquet(self.kept_path)
-        return kept.where(F.col(BATCH_COLUMN) < batch_id).select(
+        columns = [*dict.fromkeys([*self._join_keys, ORDER, *self.values])]
+        # Declared, because a table without any kept row yet has no file to take it from.
+        schema = T.StructType([*(batch.schema[c] for c in columns), T.StructField(BATCH_COLUMN, T.LongType())])
+        kept = spark.read.schema(schema).parquet(self.kept_path).where(F.col(BATCH_COLUMN) < batch_id)
+        for column in self.partition_by:
+            # A few values (months), as literals, so that only their folders are read.
+            kept = kept.where(F.col(column).isin([r[0] for r in batch.select(column).distinct().collect()]))
+        return kept.select(
             *self._join_keys, F.col(ORDER).alias("_kept_order"), F.struct(*self.values).alias("_kept_values")
         )
 
@@ -142,6 +156,8 @@ class KeepFirstWriter:
             self.repeats_path,
             [BATCH_COLUMN],
         )
+        for path, report in self.reports.items():
+            self._write(report(kept).select("*", tag), path, [BATCH_COLUMN])
         # Kept rows go last: other streams read this table.
         self._write(
             kept.select(*dict.fromkeys(keep_cols + self.partition_by), tag), self.kept_path, [*self.partition_by, BATCH_COLUMN]

@@ -8,8 +8,8 @@ network pair or month), never per row. Results go to small tables:
   each micro-batch;
 * the monthly summary runs in update mode and replaces only the months that
   changed, with dynamic partition overwrite;
-* alerts and late-message reports are append-only file sinks, which the
-  checkpoint makes exactly-once across restarts.
+* alerts and late-message reports are selections of kept rows that the ingestion
+  stream writes along with them.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from cardwatch.functions.metrics import rate_pct, round2
 from cardwatch.schema import MONTH_COLUMN
 
 
-
-
 def _amt() -> F.Column:
     return F.col("TransactionAmt")
 
@@ -42,13 +40,11 @@ def hourly_fraud(kept: DataFrame, max_delay_hours: int = 48) -> DataFrame:
     """Per tumbling UTC hour of event time: transactions, fraud count and fraud amount.
 
     A message received more than ``max_delay_hours`` after its event is too late and
-    left out; all others count however late. The watermark has the same delay, so
-    hour windows that can no longer change are dropped from state.
+    left out; all others count however late. State holds one entry per hour of the feed.
     """
     on_time = kept.where(F.col("ingest_time") <= F.col("event_time") + F.expr(f"INTERVAL {max_delay_hours} HOURS"))
     return (
-        on_time.withWatermark("event_time", f"{max_delay_hours} hours")
-        .groupBy(F.window("event_time", "1 hour"))
+        on_time.groupBy(F.window("event_time", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum(_flag()).cast("bigint").alias("fraud_count"),
@@ -118,27 +114,18 @@ def finish_monthly_summary(state: DataFrame) -> DataFrame:
     )
 
 
-def once_per_message(kept: DataFrame, delay_hours: int = 48) -> DataFrame:
-    """Kept feed rows with each message (``_order``, its offset) at most once.
-
-    Guards append-only outputs against a kept-table micro-batch that was rewritten
-    after a failure; state is bounded by a watermark on the receipt time.
-    """
-    return kept.withWatermark("ingest_time", f"{delay_hours} hours").dropDuplicatesWithinWatermark(["_order"])
-
-
 def high_risk_alerts(kept: DataFrame, amt_threshold: Decimal | str = Decimal("1000.00")) -> DataFrame:
-    """Kept fraud messages with a cent amount strictly above the threshold, each once."""
+    """Kept fraud messages with a cent amount strictly above the threshold."""
     threshold = F.lit(Decimal(str(amt_threshold))).cast("decimal(12,2)")
-    return once_per_message(kept).where((_flag() == 1) & (_amt() > threshold)).select(
+    return kept.where((_flag() == 1) & (_amt() > threshold)).select(
         "TransactionID", "TransactionDT", "TransactionAmt", "card4", F.col("_order").alias("msg_offset"), "ingest_time"
     )
 
 
 def late_messages(kept: DataFrame, max_delay_hours: int = 1) -> DataFrame:
-    """Kept messages received more than ``max_delay_hours`` after they happened, each once."""
+    """Kept messages received more than ``max_delay_hours`` after they happened."""
     delay = (F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("event_time"))) / F.lit(1_000_000.0)
-    return once_per_message(kept).where(delay > max_delay_hours * 3600).select(
+    return kept.where(delay > max_delay_hours * 3600).select(
         F.col("_order").alias("msg_offset"), "TransactionID", "event_time", "ingest_time", delay.alias("delay_seconds")
     )
 
@@ -167,9 +154,3 @@ def write_changed_months(result: DataFrame, path: str, checkpoint: str, availabl
 
     w = result.writeStream.outputMode("update").foreachBatch(replace_months).option("checkpointLocation", checkpoint)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
-
-
-def write_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append rows to a Parquet folder; the file sink's log makes each row appear once."""
-    w = rows.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()

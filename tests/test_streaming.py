@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import re
@@ -135,18 +136,71 @@ def test_stream_fact_load_equals_batch_load(spark, data_root, tmp_path):
     assert sorted(streamed.collect()) == sorted(batch.collect())
 
 
-def test_late_and_alert_streams_equal_batch_filters(spark, data_root, tmp_path):
+def test_late_messages_and_alerts_of_kept_rows(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.01")
     out = str(tmp_path / "feed")
     feed.ingest_feed(stream_table(spark, base, "txn_feed"), out, str(tmp_path / "ck")).awaitTermination()
-    kept_path = os.path.join(out, "kept")
-    kept = spark.read.parquet(kept_path)
-    late_path = str(tmp_path / "late")
-    live.write_append(live.late_messages(stream_folder(spark, kept_path, kept.schema)), late_path, str(tmp_path / "ck2")).awaitTermination()
-    got = sorted(r.msg_offset for r in spark.read.parquet(late_path).collect())
+    kept = spark.read.parquet(os.path.join(out, "kept"))
     delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
-    expected = sorted(r._order for r in kept.where(delay > 3_600_000_000).collect())
-    assert got == expected and got
+    for report, condition, schema in (
+        ("late", delay > 3_600_000_000, feed.FEED_LATE_SCHEMA),
+        ("alerts", "isFraud = 1 and TransactionAmt > 1000", feed.FEED_ALERTS_SCHEMA),
+    ):
+        got = sorted(r.msg_offset for r in spark.read.schema(schema).parquet(os.path.join(out, report)).collect())
+        assert got == sorted(r._order for r in kept.where(condition).collect())
+
+
+def test_reports_keep_messages_received_long_before_others(spark, tmp_path):
+    """A batch of June 10 and then one of June 5: every alert and late message comes once, also after a restart."""
+    payload = lambda i, day: json.dumps(
+        {"TransactionID": i, "TransactionDT": (181 + day) * 86400, "TransactionAmt": "2000", "isFraud": 1}
+    )
+    row = "msg_offset bigint, msg_key string, payload string, event_time timestamp, ingest_time timestamp"
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    for part, (offset, day) in enumerate([(1, 10), (2, 5), (None, None)]):
+        if offset:
+            times = dt.datetime(2018, 6, day, 1), dt.datetime(2018, 6, day, 4)
+            rows = spark.createDataFrame([(offset, str(offset), payload(offset, day), *times)], row)
+            rows.coalesce(1).write.parquet(os.path.join(src, f"part{part}"))
+        feed.ingest_feed(stream_folder(spark, os.path.join(src, "*"), rows.schema), out, ck).awaitTermination()
+    for report in ("alerts", "late"):
+        assert sorted(r.msg_offset for r in spark.read.parquet(os.path.join(out, report)).collect()) == [1, 2]
+
+
+def test_first_batch_without_an_accepted_message(spark, data_root, tmp_path):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.01", "txn_feed.parquet"))
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    parts = [messages.limit(5).withColumn("payload", F.lit("{")), messages.where("msg_offset > 900")]
+    for n, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{n}"))
+        feed.ingest_feed(stream_folder(spark, os.path.join(src, "*"), messages.schema), out, ck).awaitTermination()
+    assert feed.kept_facts(spark, out).count() > 100
+
+
+STREAMS = [
+    "feed_stream_ingest", "feed_quarantine", "feed_duplicate_messages", "feed_hourly_fraud", "feed_network_exposure",
+    "stream_fraud_by_card", "feed_high_risk_alerts", "feed_late_events", "stream_fact_load", "stream_monthly_summary",
+]
+
+
+@pytest.fixture(scope="module")
+def in_folders(spark, data_root, tmp_path_factory):
+    """The smallest tables, each as a folder of several files."""
+    folder = str(tmp_path_factory.mktemp("folders"))
+    for name, order in (("txn_feed", "msg_offset"), ("txn_raw", None)):
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        table = table.repartitionByRange(4, order) if order else table.coalesce(1)
+        table.write.option("maxRecordsPerFile", 600).parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_table_in_several_files_gives_the_same(spark, data_root, in_folders, name):
+    from cardwatch import catalog
+
+    one = getattr(catalog, name)(spark, os.path.join(data_root, "sf0.001")).collect()
+    several = getattr(catalog, name)(spark, in_folders).collect()
+    assert sorted(map(str, several)) == sorted(map(str, one))
 
 
 def test_rerun_of_written_micro_batch_is_a_no_op(spark, data_root, tmp_path):
