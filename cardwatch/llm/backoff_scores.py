@@ -5,8 +5,8 @@ n-grams of each document. A document's own n-grams are taken off the counts, so
 rest of the corpus says about it.
 
 Documents travel in batches. An n-gram leaves its batch once, with its count there, however often it
-occurs; so no n-gram is hot, not even the commonest. Only counts of n-grams that other batches have
-too come back. N-grams are told apart by 64-bit hashes.
+occurs; so no n-gram is hot, not even the commonest. The totals come back packed, in the order of the
+batch's own n-grams. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.staging import stage
 
 BACKOFF = 0.4
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 16 << 20
+# Parts of the count table per shuffle partition; a task holds one part at a time.
+PARTS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 BATCHES_DDL = "batch long, ids array<long>, sizes array<long>, texts binary"
@@ -45,11 +48,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     batches = texts.mapInArrow(partial(_pack, limit=BATCH_BYTES), BATCHES_DDL)
-    counts = batches.mapInArrow(_count, "batch long, gram long, n long")
-    everywhere = counts.withColumn("total", F.sum("n").over(Window.partitionBy("gram")))
-    # Each batch gets one row at least, by which it knows that it was counted.
-    shared = everywhere.filter((F.col("total") > F.col("n")) | (F.col("gram") == 0)).select("batch", "gram", "total")
-    sums = stage(batches.groupBy("batch").cogroup(shared.groupBy("batch")).applyInArrow(_score, SUMS_DDL), "backoff-sums")
+    parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod("gram", F.lit(parts))
+    counts = batches.mapInArrow(_count, "batch long, gram long, n long").repartition(part).sortWithinPartitions(part)
+    totals = counts.mapInArrow(partial(_total, parts=parts), "batch long, part long, totals binary")
+    scored = batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(partial(_score, parts=parts), SUMS_DDL)
+    sums = stage(scored, "backoff-sums")
     words = sums.agg(F.sum("n_words")).first()[0] or 0
     others = F.greatest(F.lit(words) - F.col("n_words"), F.lit(1))
     log_score = F.col("by_counts") - F.col("by_size") * F.log(others)
@@ -58,13 +62,13 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _pack(batches, limit: int):
-    """Rows of about ``limit`` bytes of text each, named by a hash of what they hold."""
-    ids, texts, size = [], [], 0
+    """Rows of about ``limit`` bytes of text each, named by a hash of their place and what they hold."""
+    ids, texts, size, place = [], [], 0, [TaskContext.get().partitionId(), 0]
 
     def packed():
         joined = b"".join(texts)
         sizes = [len(t) for t in texts]
-        name = xxhash.xxh64_intdigest(joined + repr((ids, sizes)).encode()) - (1 << 63)
+        name = xxhash.xxh64_intdigest(joined + repr((ids, sizes, place)).encode()) - (1 << 63)
         row = {"batch": name, "ids": ids, "sizes": sizes, "texts": zstandard.compress(joined, 3)}
         kinds = [("batch", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("texts", pa.binary())]
         return pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
@@ -76,7 +80,7 @@ def _pack(batches, limit: int):
             size += len(texts[-1])
             if size >= limit:
                 yield packed()
-                ids, texts, size = [], [], 0
+                ids, texts, size, place[1] = [], [], 0, place[1] + 1
     if ids:
         yield packed()
 
@@ -109,27 +113,51 @@ def _count(batches):
     for batch in batches:
         for row in batch.to_pylist():
             grams, counts = _grams(_documents(row["sizes"], row["texts"]))
-            # A gram 0 says that the batch was counted.
-            grams, counts = np.append(grams, 0), np.append(counts, 0)
             for at in range(0, len(grams), 200_000):
                 part = slice(at, at + 200_000)
                 columns = [np.full(len(grams[part]), row["batch"]), grams[part], counts[part]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["batch", "gram", "n"])
 
 
-def _score(batch: pa.Table, shared: pa.Table) -> pa.Table:
+def _total(batches, parts: int):
+    """Each batch's totals of each part of the table, in the order of its n-grams."""
+    held = np.empty((3, 0), dtype=np.int64)
+    for batch in batches:
+        held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        part = held[1] % parts
+        # The last part may go on in the next batch.
+        ends = np.flatnonzero(np.diff(part)) + 1
+        for start, end in zip([0, *ends], ends):
+            yield _packed_totals(held[:, start:end], part[start])
+        held = held[:, ends[-1] :] if len(ends) else held
+    if held.size:
+        yield _packed_totals(held, held[1, 0] % parts)
+
+
+def _packed_totals(rows: np.ndarray, part: int) -> pa.RecordBatch:
+    batch, gram, n = rows[:, np.argsort(rows[1], kind="stable")]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(gram) != 0]))
+    totals = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(gram))))
+    order = np.argsort(batch, kind="stable")
+    batch, totals = batch[order], totals[order]
+    edges = np.flatnonzero(np.concatenate([[True], np.diff(batch) != 0, [True]]))
+    packed = [zstandard.compress(totals[a:b].tobytes(), 3) for a, b in zip(edges, edges[1:])]
+    columns = [pa.array(batch[edges[:-1]]), pa.array(np.full(len(packed), part)), pa.array(packed, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["batch", "part", "totals"])
+
+
+def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int) -> pa.Table:
     """Sums of the logarithms for each document, apart from the size of the corpus."""
-    if not shared.num_rows:
-        raise ValueError("the documents came in another order when they were read again")
     rows = []
     for row in batch.to_pylist():
         documents = _documents(row["sizes"], row["texts"])
         grams, totals = _grams(documents)
-        elsewhere, counts = shared["gram"].to_numpy(), shared["total"].to_numpy()
-        at = np.minimum(np.searchsorted(grams, elsewhere), max(0, len(grams) - 1))
-        if len(grams):
-            known = grams[at] == elsewhere
-            totals[at[known]] = counts[known]
+        order = np.argsort(grams % parts, kind="stable")
+        packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))
+        found = np.frombuffer(b"".join(zstandard.decompress(t) for _, t in packed), np.int64)
+        if len(found) != len(grams):
+            raise ValueError("the documents came in another order when they were read again")
+        totals[order] = found
         for doc, words in zip(row["ids"], documents):
             rows.append((doc, len(words), *_sums(words, grams, totals)))
     columns = zip(*rows)
