@@ -58,7 +58,7 @@ def first_failure() -> Column:
     """Name of the first failing row-level check, in check order; null when all pass."""
     flags = constraint_flags()
     expr = F.lit(None).cast("string")
-    for name in reversed(["time_range", "amount_magnitude", "text_length", "flag_range"]):
+    for name in reversed(["null_key", "time_range", "amount_magnitude", "text_length", "flag_range"]):
         expr = F.when(flags[name], F.lit(name)).otherwise(expr)
     return expr
 

@@ -3,14 +3,17 @@
 Rows are written under ``transaction_month=<first day>`` folders, balanced across
 tasks (a large month is split over several files rather than one task) and sorted
 within each file by flag, network and amount so Parquet row-group statistics let
-selective reads skip data. Partitions are replaced with dynamic overwrite: Spark
-stages new files and swaps each month in at commit, so a failed write leaves the
-previous table as it was, and only months present in the new rows are replaced.
+selective reads skip data. A full load is a folder of its own that is published in one
+step; earlier loads stay until someone removes them. Corrections replace single months
+of the current load with dynamic overwrite, which swaps each month in at commit.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +24,53 @@ from cardwatch.schema import FACT_SCHEMA, MONTH_COLUMN
 
 FACT_TABLE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 CLUSTER_COLUMNS = ["isFraud", "card4", "TransactionAmt"]
+LOADS, PUBLISHED = "loads", "_published"
 
 
 def write_fact_table(facts: DataFrame, path: str) -> None:
-    """Write fact rows (with ``transaction_month``) into the partitioned table at ``path``."""
-    spark = facts.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            facts.hint("rebalance", MONTH_COLUMN)
-            .sortWithinPartitions(MONTH_COLUMN, *CLUSTER_COLUMNS)
-            .write.mode("overwrite")
-            .partitionBy(MONTH_COLUMN)
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace the whole table at ``path`` by fact rows (with ``transaction_month``).
+
+    The rows go to a new load folder, which becomes the table when its name is published as an empty
+    file. A run that fails before leaves the previous load in place.
+    """
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _write_months(facts, os.path.join(path, LOADS, load), "static")
+    fs, name = _file_system(facts.sparkSession, os.path.join(path, PUBLISHED, load))
+    fs.create(name).close()
+
+
+def replace_months(facts: DataFrame, path: str) -> None:
+    """Replace only the months that ``facts`` has rows of, in the current load."""
+    _write_months(facts, current_load(facts.sparkSession, path), "dynamic")
+
+
+def current_load(spark: SparkSession, path: str) -> str:
+    """The folder of the load published last; ``path`` itself if it is a plain partitioned folder."""
+    fs, published = _file_system(spark, os.path.join(path, PUBLISHED))
+    if not fs.exists(published):
+        return path
+    return os.path.join(path, LOADS, max(f.getPath().getName() for f in fs.listStatus(published)))
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _write_months(facts: DataFrame, path: str, overwrite: str) -> None:
+    (
+        facts.hint("rebalance", MONTH_COLUMN)
+        .sortWithinPartitions(MONTH_COLUMN, *CLUSTER_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
+        .partitionBy(MONTH_COLUMN)
+        .parquet(path)
+    )
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """The fact table with its declared schema (month folders read as dates)."""
-    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(path)
+    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(current_load(spark, path))
 
 
 def read_time_range(spark: SparkSession, path: str, lo: _dt.datetime | str, hi: _dt.datetime | str) -> DataFrame:
@@ -53,13 +81,16 @@ def read_time_range(spark: SparkSession, path: str, lo: _dt.datetime | str, hi:
     """
     lo_ts, hi_ts = utc_timestamp(lo), utc_timestamp(hi)
     table = read_fact_table(spark, path)
-    months = (F.col(MONTH_COLUMN) >= _month_of(lo)) & (F.col(MONTH_COLUMN) <= _month_of(hi))
+    months = (F.col(MONTH_COLUMN) >= _month_of(lo)) & (F.col(MONTH_COLUMN) <= _month_of(hi, before=True))
     return table.where(months).where((F.col("TransactionDT") >= lo_ts) & (F.col("TransactionDT") < hi_ts))
 
 
-def _month_of(value: _dt.datetime | str) -> F.Column:
+def _month_of(value: _dt.datetime | str, before: bool = False) -> F.Column:
+    """First day of the UTC month of an instant, or of the last instant before it."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is not None:
         value = value.astimezone(_dt.timezone.utc)
+    if before:
+        value -= _dt.timedelta(microseconds=1)
     return F.lit(_dt.date(value.year, value.month, 1))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from cardwatch import catalog
 from cardwatch.operators import upsert
 from cardwatch.plans import jobs, reports
-from cardwatch.sinks.fact_table import read_fact_table, read_time_range
+from cardwatch.sinks.fact_table import current_load, read_fact_table, read_time_range
 from cardwatch.sources.tables import read_transactions, read_updates
 from tests.plan_text import formatted_plan
 
@@ -25,15 +27,13 @@ def base(data_root):
 def test_etl_job_replaces_landing_with_all_cleaned_rows(spark, base, tmp_path):
     raw = read_transactions(spark, base)
     landing = str(tmp_path / "transactions")
-    metrics = jobs.run_landing_load(raw, landing)
-    assert metrics["status"] == "success" and metrics["rows_extracted"] == metrics["rows_loaded"] == raw.count()
-    assert isinstance(metrics["duration_seconds"], float)
+    assert tuple(jobs.etl_job(spark, raw, landing).first()) == (raw.count(), raw.count(), "success")
     cleaned = catalog.cleaned_from(spark, base)
     stored = spark.read.parquet(landing)
     assert stored.columns == cleaned.columns
     assert stored.exceptAll(cleaned).isEmpty() and cleaned.exceptAll(stored).isEmpty()
     # A re-run gives the same table.
-    jobs.run_landing_load(raw, landing)
+    jobs.etl_job(spark, raw, landing)
     assert spark.read.parquet(landing).count() == raw.count()
 
 
@@ -43,7 +43,7 @@ def test_invalid_sources_write_nothing(spark, tmp_path):
     for df in (empty, narrow):
         path = str(tmp_path / uuid.uuid4().hex)
         with pytest.raises(ValueError, match="Data validation failed"):
-            jobs.run_landing_load(df, path)
+            jobs.etl_job(spark, df, path)
         assert not os.path.exists(path)
 
 
@@ -51,7 +51,7 @@ def test_null_id_stops_before_writing(spark, tmp_path):
     df = spark.createDataFrame([(None, 1, "1", 0)], "TransactionID bigint, TransactionDT bigint, TransactionAmt string, isFraud bigint")
     path = str(tmp_path / "t")
     with pytest.raises(ValueError):
-        jobs.run_landing_load(df, path)
+        jobs.etl_job(spark, df, path)
     assert not os.path.exists(path)
 
 
@@ -70,7 +70,7 @@ def test_fact_load_and_range_read(spark, base, tmp_path):
     written = jobs.load_fact_table(read_transactions(spark, base), table, rejects)
     facts = catalog.facts_from(spark, base)
     assert sorted(written.collect()) == sorted(facts.collect())
-    months = sorted(d for d in os.listdir(table) if d.startswith("transaction_month="))
+    months = sorted(d for d in os.listdir(current_load(spark, table)) if d.startswith("transaction_month="))
     assert len(months) == 7 and months[0] == "transaction_month=2017-12-01"
     assert spark.read.parquet(rejects).count() == catalog.fact_rejects(spark, base).count()
     rng = read_time_range(spark, table, "2018-02-10T00:00:00Z", "2018-03-05T00:00:00Z")
@@ -82,6 +82,40 @@ def test_fact_load_and_range_read(spark, base, tmp_path):
     assert sorted(rng.collect()) == sorted(expected)
 
 
+def test_range_up_to_a_month_does_not_read_it(spark, base, tmp_path):
+    table = str(tmp_path / "facts")
+    jobs.load_fact_table(read_transactions(spark, base), table, str(tmp_path / "rejects"))
+    rows = read_time_range(spark, table, "2018-02-10T00:00:00Z", "2018-03-01T00:00:00Z")
+    scan = [line for line in formatted_plan(rows).splitlines() if line.startswith("PartitionFilters")][0]
+    assert "2018-02-01" in scan and "2018-03-01" not in scan
+    assert rows.count() > 0
+
+
+def test_full_load_replaces_the_table_or_leaves_it(spark, base, tmp_path, caplog):
+    raw = read_transactions(spark, base)
+    table, rejects = str(tmp_path / "facts"), str(tmp_path / "rejects")
+    jobs.load_fact_table(raw, table, rejects)
+    january = raw.where("TransactionDT >= 31 * 86400 and TransactionDT < 62 * 86400")
+    small = sorted(jobs.load_fact_table(january, table, rejects).collect())
+    assert {r.transaction_month for r in small} == {dt.date(2018, 1, 1)}
+    caplog.clear()
+    with pytest.raises(Exception):
+        jobs.load_fact_table(raw.withColumn("isFraud", F.lit(None).cast("long")), table, rejects)
+    assert sorted(read_fact_table(spark, table).collect()) == small
+    record = json.loads(caplog.records[-1].message)
+    assert record["job"] == "fact load" and record["status"] == "failed" and "error" in record
+
+
+def test_jobs_record_their_runs(spark, base, tmp_path, caplog):
+    caplog.set_level("INFO")
+    raw = read_transactions(spark, base)
+    jobs.load_fact_table(raw, str(tmp_path / "facts"), str(tmp_path / "rejects"))
+    record = json.loads(caplog.records[-1].message)
+    assert record["status"] == "success" and record["seconds"] > 0
+    assert record["rows_written"] == catalog.facts_from(spark, base).count()
+    assert record["rows_rejected"] == catalog.fact_rejects(spark, base).count()
+
+
 def test_jdbc_round_trip(spark, base):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
