@@ -384,12 +384,13 @@ def save_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 def database_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cleaned rows loaded into an embedded database table and read back.
 
-    The database is an in-memory Derby instance that only this process sees. Derby's DOUBLE cannot hold infinity, so infinite amounts are stored as null there.
+    The database is an in-memory Derby instance that only this process sees. It has no infinity, so
+    amounts are stored as text there.
     """
     ensure_utc(spark)
     url = f"jdbc:derby:memory:cardwatch_{uuid.uuid4().hex[:12]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    return jobs.database_load(read_transactions(spark, base_dir), url, "TRANSACTIONS", props, finite_only=True)
+    return jobs.database_load(read_transactions(spark, base_dir), url, "TRANSACTIONS", props, has_infinity=False)
 
 
 # --- streaming --------------------------------------------------------------------------

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
@@ -11,63 +14,32 @@ from pyspark.sql import functions as F
 from cardwatch.functions.amounts import parse_amount
 from cardwatch.operators import cleaning
 
-RAW_SCHEMA = (
-    "TransactionID bigint, TransactionDT bigint, TransactionAmt double, ProductCD string, card4 string, "
-    "card6 string, P_emaildomain string, R_emaildomain string, isFraud bigint"
-)
-
-
-@pytest.fixture()
-def valid_df(spark):
-    return spark.createDataFrame(
-        [
-            (1, 86400, 100.5, "W", "visa", "debit", "gmail.com", "hotmail.com", 0),
-            (2, 172800, 250.0, "H", "mastercard", "credit", "yahoo.com", "gmail.com", 1),
-            (3, 259200, 75.0, "W", "visa", "debit", "gmail.com", "yahoo.com", 0),
-        ],
-        RAW_SCHEMA,
-    )
-
-
-@pytest.fixture()
-def df_with_nulls(spark):
-    return spark.createDataFrame(
-        [
-            (1, 86400, 100.5, "W", None, "debit", "gmail.com", None, 0),
-            (2, 172800, None, None, "mastercard", None, None, "gmail.com", 1),
-            (3, 259200, 75.0, "W", "visa", "debit", "gmail.com", None, 0),
-        ],
-        RAW_SCHEMA,
-    )
-
-
-def test_complete_frame_passes(valid_df):
-    cleaning.validate_required_columns(valid_df)
-
-
-def test_one_missing_column_raises(valid_df):
-    with pytest.raises(ValueError, match="Required columns missing"):
-        cleaning.validate_required_columns(valid_df.drop("isFraud"))
-
-
-def test_two_missing_columns_named_in_order(valid_df):
-    with pytest.raises(ValueError, match=r"\['TransactionAmt', 'isFraud'\]"):
-        cleaning.validate_required_columns(valid_df.drop("isFraud", "TransactionAmt"))
-
+FEW = "TransactionID bigint, TransactionDT bigint, TransactionAmt string, isFraud bigint"
 
-def test_timestamp_is_a_timestamp(valid_df):
-    out = cleaning.convert_timestamp(valid_df)
-    assert dict(out.dtypes)["TransactionDT"] == "timestamp"
 
+@pytest.mark.parametrize("absent", [["TransactionID"], ["TransactionDT", "isFraud"], ["TransactionID", "TransactionDT", "TransactionAmt", "isFraud"]])
+def test_every_absent_required_column_is_named(spark, odd, absent):
+    raw = spark.read.parquet(os.path.join(odd, "txn_raw.parquet"))
+    with pytest.raises(ValueError, match=re.escape(str(absent))):
+        cleaning.clean_transactions(raw.drop(*absent))
 
-def test_one_day_offset_is_second_of_december(valid_df):
-    first = cleaning.convert_timestamp(valid_df).orderBy("TransactionID").first()
-    assert first["TransactionDT"] == dt.datetime(2017, 12, 2)
 
-
-def test_input_is_not_changed(valid_df):
-    cleaning.clean_transactions(valid_df)
-    assert dict(valid_df.dtypes)["TransactionDT"] == "bigint"
+def test_cleaned_table_against_its_raw_rows(spark, odd):
+    """Every row of a table with nulls and repeats: times, text columns and all columns that pass unchanged."""
+    path = os.path.join(odd, "txn_raw.parquet")
+    raw = spark.read.parquet(path)
+    cleaned = cleaning.clean_transactions(raw)
+    assert cleaned.columns == raw.columns
+    filled = ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"]
+    expected = []
+    for row in pq.read_table(path).to_pylist():
+        row |= {c: "unknown" for c in filled if row[c] is None}
+        row["TransactionDT"] = dt.datetime(2017, 12, 1) + dt.timedelta(seconds=row["TransactionDT"])
+        del row["TransactionAmt"]
+        expected.append(row)
+    got = [{k: v for k, v in r.asDict().items() if k != "TransactionAmt"} for r in cleaned.collect()]
+    as_text = lambda rows: sorted(str(sorted(r.items())) for r in rows)
+    assert as_text(got) == as_text(expected)
 
 
 def test_offsets_fractions_and_month_edges(spark):
@@ -82,42 +54,14 @@ def test_offsets_fractions_and_month_edges(spark):
     assert [r.m for r in out] == [dt.date(2017, 12, 1)] * 3 + [dt.date(2018, 1, 1), None]
 
 
-def test_no_nulls_remain_in_categoricals(df_with_nulls):
-    out = cleaning.fill_categoricals(df_with_nulls)
-    nulls = out.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in cleaning.CATEGORICAL_COLUMNS]).first()
-    assert all(v == 0 for v in nulls)
-
-
-def test_fill_value_is_unknown(df_with_nulls):
-    row = cleaning.fill_categoricals(df_with_nulls).where("TransactionID = 2").first()
-    assert row["ProductCD"] == "unknown" and row["card6"] == "unknown"
-
-
-def test_existing_values_survive(df_with_nulls):
-    row = cleaning.fill_categoricals(df_with_nulls).where("TransactionID = 1").first()
-    assert row["ProductCD"] == "W" and row["card6"] == "debit" and row["card4"] == "unknown"
-
-
 def test_absent_categorical_is_skipped_and_numeric_filled(spark):
     df = spark.createDataFrame([(1, None)], "TransactionID bigint, card4 double")
     row = cleaning.fill_categoricals(df).first()
     assert row["card4"] == "unknown"
 
 
-def test_full_clean_keeps_rows_columns_and_integer_flag(valid_df):
-    out = cleaning.clean_transactions(valid_df)
-    assert out.count() == 3
-    assert out.columns == valid_df.columns
-    assert dict(out.dtypes)["isFraud"] == "bigint"
-
-
-def test_unrelated_frame_raises(spark):
-    with pytest.raises(ValueError):
-        cleaning.clean_transactions(spark.createDataFrame([(1, 3), (2, 4)], "col1 bigint, col2 bigint"))
-
-
 def test_null_id_fails_the_job(spark):
-    df = spark.createDataFrame([(None, 0, "1.0", 0)], "TransactionID bigint, TransactionDT bigint, TransactionAmt string, isFraud bigint")
+    df = spark.createDataFrame([(None, 0, "1.0", 0)], FEW)
     with pytest.raises(Exception, match="TransactionID must be a non-null integer"):
         cleaning.clean_transactions(df).collect()
 

@@ -15,6 +15,7 @@ from cardwatch import catalog
 from cardwatch.operators import upsert
 from cardwatch.plans import jobs, reports
 from cardwatch.sinks.fact_table import current_load, read_fact_table, read_time_range
+from cardwatch.sinks.landing import null_empty_values
 from cardwatch.sources.tables import read_transactions, read_updates
 from tests.plan_text import formatted_plan
 
@@ -119,11 +120,18 @@ def test_jobs_record_their_runs(spark, base, tmp_path, caplog):
 def test_jdbc_round_trip(spark, base):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    raw = read_transactions(spark, base).limit(300)
-    back = jobs.database_load(raw, url, "T", props, finite_only=True)
-    assert back.count() == 300
-    cleaned = catalog.cleaning.clean_transactions(raw)
-    assert set(back.columns) == set(cleaned.columns)
+    raw = read_transactions(spark, base)
+    assert not raw.where("TransactionAmt ilike '%inf%'").isEmpty()
+    back = jobs.database_load(raw, url, "T", props, has_infinity=False)
+    cleaned = null_empty_values(catalog.cleaning.clean_transactions(raw))
+    assert back.schema.simpleString() == cleaned.schema.simpleString()
+    assert back.exceptAll(cleaned).isEmpty() and back.count() == raw.count()
+    assert back.rdd.getNumPartitions() > 1
+
+
+def test_unreachable_database_fails_before_reading(spark):
+    with pytest.raises(Exception, match="nowhere"):
+        jobs.database_load(spark.createDataFrame([(1,)], "a int"), "jdbc:derby:memory:nowhere", "T")
 
 
 def test_nightly_load_equals_summary_of_upserted_table(spark, base, tmp_path):
