@@ -1,10 +1,13 @@
 """Run one named job from the command line.
 
-    python -m cardwatch <job> <base_dir> [--out PATH] [--show N]
+    python -m cardwatch <job> <base_dir> [--month DATE] [--amount N] [--out PATH] [--show N]
+    python -m cardwatch load_csv <file.csv> --out <landing table>
 
 ``<job>`` is a function of :mod:`cardwatch.catalog` (for example
 ``monthly_fraud_summary`` or ``load_fact_table``); ``base_dir`` holds the input
 tables. The result is written as Parquet to ``--out`` or shown on the console.
+``--month`` and ``--amount`` go to the jobs that take them, such as ``month_stats``
+and ``review_queue``. ``load_csv`` cleans an exported CSV file into a landing table.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import inspect
 import sys
 
 from cardwatch import catalog
+from cardwatch.plans.jobs import load_transaction_csv
 from cardwatch.session import build_session
 
 
@@ -22,20 +26,29 @@ def jobs() -> dict:
         name: fn
         for name, fn in inspect.getmembers(catalog, inspect.isfunction)
         if fn.__module__ == catalog.__name__ and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "base_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]
     }
 
 
 def main(argv: list[str] | None = None) -> int:
     known = jobs()
     parser = argparse.ArgumentParser(prog="cardwatch", description="Run a cardwatch job over a folder of tables.")
-    parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("base_dir")
+    parser.add_argument("job", choices=[*sorted(known), "load_csv"])
+    parser.add_argument("base_dir", help="folder of tables, or the CSV file for load_csv")
+    parser.add_argument("--month", help="a date of the month to report")
+    parser.add_argument("--amount", help="review threshold")
     parser.add_argument("--out", help="write the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
-    spark = build_session()
-    result = known[args.job](spark, args.base_dir)
+    if args.job == "load_csv":
+        if not args.out:
+            parser.error("load_csv needs --out, the landing table to replace")
+        load_transaction_csv(build_session(), args.base_dir, args.out).show(args.show, truncate=False)
+        return 0
+    given = {name: value for name in ("month", "amount") if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(known[args.job]).parameters:
+        parser.error(f"{args.job} takes no --{min(unknown)}")
+    result = known[args.job](build_session(), args.base_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -13,16 +13,19 @@ import datetime as _dt
 import logging
 import os
 import uuid
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import jobs, model, reports
-from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN
+from cardwatch.plans import cards, jobs, model, reports, views
+from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
 from cardwatch.streaming import feed, live
+from cardwatch.streaming.keep_first import BATCH_COLUMN
 from cardwatch.sources import csv_drop
 from cardwatch.sources.streams import stream_folder, stream_table
 from cardwatch.sources.tables import read_drop_lines, read_identity, read_transactions, read_updates
@@ -79,9 +82,15 @@ def amount_quantiles_by_network(spark: SparkSession, base_dir: str) -> DataFrame
     return reports.amount_quantiles_by_network(facts_from(spark, base_dir))
 
 
-def month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def month_stats(spark: SparkSession, base_dir: str, month: str = "2018-01-01") -> DataFrame:
     """One month's transaction count and fraud rate (default 2018-01-01); writes nothing."""
-    return reports.month_stats(facts_from(spark, base_dir))
+    ensure_utc(spark)
+    # Copies and corrections of a key share its time, so a month's raw rows are all it takes.
+    first = _dt.date.fromisoformat(month).replace(day=1)
+    after = (first + _dt.timedelta(days=31)).replace(day=1)
+    low, high = ((day - PERIOD_MONTHS[0]).days * 86400 for day in (first, after))
+    raw = read_transactions(spark, base_dir).where(F.col("TransactionDT").between(low, high - 1))
+    return reports.month_stats(fact.fact_rows(raw), month)
 
 
 def month_stats_all(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,14 +98,47 @@ def month_stats_all(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.month_stats_all(facts_from(spark, base_dir))
 
 
-def high_risk_count(spark: SparkSession, base_dir: str) -> DataFrame:
+def high_risk_count(spark: SparkSession, base_dir: str, amount: str = "1000.00") -> DataFrame:
     """Number of fraud rows above the review threshold (default 1000.00); writes nothing."""
-    return reports.high_risk_count(facts_from(spark, base_dir))
+    return reports.high_risk_count(facts_from(spark, base_dir), amount)
 
 
-def review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+def review_queue(spark: SparkSession, base_dir: str, amount: str = "1000.00") -> DataFrame:
     """The manual review queue: every fraud row above the review threshold, all fact columns."""
-    return reports.review_queue(facts_from(spark, base_dir))
+    return reports.review_queue(facts_from(spark, base_dir), amount)
+
+
+def procedure_calls(
+    spark: SparkSession,
+    base_dir: str,
+    month: tuple[str, ...] = ("2018-01-01", "2018-02-15", "2018-07-01"),
+    amount: tuple[str | None, ...] = (None, "250.00"),
+) -> DataFrame:
+    """What SQL callers get from the statistics and high-risk procedures, for each month and threshold."""
+    views.register_procedures(facts_from(spark, base_dir))
+    calls = [
+        views.run_sql(
+            spark,
+            "SELECT 'refresh_fraud_stats' AS procedure, string(target_month) AS argument, total_transactions AS row_count, "
+            f"fraud_rate_pct FROM refresh_fraud_stats(DATE '{_dt.date.fromisoformat(m)}')",
+        )
+        for m in dict.fromkeys(month)
+    ]
+    calls += [
+        views.run_sql(
+            spark,
+            "SELECT 'flag_high_risk_transactions' AS procedure, string(amt_threshold) AS argument, flagged_count AS row_count, "
+            f"double(null) AS fraud_rate_pct FROM flag_high_risk_transactions({'' if a is None else Decimal(a)})",
+        )
+        for a in dict.fromkeys(amount)
+    ]
+    return reduce(DataFrame.union, calls).distinct()
+
+
+def card_testing_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cards under test: several small amounts on one card, followed by a fraud within a day."""
+    ensure_utc(spark)
+    return cards.card_testing_cards(cards.with_card(read_transactions(spark, base_dir)))
 
 
 def previous_amount(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,7 +348,7 @@ def upsert_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_fact_table(spark, table)
 
 
-def refresh_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_month_stats(spark: SparkSession, base_dir: str, month: str = "2018-01-01") -> DataFrame:
     """Stored monthly statistics after recomputing one month from the corrected facts."""
     ensure_utc(spark)
     run = new_run_dir(spark, "refresh")
@@ -314,7 +356,7 @@ def refresh_month_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = os.path.join(run, "monthly_stats")
     jobs.store_month_stats(read_fact_table(spark, table), stats)
     jobs.apply_update_batch(spark, table, read_updates(spark, base_dir), os.path.join(run, "staging"))
-    jobs.refresh_month_stats(read_fact_table(spark, table), stats, [_dt.date(2018, 1, 1)])
+    jobs.refresh_month_stats(read_fact_table(spark, table), stats, [_dt.date.fromisoformat(month)])
     return jobs.read_month_stats(spark, stats)
 
 
@@ -480,14 +522,14 @@ def feed_high_risk_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming review alerts for fraud above the risk threshold, each raised once."""
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-alerts"))
-    return _read_or_empty(spark, os.path.join(out, "alerts"), feed.FEED_ALERTS_SCHEMA)
+    return _read_or_empty(spark, os.path.join(out, "alerts"), feed.FEED_ALERTS_SCHEMA).drop(BATCH_COLUMN)
 
 
 def feed_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed messages received more than an hour after they happened."""
     ensure_utc(spark)
     out = _ingested_feed(spark, base_dir, new_run_dir(spark, "feed-late"))
-    return _read_or_empty(spark, os.path.join(out, "late"), feed.FEED_LATE_SCHEMA)
+    return _read_or_empty(spark, os.path.join(out, "late"), feed.FEED_LATE_SCHEMA).drop(BATCH_COLUMN)
 
 
 def stream_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -174,16 +174,21 @@ def constraint_violations(conformed: DataFrame) -> DataFrame:
     return totals.selectExpr(f"stack({len(names)}, {stack}) as (constraint_name, violating_rows)")
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest of all columns; rows with equal digests are copies of each other.
+
+    Hashes skip nulls, so the places of the nulls are hashed as well.
+    """
+    values = [F.col(f"`{c}`") for c in df.columns]
+    return F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values), F.xxhash64(*[c.isNull() for c in values]))
+
+
 def duplicate_keys(cleaned: DataFrame) -> DataFrame:
     """Keys held by more than one cleaned row, with row count and distinct full rows.
 
-    Repeated keys are found on the two key columns alone; only rows of those keys
-    (a small share) are then grouped over all columns, so the wide shuffle stays small.
+    Copies are counted per key and digest first, before any shuffle, so neither a key nor a row that
+    makes up much of the table ends in one task.
     """
-    counts = cleaned.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("row_count")).where(
-        F.col("row_count") > 1
-    )
-    repeated = cleaned.join(counts.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi")
-    distinct = repeated.groupBy(*repeated.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return counts.join(per_key, KEY_COLUMNS).select(*KEY_COLUMNS, "row_count", "distinct_rows")
+    distinct = cleaned.groupBy(*KEY_COLUMNS, row_digest(cleaned).alias("_digest")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = distinct.groupBy(*KEY_COLUMNS).agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
+    return per_key.where(F.col("row_count") > 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.metrics import exact_mean, fraud_amount, fraud_sum, rate_pct, round2
 from cardwatch.functions.timecols import utc_date, utc_hour
+from cardwatch.operators.fact import row_digest
 from cardwatch.operators.identity import device_type
 from cardwatch.operators.quantiles import exact_quantile
 from cardwatch.operators.sequence import running_sum, with_neighbour
@@ -364,6 +365,10 @@ def _previous_columns(df: DataFrame, prev: str = "prev_transaction_amt") -> Data
     )
 
 
+# All that the ordered reports read; other columns would be shuffled and stored for nothing.
+SEQUENCE_COLUMNS = ["TransactionID", "TransactionDT", "TransactionAmt", "card4", "isFraud"]
+
+
 def previous_amount(facts: DataFrame, limit: int = 100) -> DataFrame:
     """Each of the first ``limit`` rows (known networks) with the previous amount on its network.
 
@@ -378,7 +383,7 @@ def previous_amount(facts: DataFrame, limit: int = 100) -> DataFrame:
 
 def previous_amount_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Every known-network row with the previous amount on its network, change and ratio."""
-    known = _known_network(facts)
+    known = _known_network(facts).select(*SEQUENCE_COLUMNS)
     with_prev = with_neighbour(
         known, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_transaction_amt"}, "previous", segments
     )
@@ -388,57 +393,18 @@ def previous_amount_all(facts: DataFrame, segments: int | None = None) -> DataFr
 def next_transaction(facts: DataFrame, limit: int = 100) -> DataFrame:
     """The first ``limit`` rows (known networks) with the next amount and label on their network.
 
-    The next row may lie beyond the limit. Within the first rows a window finds it;
-    for each network's last row among them, the successor is the smallest later row
-    of that network, found with one aggregation over a join to at most ``limit``
-    broadcast rows.
+    The first rows hold at most ``limit`` of one network, so their successors are among the first
+    ``limit + 1`` of each network, which every task picks out before the shuffle.
     """
-    known = _known_network(facts)
-    first = known.orderBy(*_row_order()).limit(limit)
     w = Window.partitionBy("card4").orderBy(*_row_order())
-    local = first.select(
-        "TransactionID",
-        "TransactionDT",
-        "TransactionAmt",
-        "card4",
-        "isFraud",
-        F.lead(_amt()).over(w).alias("_next_amt"),
-        F.lead(_flag()).over(w).alias("_next_flag"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
-    )
-    tails = local.where("_last").select(
-        "card4", F.col("TransactionDT").alias("_t"), F.col("TransactionID").alias("_i")
-    )
-    # At most `limit` networks have a tail, so both broadcast sides are bounded by `limit`.
-    later = known.join(F.broadcast(tails), "card4").where(
-        (F.col("TransactionDT") > F.col("_t"))
-        | ((F.col("TransactionDT") == F.col("_t")) & (F.col("TransactionID") > F.col("_i")))
-    )
-    # The successor is the earliest later row: first its time (a hash aggregate over the
-    # later rows), then among the few rows at that time the smallest id.
-    first_time = later.groupBy("card4").agg(F.min("TransactionDT").alias("_t1"))
-    at_first = later.join(F.broadcast(first_time), "card4").where(F.col("TransactionDT") == F.col("_t1"))
-    successor = at_first.groupBy("card4").agg(
-        F.min(F.struct("TransactionID", "TransactionAmt", "isFraud")).alias("_s")
-    )
-    return (
-        local.join(successor, "card4", "left")
-        .select(
-            "TransactionID",
-            "TransactionDT",
-            "TransactionAmt",
-            "card4",
-            "isFraud",
-            F.when(F.col("_last"), F.col("_s.TransactionAmt")).otherwise(F.col("_next_amt")).alias("next_transaction_amt"),
-            F.when(F.col("_last"), F.col("_s.isFraud")).otherwise(F.col("_next_flag")).alias("next_is_fraud"),
-        )
-        .orderBy(*_row_order())
-    )
+    early = _known_network(facts).select(*SEQUENCE_COLUMNS, F.row_number().over(w).alias("_n")).where(F.col("_n") <= limit + 1)
+    following = {"next_transaction_amt": F.lead(_amt()).over(w), "next_is_fraud": F.lead(_flag()).over(w)}
+    return early.drop("_n").withColumns(following).orderBy(*_row_order()).limit(limit)
 
 
 def next_transaction_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Every known-network row with the next amount and label on its network."""
-    known = _known_network(facts)
+    known = _known_network(facts).select(*SEQUENCE_COLUMNS)
     out = with_neighbour(
         known,
         ["card4"],
@@ -459,7 +425,7 @@ def probe_then_fraud(
     segments: int | None = None,
 ) -> DataFrame:
     """Small probes (0 < amount <= small) whose next row on the network is a large fraud."""
-    known = _known_network(facts)
+    known = _known_network(facts).select(*SEQUENCE_COLUMNS)
     out = with_neighbour(
         known,
         ["card4"],
@@ -498,7 +464,7 @@ def fraud_spikes(facts: DataFrame, top: int = 20, segments: int | None = None) -
     Fraud rows are taken first, so the previous row is the previous fraud row; all
     networks count, 'unknown' included. Ties on the ratio go by row order.
     """
-    fraud = fraud_rows(facts)
+    fraud = fraud_rows(facts).select("TransactionID", "TransactionDT", "TransactionAmt", "card4")
     with_prev = with_neighbour(fraud, ["card4"], ROW_ORDER, {"TransactionAmt": "prev_amt"}, "previous", segments)
     ratio = F.when(F.col("prev_amt") != 0, round2(F.try_divide(_amt(), F.col("prev_amt"))))
     return (
@@ -545,12 +511,12 @@ def running_exposure(facts: DataFrame, limit: int = 100) -> DataFrame:
 
 def running_exposure_all(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Cumulative fraud amount and count over all rows in row order, for every row."""
-    return _exposure_columns(running_sum(facts, [], ROW_ORDER, _exposure_sums(), segments))
+    return _exposure_columns(running_sum(facts.select(*SEQUENCE_COLUMNS), [], ROW_ORDER, _exposure_sums(), segments))
 
 
 def monthly_running_exposure(facts: DataFrame, segments: int | None = None) -> DataFrame:
     """Cumulative fraud amount and count that restart at every UTC month."""
-    out = running_sum(facts, [MONTH_COLUMN], ROW_ORDER, _exposure_sums(), segments)
+    out = running_sum(facts.select(*SEQUENCE_COLUMNS, MONTH_COLUMN), [MONTH_COLUMN], ROW_ORDER, _exposure_sums(), segments)
     return _exposure_columns(out, [MONTH_COLUMN])
 
 
@@ -598,17 +564,12 @@ def identity_coverage_monthly(enriched: DataFrame) -> DataFrame:
 def card_fraud_profile(cleaned: DataFrame, key_columns: list[str] | None = None) -> DataFrame:
     """Per card1 over distinct cleaned rows: volume, fraud count and rate, amount, networks.
 
-    Rows identical in every column count once. Identical rows share the transaction
-    key, so only rows of repeated keys (found with a narrow two-column aggregation)
-    are de-duplicated over all columns; all other rows go straight to the per-card
-    aggregation, whose map-side combine absorbs a card holding a large share of rows.
+    Rows identical in every column count once. They are told apart by a digest, so copies
+    collapse before the shuffle and only four columns travel.
     """
     keys = key_columns or ["TransactionID", "TransactionDT"]
     wanted = ["card1", "isFraud", "TransactionAmt", "card4"]
-    repeated = cleaned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*keys)
-    single = cleaned.join(repeated, keys, "left_anti").select(*wanted)
-    multi = cleaned.join(repeated, keys, "left_semi").dropDuplicates().select(*wanted)
-    rows = single.unionByName(multi)
+    rows = cleaned.select(*dict.fromkeys([*keys, *wanted]), row_digest(cleaned).alias("_digest")).distinct()
     finite = F.when(~F.col("TransactionAmt").isin(float("inf"), float("-inf")), F.col("TransactionAmt"))
     return (
         rows.groupBy("card1")

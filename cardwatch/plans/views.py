@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.plans import reports
+from cardwatch.schema import MONTH_COLUMN
 
 # The fact table's SQL name and the report views, under the names SQL clients use.
 FACT_VIEW = "transactions_partitioned"
@@ -29,6 +30,34 @@ def register_views(facts: DataFrame) -> list[str]:
     return [FACT_VIEW, *REPORT_VIEWS]
 
 
+def register_procedures(facts: DataFrame) -> None:
+    """Let SQL call the monthly fraud statistics and the high-risk count with its own arguments.
+
+    ``refresh_fraud_stats(date)`` gives the rows and fraud rate of the date's month, and
+    ``flag_high_risk_transactions(amount)`` the number of fraud rows above the amount. Both write nothing.
+    """
+    spark = facts.sparkSession
+    facts.createOrReplaceTempView(FACT_VIEW)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION refresh_fraud_stats(target_date DATE DEFAULT DATE '2018-01-01')
+        RETURNS TABLE (target_month DATE, total_transactions BIGINT, fraud_rate_pct DOUBLE)
+        RETURN SELECT refresh_fraud_stats.target_date, total, (20000 * fraud + total) DIV nullif(2 * total, 0) / 100D
+        FROM (SELECT count(*) AS total, sum(isFraud) AS fraud FROM {FACT_VIEW}
+              WHERE {MONTH_COLUMN} = trunc(refresh_fraud_stats.target_date, 'MONTH'))
+        """
+    )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION flag_high_risk_transactions(amount DECIMAL(12, 2) DEFAULT 1000.00)
+        RETURNS TABLE (amt_threshold DECIMAL(12, 2), flagged_count BIGINT)
+        RETURN SELECT flag_high_risk_transactions.amount, flagged
+        FROM (SELECT count(*) AS flagged FROM {FACT_VIEW}
+              WHERE isFraud = 1 AND TransactionAmt > flag_high_risk_transactions.amount)
+        """
+    )
+
+
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run SQL (Spark dialect) against the registered views, with named parameters."""
     return spark.sql(text, args=args)

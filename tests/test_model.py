@@ -16,9 +16,13 @@ def test_train_and_score(spark, data_root):
     june = facts.where(F.col("transaction_month") == F.lit("2018-06-01").cast("date")).count()
     assert metrics.train_rows == facts.count() - june
     assert metrics.test_rows == june
-    assert 0.0 <= metrics.test_auc <= 1.0
+    assert 0.5 < metrics.test_auc <= 1.0
     scores = catalog.fraud_score(spark, base)
     rows = scores.collect()
     assert len(rows) == june
     assert all(0.0 <= r.fraud_score <= 1.0 for r in rows)
     assert {r.TransactionDT.month for r in rows} == {6}
+
+
+def test_quality_on_the_following_month(spark, data_root):
+    assert catalog.fraud_model_train(spark, os.path.join(data_root, "sf0.1")).first().test_auc >= 0.72

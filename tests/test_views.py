@@ -20,3 +20,16 @@ def test_views_match_reports(spark, data_root):
         {"t": 1000},
     ).first()["n"]
     assert n == reports.high_risk_count(facts).first()["flagged_count"]
+
+
+def test_procedures_called_from_sql(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    facts = catalog.facts_from(spark, base)
+    rows = {(r.procedure, r.argument): (r.row_count, r.fraud_rate_pct) for r in catalog.procedure_calls(spark, base).collect()}
+    assert len(rows) == 5
+    for day in ("2018-01-01", "2018-02-15", "2018-07-01"):
+        assert rows["refresh_fraud_stats", day] == tuple(reports.month_stats(facts, day).first())[1:]
+    for amount in ("1000.00", "250.00"):
+        assert rows["flag_high_risk_transactions", amount] == (reports.high_risk_count(facts, amount).first().flagged_count, None)
+    assert views.run_sql(spark, "SELECT flagged_count FROM flag_high_risk_transactions()").first()[0] == rows[
+        "flag_high_risk_transactions", "1000.00"][0]
