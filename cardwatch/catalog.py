@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import cards, jobs, model, reports, views
+from cardwatch.plans import cards, drivers, jobs, model, reports, views
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
+from cardwatch.sinks.staging import stage
 from cardwatch.streaming import feed, live
 from cardwatch.streaming.keep_first import BATCH_COLUMN
 from cardwatch.sources import csv_drop
@@ -317,6 +318,17 @@ def identity_coverage_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.identity_coverage_monthly(enriched)
 
 
+def card_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and for how much each row's card was used in the hour, day and week before it."""
+    ensure_utc(spark)
+    return cards.card_velocity(cards.with_card(read_transactions(spark, base_dir)))
+
+
+def fraud_rate_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each product, network, card kind and e-mail domain added to each month's fraud rate."""
+    return drivers.fraud_rate_drivers(facts_from(spark, base_dir))
+
+
 # --- corrections ----------------------------------------------------------------------
 
 
@@ -331,6 +343,11 @@ def label_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert.label_changes_by_batch(facts_from(spark, base_dir), read_updates(spark, base_dir))
 
 
+def transaction_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each transaction across the correction batches, as a stored table."""
+    return stage(upsert.transaction_versions(facts_from(spark, base_dir), read_updates(spark, base_dir)), "transaction-history")
+
+
 def _loaded_fact_table(spark: SparkSession, base_dir: str, run: str) -> str:
     table = os.path.join(run, "fact_table")
     jobs.load_fact_table(read_transactions(spark, base_dir), table, os.path.join(run, "fact_rejects"))

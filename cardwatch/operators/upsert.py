@@ -72,6 +72,26 @@ def upsert(facts: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_winners(facts, final_winners(batch_winners(conform_updates(updates))))
 
 
+def transaction_versions(facts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each transaction: its fact row, then each batch's winner that changes a value.
+
+    ``version`` counts from 1 per key. ``valid_from_batch`` is null for the rows of ``facts``, and
+    ``valid_to_batch`` for the current version. A key has at most one row per batch.
+    """
+    winners = batch_winners(conform_updates(updates)).select(*FACT_COLUMNS, BATCH)
+    states = facts.select(*FACT_COLUMNS, F.lit(None).cast("long").alias(BATCH)).unionByName(winners)
+    by_batch = Window.partitionBy(*KEY_COLUMNS).orderBy(F.col(BATCH).asc_nulls_first())
+    values = F.struct(*[c for c in FACT_COLUMNS if c not in KEY_COLUMNS])
+    first = F.row_number().over(by_batch) == 1
+    changes = states.withColumn("_new", first | ~values.eqNullSafe(F.lag(values).over(by_batch))).where("_new")
+    return changes.select(
+        *FACT_COLUMNS,
+        F.row_number().over(by_batch).cast("long").alias("version"),
+        F.col(BATCH).alias("valid_from_batch"),
+        F.lead(BATCH).over(by_batch).alias("valid_to_batch"),
+    )
+
+
 def label_changes_by_batch(facts: DataFrame, updates: DataFrame) -> DataFrame:
     """Per batch with accepted rows: winners, matched and new keys, label flips each way.
 

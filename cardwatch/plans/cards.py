@@ -65,3 +65,45 @@ def _seen_from(rows: DataFrame, days: int) -> DataFrame:
     day = F.floor(F.col("at") / DAY)
     seen = F.explode(F.array(*(F.struct(F.lit(n == 0).alias("own"), (day + n).alias("day")) for n in (0, days))))
     return rows.withColumn("seen", seen).select(*rows.columns, "seen.own", "seen.day")
+
+
+WEEK = 7 * DAY
+
+
+def card_velocity(facts: DataFrame) -> DataFrame:
+    """For every fact row with ``card1``, how often and for how much the card was used before.
+
+    Rows of the same second don't count. A card's rows are cut into weeks, and each week also sees the
+    week before, so a card that makes up much of the table is spread over as many tasks as it has weeks.
+    What lies further back counts only as the time of the latest row, which a summary per week gives.
+    """
+    at, week = F.unix_seconds("TransactionDT"), F.floor(F.col("at") / WEEK)
+    rows = facts.select("TransactionID", "TransactionDT", "card1", "TransactionAmt", at.alias("at"))
+    seen = F.explode(F.array(*(F.struct(F.lit(n == 0).alias("own"), (week + n).alias("week")) for n in (0, 1))))
+    by_week = Window.partitionBy("card1", "week").orderBy("at")
+
+    def earlier(seconds: int):
+        return by_week.rangeBetween(-seconds, -1)
+
+    def amount(seconds: int):
+        total = F.sum("TransactionAmt").over(earlier(seconds))
+        return F.coalesce(total, F.lit(Decimal(0))).cast("decimal(22,2)")
+
+    counted = rows.withColumn("seen", seen).select(*rows.columns, "seen.own", "seen.week").withColumns(
+        {
+            "txns_1h": F.count("at").over(earlier(3600)),
+            "txns_24h": F.count("at").over(earlier(DAY)),
+            "txns_7d": F.count("at").over(earlier(WEEK)),
+            "amt_24h": amount(DAY),
+            "amt_7d": amount(WEEK),
+            "last": F.max("at").over(by_week.rangeBetween(Window.unboundedPreceding, -1)),
+        }
+    )
+    weeks = rows.groupBy("card1", week.alias("week")).agg(F.max("at").alias("latest"))
+    before = Window.partitionBy("card1").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    older = weeks.select("card1", "week", F.max("latest").over(before).alias("older"))
+    since = F.col("at") - F.coalesce("last", "older")
+    figures = ["txns_1h", "txns_24h", "txns_7d", "amt_24h", "amt_7d"]
+    return counted.where("own").join(older, ["card1", "week"]).select(
+        "TransactionID", "TransactionDT", "card1", *figures, since.alias("seconds_since_last")
+    )
