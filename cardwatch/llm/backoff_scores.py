@@ -51,7 +51,9 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     batches = texts.mapInArrow(partial(_pack, limit=BATCH_BYTES), BATCHES_DDL)
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod("gram", F.lit(parts))
-    counts = batches.mapInArrow(_count, "batch long, gram long, n long").repartition(part).sortWithinPartitions(part)
+    # Packed again instead of reading ``batches``, which would take a second Python worker for each task.
+    counts = texts.mapInArrow(partial(_count, limit=BATCH_BYTES), "batch long, gram long, n long")
+    counts = counts.repartition(part).sortWithinPartitions(part)
     totals = counts.mapInArrow(partial(_total, parts=parts), "batch long, part long, totals binary")
     scored = batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(partial(_score, parts=parts), SUMS_DDL)
     sums = stage(scored, "backoff-sums")
@@ -75,9 +77,9 @@ def _pack(batches, limit: int):
         return pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
 
     for batch in batches:
-        for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-            ids.append(doc)
-            texts.append(text or b"")
+        for doc, text in zip(*batch.columns):
+            ids.append(doc.as_py())
+            texts.append(text.as_py() or b"")
             size += len(texts[-1])
             if size >= limit:
                 yield packed()
@@ -110,8 +112,9 @@ def _grams(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
 
 
-def _count(batches):
-    for batch in batches:
+def _count(batches, limit: int):
+    """The n-grams of each packed batch with their counts there."""
+    for batch in _pack(batches, limit):
         for row in batch.to_pylist():
             grams, counts = _grams(_documents(row["sizes"], row["texts"]))
             for at in range(0, len(grams), 200_000):
