@@ -11,6 +11,7 @@ batch's own n-grams. N-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.sinks.staging import stage
 
-
 BACKOFF = 0.4
 BATCH_BYTES = 8 << 20
 # Parts of the count table per shuffle partition; a task holds one part at a time.
@@ -51,7 +51,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     batches = texts.mapInArrow(partial(_pack, limit=BATCH_BYTES), BATCHES_DDL)
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.pmod("gram", F.lit(parts))
-    # Packed again instead of reading ``batches``, which would take a second Python worker for each task.
+    # Made from the texts again instead of reading ``batches``, which would take a second Python worker for each task.
     counts = texts.mapInArrow(partial(_count, limit=BATCH_BYTES), "batch long, gram long, n long")
     counts = counts.repartition(part).sortWithinPartitions(part)
     totals = counts.mapInArrow(partial(_total, parts=parts), "batch long, part long, totals binary")
@@ -64,17 +64,16 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return sums.select("id", "n_words", log_score.alias("log_score"), mean.alias("mean_log_score"))
 
 
-def _pack(batches, limit: int):
-    """Rows of about ``limit`` bytes of text each, named by a hash of their place and what they hold."""
+def _batches(batches, limit: int) -> Iterator[tuple[int, list, list[int], bytes]]:
+    """Name, ids, sizes and joined texts of batches of about ``limit`` bytes.
+
+    The name is a hash of a batch's place and of what it holds.
+    """
     ids, texts, size, place = [], [], 0, [TaskContext.get().partitionId(), 0]
 
-    def packed():
-        joined = b"".join(texts)
-        sizes = [len(t) for t in texts]
-        name = xxhash.xxh64_intdigest(joined + repr((ids, sizes, place)).encode()) - (1 << 63)
-        row = {"batch": name, "ids": ids, "sizes": sizes, "texts": zstandard.compress(joined, 3)}
-        kinds = [("batch", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("texts", pa.binary())]
-        return pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
+    def joined():
+        whole, sizes = b"".join(texts), [len(t) for t in texts]
+        return xxhash.xxh64_intdigest(whole + repr((ids, sizes, place)).encode()) - (1 << 63), ids, sizes, whole
 
     for batch in batches:
         for doc, text in zip(*batch.columns):
@@ -82,17 +81,25 @@ def _pack(batches, limit: int):
             texts.append(text.as_py() or b"")
             size += len(texts[-1])
             if size >= limit:
-                yield packed()
+                yield joined()
                 ids, texts, size, place[1] = [], [], 0, place[1] + 1
     if ids:
-        yield packed()
+        yield joined()
+
+
+def _pack(batches, limit: int):
+    """Batches as rows, with their texts compressed."""
+    kinds = [("batch", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("texts", pa.binary())]
+    for name, ids, sizes, texts in _batches(batches, limit):
+        row = {"batch": name, "ids": ids, "sizes": sizes, "texts": zstandard.compress(texts, 3)}
+        yield pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
 
 
 def _documents(sizes: list[int], texts: bytes) -> list[np.ndarray]:
     """The hashes of the words of each document."""
-    joined, at, known, found = zstandard.decompress(texts), 0, {}, []
+    at, known, found = 0, {}, []
     for size in sizes:
-        words = joined[at : at + size].lower().split()
+        words = texts[at : at + size].lower().split()
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)
         found.append(np.array([known[w] for w in words], dtype=np.uint64))
@@ -113,14 +120,13 @@ def _grams(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches, limit: int):
-    """The n-grams of each packed batch with their counts there."""
-    for batch in _pack(batches, limit):
-        for row in batch.to_pylist():
-            grams, counts = _grams(_documents(row["sizes"], row["texts"]))
-            for at in range(0, len(grams), 200_000):
-                part = slice(at, at + 200_000)
-                columns = [np.full(len(grams[part]), row["batch"]), grams[part], counts[part]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["batch", "gram", "n"])
+    """The n-grams of each batch with their counts there."""
+    for name, _, sizes, texts in _batches(batches, limit):
+        grams, counts = _grams(_documents(sizes, texts))
+        for at in range(0, len(grams), 200_000):
+            part = slice(at, at + 200_000)
+            columns = [np.full(len(grams[part]), name), grams[part], counts[part]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["batch", "gram", "n"])
 
 
 def _total(batches, parts: int):
@@ -154,7 +160,7 @@ def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int) -> pa.Table:
     """Sums of the logarithms for each document, apart from the size of the corpus."""
     rows = []
     for row in batch.to_pylist():
-        documents = _documents(row["sizes"], row["texts"])
+        documents = _documents(row["sizes"], zstandard.decompress(row["texts"]))
         grams, totals = _grams(documents)
         order = np.argsort(grams % parts, kind="stable")
         packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.sinks.staging import stage
 
-
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of benchmark items that are looked up at once; larger benchmarks take several passes.

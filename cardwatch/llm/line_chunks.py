@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 
 from cardwatch.sinks.staging import stage
 
-
 # A chunk ends where the rolling hash of its last lines is divisible by this.
 SPACING = 4
 MIN_LINES = 2

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from cardwatch.sinks.staging import stage
 
-
 # Letters of other scripts that look like Latin ones.
 LOOK_ALIKES = {
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
