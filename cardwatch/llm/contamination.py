@@ -1,14 +1,14 @@
 """Benchmark items that leaked into training documents, copied, edited or paraphrased.
 
 Word n-grams of the items are looked up in every document and give passages that might hold an item.
-N-grams that are common in the corpus say little, so a passage needs one of the item's rarer ones.
-Smith-Waterman alignment of the item with the passage then scores how much of it is there.
+Smith-Waterman alignment of the item with the passage then scores how much of it is there. Only passages
+that hold too few of the item's words to reach the wanted score are not aligned.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -17,8 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.sinks.staging import stage
-
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Words of benchmark items that are looked up at once; larger benchmarks take several passes.
@@ -75,28 +73,35 @@ def _blocks(items: DataFrame, seed_words: int) -> Iterator[list[tuple[int | None
 
 
 def _leaks(texts: DataFrame, items: list[tuple[int | None, list[str]]], seed_words: int, min_score: float) -> DataFrame:
-    schema = "id long, item int, seeds array<int>, first_word long, last_word long, words string"
-    passages = stage(texts.mapInArrow(_passages(items, seed_words), schema), "benchmark-passages")
-    # How often each n-gram of an item occurs in the corpus; the rarer half of those that do are its seeds.
-    seen = passages.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count()
-    median = seen.groupBy("item").agg(F.percentile("count", F.lit(0.5)).alias("median"))
-    rare = seen.join(median, "item").filter("count <= median").groupBy("item").agg(F.collect_list("seed").alias("rare"))
-    likely = passages.join(rare, "item").filter(F.arrays_overlap("seeds", "rare"))
-    aligned = likely.select("id", "item", "first_word", "last_word", "words").mapInArrow(
-        _align(items), "id long, item_id long, first_word long, last_word long, score double"
-    )
-    return aligned.filter(F.col("score") >= min_score)
-
-
-def _passages(items: list[tuple[int | None, list[str]]], n: int):
-    """A function over Arrow batches of ids and texts that gives passages with n-grams of an item."""
+    schema = "id long, item_id long, first_word long, last_word long, score double"
+    return texts.mapInArrow(_search(items, seed_words, min_score), schema)
+
+
+def _search(items: list[tuple[int | None, list[str]]], n: int, min_score: float):
+    """A function over Arrow batches of ids and texts that gives the passages that hold an item."""
 
     def run(batches):
-        places = defaultdict(list)
+        holders = defaultdict(list)
         for item, (_, words) in enumerate(items):
-            for at, gram in enumerate(zip(*(words[i:] for i in range(n)))):
-                places[gram].append((item, at))
-        grams = places.keys()
+            for gram in set(zip(*(words[i:] for i in range(n)))):
+                holders[gram].append(item)
+        grams = holders.keys()
+        sizes = [Counter(words) for _, words in items]
+        known: dict[tuple[int, str], float] = {}
+
+        def score(item: int, passage: list[str]) -> float:
+            words, present = items[item][1], set(passage)
+            # No alignment matches more words than the passage has.
+            most = sum(count for word, count in sizes[item].items() if word in present) / len(words)
+            if most < min_score:
+                return most
+            key = item, " ".join(passage)
+            if key not in known:
+                if len(known) >= REMEMBERED:
+                    known.clear()
+                known[key] = local_alignment(words, passage) / (MATCH * len(words))
+            return known[key]
+
         for batch in batches:
             rows = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
@@ -106,53 +111,32 @@ def _passages(items: list[tuple[int | None, list[str]]], n: int):
                     continue
                 hits = defaultdict(list)
                 for at, gram in enumerate(zip(*shifted)):
-                    if gram in places:
-                        for item, seed in places[gram]:
-                            hits[item].append((at, seed))
+                    if gram in holders:
+                        for item in holders[gram]:
+                            hits[item].append(at)
                 for item, found in hits.items():
-                    length = len(items[item][1])
-                    for first, last, seeds in _together(found, length):
-                        around = words[max(0, first - length) : last + n + length]
-                        rows.append((doc, item, seeds, first, last + n - 1, " ".join(around)))
-            kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.string()]
+                    item_id, length = items[item][0], len(items[item][1])
+                    for first, last in _together(found, length):
+                        reached = score(item, words[max(0, first - length) : last + n + length])
+                        if reached >= min_score:
+                            rows.append((doc, item_id, first, last + n - 1, reached))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()]
             columns = zip(*rows) if rows else [[] for _ in kinds]
-            names = ["id", "item", "seeds", "first_word", "last_word", "words"]
+            names = ["id", "item_id", "first_word", "last_word", "score"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return run
 
 
-def _together(hits: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, list[int]]]:
-    """First and last place and the distinct seeds of hits that are less than an item's length apart."""
+def _together(hits: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """First and last place of hits that are less than an item's length apart."""
     start = 0
     for i in range(1, len(hits) + 1):
-        if i == len(hits) or hits[i][0] - hits[i - 1][0] > length:
-            part = hits[start:i]
-            yield part[0][0], part[-1][0], sorted({seed for _, seed in part})
+        if i == len(hits) or hits[i] - hits[i - 1] > length:
+            yield hits[start], hits[i - 1]
             start = i
 
 
-def _align(items: list[tuple[int | None, list[str]]]):
-    """A function over Arrow batches that scores how much of its item each passage holds."""
-
-    def run(batches):
-        known: dict[tuple[int, str], float] = {}
-        for batch in batches:
-            ids, scores = [], []
-            for item, text in zip(batch.column(1).to_pylist(), batch.column(4).to_pylist()):
-                item_id, words = items[item]
-                if (item, text) not in known:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[item, text] = local_alignment(words, text.split(" ")) / (MATCH * len(words))
-                ids.append(item_id)
-                scores.append(known[item, text])
-            columns = [batch.column(0), pa.array(ids, pa.int64()), batch.column(2), batch.column(3), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "item_id", "first_word", "last_word", "score"])
-
-    return run
-
-
 def local_alignment(a: list[str], b: list[str]) -> int:
     """Smith-Waterman score of the best matching regions of two word sequences."""
     codes = {w: i for i, w in enumerate(dict.fromkeys(a))}

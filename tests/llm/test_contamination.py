@@ -44,6 +44,15 @@ def test_copies_and_edits_are_found(spark):
     assert all(r.score == 1 for r in found if r.id is not None and r.id % 8 == 0)
 
 
+def test_edited_copy_beside_exact_copies(spark):
+    item = [f"w{i}" for i in range(50)]
+    edited = [w if i % 7 else "edited" for i, w in enumerate(item, 1)]
+    texts = [item, edited, item[:27], *[edited] * 20]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.id for r in found} == set(range(len(texts)))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
