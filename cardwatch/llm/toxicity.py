@@ -14,7 +14,6 @@ import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -57,23 +56,39 @@ class ToxicityModel(NamedTuple):
     slopes: tuple[float, float]
 
 
-@lru_cache(maxsize=1)
-def _folding() -> dict[int, str]:
-    """What each character becomes: letters lose their accents, signs become spaces."""
-    table = {c: " " for c in range(0x250) if not chr(c).isalnum()}
-    for c in range(0xC0, 0x250):
-        if chr(c).isalpha():
-            table[c] = unicodedata.normalize("NFD", chr(c))[0]
-    table |= {c: None for c in range(0x300, 0x370)} | {0xAD: None, **{c: None for c in range(0x200B, 0x2010)}}
-    for source in (LOOK_ALIKES, SUBSTITUTES):
-        table |= {ord(k): v for k, v in source.items()}
+class Folding(dict):
+    """What each character becomes: letters lose their accents, signs become spaces.
+
+    Characters are added when they are first met.
+    """
+
+    def __missing__(self, code: int) -> str | None:
+        self[code] = folded = _folded(chr(code))
+        return folded
+
+
+def _folded(char: str) -> str | None:
+    if char in SUBSTITUTES:
+        return SUBSTITUTES[char]
+    if char in LOOK_ALIKES:
+        return LOOK_ALIKES[char].replace("l", "i")
+    # Invisible characters, accents, and the marks that choose how a sign is drawn.
+    if unicodedata.category(char) == "Cf" or unicodedata.name(char, "").startswith(("COMBINING ", "VARIATION SELECTOR")):
+        return None
+    if unicodedata.category(char).startswith("M"):
+        return char
+    if not char.isalpha() and not char.isdecimal():
+        return " "
     # An accented l is an l too.
-    return {c: v.replace("l", "i") if v else v for c, v in table.items()}
+    return unicodedata.normalize("NFD", char)[0].replace("l", "i") if char < "\u0250" else char
+
+
+FOLDING = Folding()
 
 
 def fold(text: str) -> str:
     """The text in small Latin letters as far as it can be read so, with a space at either end."""
-    return f" {text.lower().translate(_folding())} "
+    return f" {text.lower().translate(FOLDING)} "
 
 
 def stems(text: str) -> set[str]:

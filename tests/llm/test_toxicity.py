@@ -29,6 +29,15 @@ def test_disguised_terms_and_exceptions(spark):
     assert harmless == none == empty == null == inside < 0.1
 
 
+def test_terms_behind_any_sign(spark):
+    # Insults are made up for the test.
+    lexicon = tox.Lexicon({"idiot ": 4.0})
+    texts = ["“idiot”", "you—idiot—there", "•idiot", "so…idiot…", "«idiot»", "‘idiot’", "。idiot。", "❤️idiot❤️", "id\u2060iot"]
+    assert min(scores(spark, texts, lexicon)) > 0.5
+    # Letters and marks of other scripts stay.
+    assert tox.fold("हिन्दी 日本 ñandú") == " हिन्दी 日本 nandu "
+
+
 def test_longer_texts_need_more_terms(spark):
     lexicon = tox.Lexicon({"idiot ": 4.0})
     short, long = scores(spark, ["one idiot", "one idiot" + " word" * 5000], lexicon)
