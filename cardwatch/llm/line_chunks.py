@@ -1,103 +1,97 @@
-"""Blocks of lines that repeat across documents, found by content-defined chunking.
+"""Blocks of lines that repeat across documents, found by every pair of neighbouring lines.
 
-A hash that rolls over the hashes of neighbouring lines chooses where chunks end, so lines added or
-removed elsewhere do not move the boundaries. Chunks whose digests repeat anywhere in the corpus are
-compared byte by byte; the first occurrence stays and the others can be removed.
+A block of two lines or more repeats exactly where its pairs of neighbouring lines do, wherever it stands
+and whatever is around it. Pairs whose digests repeat anywhere in the corpus are compared byte by byte;
+the first occurrence stays, and the others are joined to blocks that can be removed.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cardwatch.sinks.staging import stage
 
-# A chunk ends where the rolling hash of its last lines is divisible by this.
-SPACING = 4
-MIN_LINES = 2
-# Odd multiplier that mixes the hash of the line before into the rolling hash.
-MIX = 0x9E3779B97F4A7C15
+def line_pairs(text: str) -> list[tuple[int, int, str]]:
+    """``(start, finish, content)`` of every two neighbouring lines of a text.
 
-
-def chunks(text: str) -> list[tuple[int, int, int]]:
-    """``(start, finish, lines)`` of the chunks of a text, each of at least two lines.
-
-    Spans are in code points and include the last line break. A single line left over at the end
-    belongs to the chunk before it; a text of one line has no chunk.
+    Blank lines don't count as lines: they belong to the line before them, and to the first line if they
+    stand at the top. Spans are in code points and include them; the content ends with the second line.
+    If all lines but one are blank, that one stands for a pair.
     """
-    found, start, at, lines, before = [], 0, 0, 0, 0
+    lines, at = [], 0
     for line in text.split("\n"):
+        if line.strip():
+            lines.append((at, at + len(line)))
         at += len(line) + 1
-        lines += 1
-        now = xxhash.xxh64_intdigest(line.encode())
-        if lines >= MIN_LINES and ((before * MIX + now) >> 20) % SPACING == 0:
-            found.append((start, at, lines))
-            start, lines = at, 0
-        before = now
-    if lines and (lines >= MIN_LINES or found):
-        if lines < MIN_LINES:
-            start, _, earlier = found.pop()
-            lines += earlier
-        found.append((start, at, lines))
-    if found:
-        start, _, lines = found[-1]
-        found[-1] = (start, len(text), lines)
-    return found
+    if len(lines) == 1 and "\n" in text:
+        return [(0, len(text), text[slice(*lines[0])])]
+    starts = [0, *(start for start, _ in lines[1:]), len(text)]
+    return [(starts[i], starts[i + 2], text[lines[i][0] : lines[i + 1][1]]) for i in range(len(lines) - 1)]
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every chunk of lines that stands in an earlier place too, by document id and then position.
+    """Every block of two lines or more that stands in an earlier place too, by document id and then position.
 
-    Returns ``id``, ``start`` and ``finish`` (offsets in the text, in code points), ``lines`` and
-    ``first_id``, the document that keeps the chunk. Chunks of white space don't count. Null, empty and
-    one-line texts have no chunks. Rows without an id are left out, and rows that repeat both id and
-    text are taken for one document.
+    Returns ``id``, ``start`` and ``finish`` (offsets in the text, in code points), ``lines`` (without blank
+    ones) and ``first_id``, the smallest id of a document that has two lines of the block. Blocks of a
+    document don't overlap. Null, empty and one-line texts have no blocks. Rows without an id are left out,
+    and rows that repeat both id and text are taken for one document.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).dropna()
-    digests = texts.mapInArrow(_rows(with_text=False), "id long, start long, digest long")
+    digests = texts.mapInArrow(_digests, "digest long")
     common = digests.groupBy("digest").count().filter("count > 1").select("digest")
-    listed = texts.mapInArrow(_rows(with_text=True), "id long, start long, digest long, finish long, lines int, chunk string")
-    # Only chunks with a repeated digest travel on with their text.
-    candidates = stage(listed.join(common, "digest", "left_semi").drop("digest"), "line-chunks")
+    listed = texts.mapInArrow(_pairs, "digest long, id long, nth int, start long, finish long, pair string")
+    # Only pairs with a repeated digest travel on with their text.
+    candidates = stage(listed.join(common, "digest", "left_semi").drop("digest"), "line-pairs")
     # Grouping and joining by the text itself compares the bytes.
-    firsts = candidates.groupBy("chunk").agg(F.min(F.struct("id", "start")).alias("first"))
-    return (
-        candidates.join(firsts, "chunk")
+    firsts = candidates.groupBy("pair").agg(F.min(F.struct("id", "start")).alias("first"))
+    repeats = (
+        candidates.join(firsts, "pair")
         .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-        .select("id", "start", "finish", "lines", F.col("first.id").alias("first_id"))
+        .select("id", "nth", "start", "finish", F.col("first.id").alias("first_id"))
+    )
+    # Pairs that follow each other keep the same distance between their number and their rank.
+    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("nth"))
+    return (
+        repeats.withColumn("block", F.col("nth") - rank)
+        .groupBy("id", "block")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("finish").alias("finish"),
+            (F.max("nth") - F.min("nth") + 2).alias("lines"),
+            F.min("first_id").alias("first_id"),
+        )
+        .drop("block")
     )
 
 
-def _rows(with_text: bool):
-    """A function over Arrow batches of ids and texts that gives their chunks and digests."""
-
-    def run(batches):
-        for batch in batches:
-            ids, starts, digests, finishes, lines, parts = [], [], [], [], [], []
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, finish, n in chunks(text):
-                    # A chunk at the end of a text equals one that goes on with a line break.
-                    part = text[start:finish].removesuffix("\n")
-                    if not part.strip():
-                        continue
-                    ids.append(doc)
-                    starts.append(start)
-                    digests.append(xxhash.xxh64_intdigest(part.encode()) - (1 << 63))
-                    if with_text:
-                        finishes.append(finish)
-                        lines.append(n)
-                        parts.append(part)
-            columns = [pa.array(c, pa.int64()) for c in (ids, starts, digests)]
-            names = ["id", "start", "digest"]
-            if with_text:
-                columns += [pa.array(finishes, pa.int64()), pa.array(lines, pa.int32()), pa.array(parts, pa.string())]
-                names += ["finish", "lines", "chunk"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    return run
+def _digest(pair: str) -> int:
+    return xxhash.xxh64_intdigest(pair.encode()) - (1 << 63)
+
+
+def _digests(batches):
+    """The digests of the line pairs of each text."""
+    for batch in batches:
+        found = [_digest(pair) for text in batch.column(1).to_pylist() for *_, pair in line_pairs(text)]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["digest"])
+
+
+def _pairs(batches):
+    """The line pairs of each text with their digests, numbers and spans."""
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
+    names = ["digest", "id", "nth", "start", "finish", "pair"]
+    for batch in batches:
+        rows = [
+            (_digest(pair), doc, nth, start, finish, pair)
+            for doc, text in zip(*(c.to_pylist() for c in batch.columns))
+            for nth, (start, finish, pair) in enumerate(line_pairs(text))
+        ]
+        columns = zip(*rows) if rows else [[] for _ in kinds]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

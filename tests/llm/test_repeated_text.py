@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from cardwatch.llm.line_chunks import chunks, remove_spans, repeated_chunks
+from cardwatch.llm.line_chunks import line_pairs, remove_spans, repeated_chunks
 from cardwatch.llm.repeated_passages import repeated_passages
 
 
@@ -41,43 +41,50 @@ def test_odd_documents_have_defined_passages(spark):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
-def test_chunks_cover_texts_and_survive_shifts():
+def test_line_pairs_cover_texts_and_survive_shifts():
     rng = random.Random(3)
     lines = [prose(rng, 5) for _ in range(400)]
     text = "\n".join(lines)
-    spans = chunks(text)
-    assert "".join(text[a:b] for a, b, _ in spans) == text
-    assert sum(n for *_, n in spans) == 400 and min(n for *_, n in spans) >= 2
+    spans = line_pairs(text)
+    assert "".join(text[a:b] for a, b, _ in spans[::2]) == text and len(spans) == 399
     shifted = "\n".join(["new", *lines[3:200], "inserted", *lines[200:]])
-    own = {text[a:b] for a, b, _ in spans}
-    assert sum(shifted[a:b] in own for a, b, _ in chunks(shifted)) > 0.8 * len(spans)
-    assert chunks("") == chunks("one line") == []
+    own = {pair for *_, pair in spans}
+    assert sum(pair in own for *_, pair in line_pairs(shifted)) == 196 + 199
+    assert line_pairs("") == line_pairs("one line") == line_pairs("\n \n") == []
+    assert line_pairs("\na\n\nb\n") == [(0, 6, "a\n\nb")] and line_pairs("a\n") == [(0, 2, "a")]
 
 
-def test_repeated_chunks_are_removed_once(spark):
+def test_short_blocks_are_removed_whole(spark):
+    rng = random.Random(6)
+    rows, expected = [], {}
+    for n in range(2, 11):
+        for k in range(6):
+            block = [prose(rng, 6) for _ in range(n)]
+            for copy in range(2):
+                before, after = ([prose(rng, 6) for _ in range(rng.randrange(1, 5))] for _ in range(2))
+                rows.append((len(rows), "\n".join([*before, *block, *after])))
+                expected[len(rows) - 1] = "\n".join([*before, *([] if copy else block), *after])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = remove_spans(docs, repeated_chunks(docs))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == expected
+
+
+def test_repeated_blocks_are_removed_once(spark):
     rng = random.Random(4)
     block = "\n".join(prose(rng, 6) for _ in range(60))
-    rows = [(i, f"own {i}\n" * 1 + f"{prose(rng, 4)}\n{block}\n{prose(rng, 5)}", i, "x") for i in range(5)]
+    rows = [(i, f"own {i}\n{prose(rng, 4)}\n{block}\n{prose(rng, 5)}", i, "x") for i in range(5)]
     rows += [(7, block, 7, None), (8, None, 0, None), (9, "", 0, None), (None, block, 1, None), (10, "\n\n\n", 3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans long, id string")
     spans = repeated_chunks(docs).cache()
     texts = {r[0]: r[1] for r in rows}
-    seen: dict[str, int] = {}
-    expected = set()
-    for i in sorted(k for k in texts if k is not None):
-        for a, b, _ in chunks(texts[i] or ""):
-            part = texts[i][a:b].removesuffix("\n")
-            if part.strip() and part in seen:
-                expected.add((i, a, b, seen[part]))
-            seen.setdefault(part, i)
-    assert {(r.id, r.start, r.finish, r.first_id) for r in spans.collect()} == expected and len(expected) > 30
+    expected = {(i, texts[i].index(block), texts[i].index(block) + len(block) + (i < 5), 60, 0) for i in (1, 2, 3, 4, 7)}
+    assert {(r.id, r.start, r.finish, r.lines, r.first_id) for r in spans.collect()} == expected
     cleaned = remove_spans(docs, spans)
     assert cleaned.columns == docs.columns
     left = {(r.doc_id, r.spans): r.text for r in cleaned.collect()}
     assert len(left) == len(rows)
     for i, text, n, _ in rows:
-        spots = sorted((a, b) for d, a, b, _ in expected if d == i)
-        for a, b in reversed(spots):
+        for a, b in [(a, b) for d, a, b, *_ in expected if d == i]:
             text = text[:a] + text[b:]
         assert left[i, n] == text
     assert repeated_chunks(docs.limit(0)).collect() == []
