@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +36,13 @@ BATCHES_DDL = "batch long, ids array<long>, sizes array<long>, texts binary"
 SUMS_DDL = "id long, n_words long, by_counts double, by_size long"
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The log-probability score of every document under the bigrams and words of all other documents.
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3) -> DataFrame:
+    """The log-probability score of every document under the n-grams of all other documents.
 
-    A word scores count(previous word, word) / count(previous word), or, if no other document has the
-    pair, 0.4 * count(word) / all words; a word that no other document has counts as 0.4. The first word
-    has no pair. Words are separated by ASCII white space, and A-Z count as a-z.
+    A word scores count(n-gram that ends in it) / count(the n-gram without it), for the longest n-gram of
+    up to ``order`` words that another document has, times 0.4 for every longer one that its place allows.
+    A single word scores count(word) / all words; one that no other document has counts as 0.4. Words are
+    separated by ASCII white space, and A-Z count as a-z.
 
     Returns one row per input row: ``id``, ``n_words``, ``log_score`` (the sum of the natural logarithms)
     and ``mean_log_score``, which is null for texts without words. Null texts count as empty. Repeated
@@ -50,12 +53,12 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     batches = texts.mapInArrow(partial(_pack, limit=BATCH_BYTES), BATCHES_DDL)
     parts = PARTS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod("gram", F.lit(parts))
     # Made from the texts again instead of reading ``batches``, which would take a second Python worker for each task.
-    counts = texts.mapInArrow(partial(_count, limit=BATCH_BYTES), "batch long, gram long, n long")
-    counts = counts.repartition(part).sortWithinPartitions(part)
-    totals = counts.mapInArrow(partial(_total, parts=parts), "batch long, part long, totals binary")
-    scored = batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(partial(_score, parts=parts), SUMS_DDL)
+    counts = texts.mapInArrow(partial(_count, limit=BATCH_BYTES, parts=parts, order=order), "batch long, part long, grams binary")
+    counts = counts.repartition("part").sortWithinPartitions("part")
+    totals = counts.mapInArrow(_total, "batch long, part long, totals binary")
+    score = partial(_score, parts=parts, order=order)
+    scored = batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(score, SUMS_DDL)
     sums = stage(scored, "backoff-sums")
     words = sums.agg(F.sum("n_words")).first()[0] or 0
     others = F.greatest(F.lit(words) - F.col("n_words"), F.lit(1))
@@ -107,41 +110,57 @@ def _documents(sizes: list[int], texts: bytes) -> list[np.ndarray]:
     return found
 
 
-def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash for each word and the one before it."""
-    mixed = (words[:-1] ^ (words[:-1] >> np.uint64(29))) * MIX + words[1:]
-    return (mixed ^ (mixed >> np.uint64(32))) * MIX
+def _by_length(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """Hashes of the n-grams of one word, two words and so on, each in the order of the text."""
+    found = [words]
+    for n in range(1, order):
+        shorter = found[-1][:-1]
+        mixed = (shorter ^ (shorter >> np.uint64(29))) * MIX + words[n:]
+        found.append((mixed ^ (mixed >> np.uint64(32))) * MIX)
+    return found
 
 
-def _grams(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words and pairs of all documents, as signed hashes, with their counts."""
-    parts = [*documents, *map(_pairs, documents)]
+def _grams(documents: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all documents, as signed hashes, with their counts."""
+    parts = [grams for words in documents for grams in _by_length(words, order)]
     return np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
 
 
-def _count(batches, limit: int):
-    """The n-grams of each batch with their counts there."""
+def _count(batches, limit: int, parts: int, order: int):
+    """The n-grams of each batch with their counts there, packed for each part of the table."""
     for name, _, sizes, texts in _batches(batches, limit):
-        grams, counts = _grams(_documents(sizes, texts))
-        for at in range(0, len(grams), 200_000):
-            part = slice(at, at + 200_000)
-            columns = [np.full(len(grams[part]), name), grams[part], counts[part]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["batch", "gram", "n"])
+        grams, counts = _grams(_documents(sizes, texts), order)
+        part = grams % parts
+        by_part = np.argsort(part, kind="stable")
+        grams, counts, part = grams[by_part], counts[by_part], part[by_part]
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        packed = [_pack_counts(grams[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
+        columns = [pa.array(np.full(len(packed), name)), pa.array(part[edges[:-1]]), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["batch", "part", "grams"])
+
+
+def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending n-grams as the steps between them, and their counts, with bytes of equal weight side by side."""
+    steps = np.diff(grams, prepend=np.int64(0))
+    return zstandard.compress(np.stack([steps, counts]).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def _total(batches, parts: int):
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    """N-grams and counts as two rows."""
+    weights = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    steps, counts = np.ascontiguousarray(weights.T).view(np.int64).reshape(2, -1)
+    return np.stack([np.cumsum(steps), counts])
+
+
+def _total(batches):
     """Each batch's totals of each part of the table, in the order of its n-grams."""
-    held = np.empty((3, 0), dtype=np.int64)
-    for batch in batches:
-        held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        part = held[1] % parts
-        # The last part may go on in the next batch.
-        ends = np.flatnonzero(np.diff(part)) + 1
-        for start, end in zip([0, *ends], ends):
-            yield _packed_totals(held[:, start:end], part[start])
-        held = held[:, ends[-1] :] if len(ends) else held
-    if held.size:
-        yield _packed_totals(held, held[1, 0] % parts)
+    rows = ((part, name, grams) for b in batches for name, part, grams in zip(*(c.to_pylist() for c in b.columns)))
+    for part, same in groupby(rows, key=itemgetter(0)):
+        held = []
+        for _, name, packed in same:
+            grams, counts = _unpack_counts(packed)
+            held.append(np.stack([np.full(len(grams), name), grams, counts]))
+        yield _packed_totals(np.concatenate(held, axis=1), part)
 
 
 def _packed_totals(rows: np.ndarray, part: int) -> pa.RecordBatch:
@@ -156,38 +175,45 @@ def _packed_totals(rows: np.ndarray, part: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["batch", "part", "totals"])
 
 
-def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int) -> pa.Table:
+def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int, order: int) -> pa.Table:
     """Sums of the logarithms for each document, apart from the size of the corpus."""
     rows = []
     for row in batch.to_pylist():
         documents = _documents(row["sizes"], zstandard.decompress(row["texts"]))
-        grams, totals = _grams(documents)
-        order = np.argsort(grams % parts, kind="stable")
+        grams, totals = _grams(documents, order)
+        by_part = np.argsort(grams % parts, kind="stable")
         packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))
         found = np.frombuffer(b"".join(zstandard.decompress(t) for _, t in packed), np.int64)
         if len(found) != len(grams):
             raise ValueError("the documents came in another order when they were read again")
-        totals[order] = found
+        totals[by_part] = found
         for doc, words in zip(row["ids"], documents):
-            rows.append((doc, len(words), *_sums(words, grams, totals)))
+            rows.append((doc, len(words), *_sums(_by_length(words, order), grams, totals)))
     columns = zip(*rows)
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
     return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n_words", "by_counts", "by_size"])
 
 
-def _sums(words: np.ndarray, grams: np.ndarray, totals: np.ndarray) -> tuple[float, int]:
+def _sums(by_length: list[np.ndarray], grams: np.ndarray, totals: np.ndarray) -> tuple[float, int]:
     """The logarithms of a document's counts, and how many words are to be divided by the corpus."""
-    if not len(words):
+    size = len(by_length[0])
+    if not size:
         return 0.0, 0
 
     def in_others(own: np.ndarray) -> np.ndarray:
         distinct, place, n = np.unique(own.view(np.int64), return_inverse=True, return_counts=True)
         return (totals[np.searchsorted(grams, distinct)] - n)[place]
 
-    single = in_others(words)
-    pair = np.concatenate([[0], in_others(_pairs(words))])
-    before = np.concatenate([[1], single[:-1]])
-    paired = pair > 0
-    alone = np.log(np.maximum(single, BACKOFF)) + np.log(BACKOFF) * (np.arange(len(words)) > 0)
-    logs = np.where(paired, np.log(np.maximum(pair, 1)) - np.log(np.maximum(before, 1)), alone)
-    return float(logs.sum()), int((~paired).sum())
+    shorter = in_others(by_length[0])
+    logs, alone = np.log(np.maximum(shorter, BACKOFF)), np.full(size, True)
+    for n, own in enumerate(by_length[1:], 1):
+        if not len(own):
+            break
+        count = in_others(own)
+        found = count > 0
+        # The n-gram without its last word starts at the same place.
+        ratio = np.log(np.maximum(count, 1)) - np.log(np.maximum(shorter[: len(own)], 1))
+        logs[n:] = np.where(found, ratio, logs[n:] + np.log(BACKOFF))
+        alone[n:] &= ~found
+        shorter = count
+    return float(logs.sum()), int(alone.sum())

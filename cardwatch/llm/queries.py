@@ -65,5 +65,5 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_predictability(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's stupid-backoff score under the words and word pairs of all others."""
+    """Every document's stupid-backoff score under the n-grams of up to three words of all others."""
     return backoff_scores.backoff_scores(read_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")

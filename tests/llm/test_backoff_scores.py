@@ -11,32 +11,34 @@ import pytest
 from cardwatch.llm import backoff_scores
 
 
-def slow_score(texts: list[str | None], at: int) -> tuple[int, float]:
+def slow_score(texts: list[str | None], at: int, order: int = 3) -> tuple[int, float]:
     split = [(t or "").encode().lower().split() for t in texts]
     rest = [w for i, w in enumerate(split) if i != at]
-    single = Counter(x for w in rest for x in w)
-    pairs = Counter(p for w in rest for p in zip(w, w[1:]))
-    size, score, words = max(1, single.total()), 0.0, split[at]
-    for i, word in enumerate(words):
-        if i and pairs[words[i - 1], word]:
-            score += math.log(pairs[words[i - 1], word] / single[words[i - 1]])
-        else:
-            score += math.log((0.4 if i else 1) * (single[word] or 0.4) / size)
+    counts = Counter(tuple(w[i : i + n]) for w in rest for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    size, score, words = max(1, sum(map(len, rest))), 0.0, split[at]
+    for i in range(len(words)):
+        longest = min(order, i + 1)
+        for n in range(longest, 0, -1):
+            gram = tuple(words[i + 1 - n : i + 1])
+            if n == 1 or counts[gram]:
+                below = counts[gram[:-1]] if n > 1 else size
+                score += math.log(0.4 ** (longest - n) * (counts[gram] or 0.4) / below)
+                break
     return len(words), score
 
 
-@pytest.mark.parametrize("batch", [50, 1 << 20])
-def test_same_as_plain_counts(spark, monkeypatch, batch):
+@pytest.mark.parametrize(("batch", "order"), [(50, 3), (1 << 20, 3), (1 << 20, 2), (500, 5)])
+def test_same_as_plain_counts(spark, monkeypatch, batch, order):
     monkeypatch.setattr(backoff_scores, "BATCH_BYTES", batch)
     rng = random.Random(batch)
     words = ["the", "The", "of", "a", *(f"w{i}" for i in range(60))]
     texts = [" ".join(rng.choices(words, k=rng.randrange(40))) for _ in range(60)]
     texts += [None, "", " \n", texts[0], texts[0], "alone", "É é"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, gram int")
-    got = {r.id: r for r in backoff_scores.backoff_scores(docs).collect()}
+    got = {r.id: r for r in backoff_scores.backoff_scores(docs, order=order).collect()}
     assert len(got) == len(texts)
     for i in range(len(texts)):
-        n, score = slow_score(texts, i)
+        n, score = slow_score(texts, i, order)
         assert got[i].n_words == n and got[i].log_score == pytest.approx(score)
         assert got[i].mean_log_score == (pytest.approx(score / n) if n else None)
 
