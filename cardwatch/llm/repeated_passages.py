@@ -3,13 +3,14 @@
 Every text is split into units, each line and sentence. Units are normalised and digested, and the
 digests of all documents are grouped. The first occurrence stays, by document id and then position;
 the others are reported with their offsets in the original text. Neighbouring repeats form one
-passage, and only passages of some length count, since short sentences recur in any language.
+passage. Short sentences recur in any language, so shorter passages count only if they are whole lines.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -32,15 +33,19 @@ UNITS = pa.schema(
         ("high", pa.int64()),
         ("low", pa.int64()),
         ("again", pa.bool_()),
+        ("line", pa.bool_()),
     ]
 )
-UNITS_DDL = "id long, nth int, start long, finish long, words int, high long, low long, again boolean"
+UNITS_DDL = "id long, nth int, start long, finish long, words int, high long, low long, again boolean, line boolean"
 
 
 def repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 25
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10
 ) -> DataFrame:
-    """The passages of at least ``min_words`` words that a document repeats from an earlier place.
+    """The passages that a document repeats from an earlier place.
+
+    These are all of at least ``min_words`` words, and shorter ones that are a whole line in both places;
+    so a copied document is reported whatever its length, line by line if it is short.
 
     Units are equal when their words are, apart from case and white space. Returns ``id``, ``start`` and
     ``finish`` (offsets in the text, in code points), ``words`` and ``first_id``, the smallest id of a
@@ -50,7 +55,7 @@ def repeated_passages(
     are taken for one document, of which each row is reported by itself.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).dropna()
-    units = texts.mapInArrow(_units, UNITS_DDL)
+    units = texts.mapInArrow(partial(_units, min_words=min_words), UNITS_DDL)
     firsts = (
         units.filter("not again")
         .groupBy("high", "low")
@@ -61,45 +66,62 @@ def repeated_passages(
     repeats = (
         units.join(firsts, ["high", "low"], "left")
         .filter("again or id > first_id")
-        .select("id", "nth", "start", "finish", "words", F.coalesce("first_id", "id").alias("first_id"))
+        .withColumns({"words": F.col("words").cast("long"), "first_id": F.coalesce("first_id", "id")})
+        .select("id", "nth", "line", F.struct("start", "finish", "words", "first_id").alias("span"))
     )
-    # Units that follow each other keep the same distance between their number and their rank.
+    # Units that follow each other keep the same distance between their number and their rank. A repeated
+    # line has the number of its first unit, which is repeated too.
     rank = F.dense_rank().over(Window.partitionBy("id").orderBy("nth"))
-    return (
+    passages = (
         repeats.withColumn("passage", F.col("nth") - rank)
         .groupBy("id", "passage")
         .agg(
-            F.min("start").alias("start"),
-            F.max("finish").alias("finish"),
-            F.sum("words").alias("words"),
-            F.min("first_id").alias("first_id"),
+            F.struct(
+                F.min("span.start").alias("start"),
+                F.max("span.finish").alias("finish"),
+                F.sum(F.when(~F.col("line"), F.col("span.words"))).alias("words"),
+                F.min("span.first_id").alias("first_id"),
+            ).alias("whole"),
+            F.collect_set(F.when(F.col("line"), F.col("span"))).alias("lines"),
         )
-        .filter(F.col("words") >= min_words)
-        .drop("passage")
     )
+    long_enough = F.col("whole.words") >= min_words
+    return passages.select("id", F.inline(F.when(long_enough, F.array("whole")).otherwise(F.col("lines"))))
+
 
+def _units(batches, min_words: int):
+    """The units of each text, with a 128-bit digest and whether the text had the unit before.
 
-def _units(batches):
-    """The units of each text, with a 128-bit digest and whether the text had the unit before."""
+    Lines of fewer than ``min_words`` words are listed as such too, behind their units.
+    """
     for batch in batches:
         columns = [[] for _ in UNITS]
         add = [c.append for c in columns]
+
+        def put(doc, nth, start, finish, n_words, content, seen, line):
+            digest = xxhash.xxh3_128_digest(content.encode())
+            high, low = (int.from_bytes(d, "little", signed=True) for d in (digest[:8], digest[8:]))
+            for put_one, value in zip(add, (doc, nth, start, finish, n_words, high, low, digest in seen, line)):
+                put_one(value)
+            seen.add(digest)
+
         for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
             start, nth, seen = 0, 0, set()
+            line, line_start, line_nth, line_finish = [], 0, 0, 0
             for finish, following in _ends(text):
                 words = text[start:finish].lower().split()
                 if words:
-                    digest = xxhash.xxh3_128_digest(" ".join(words).encode())
-                    row = (
-                        doc, nth, start, finish, len(words),
-                        int.from_bytes(digest[:8], "little", signed=True),
-                        int.from_bytes(digest[8:], "little", signed=True),
-                        digest in seen,
-                    )
-                    for put, value in zip(add, row):
-                        put(value)
-                    seen.add(digest)
+                    put(doc, nth, start, finish, len(words), " ".join(words), seen, False)
+                    if not line:
+                        line_start, line_nth = start, nth
+                    line += words
+                    line_finish = finish
                     nth += 1
+                if finish == len(text) or "\n" in text[finish:following]:
+                    if 0 < len(line) < min_words:
+                        # The line break tells a line from a sentence of the same words.
+                        put(doc, line_nth, line_start, line_finish, len(line), " ".join(line) + "\n", seen, True)
+                    line = []
                 start = following
             if len(columns[0]) > 100_000:
                 yield _batch(columns)

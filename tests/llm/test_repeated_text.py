@@ -41,6 +41,23 @@ def test_odd_documents_have_defined_passages(spark):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_short_passages_and_lines_are_found(spark):
+    rng = random.Random(5)
+    passage, notice = prose(rng, 11).capitalize() + ".", "All rights reserved."
+    texts = [
+        f"{prose(rng, 20)}. {passage} {prose(rng, 9).capitalize()}\n{notice}\n{prose(rng, 12)}. Yes.",
+        f"{prose(rng, 15)}. {passage} {prose(rng, 9).capitalize()}",
+        f"{prose(rng, 14)}\n{notice}\n{prose(rng, 12)}. Yes.",
+        "Short note. Two sentences.",
+        "Short note. Two sentences.",
+        "Two sentences. Short note.",
+        f"{prose(rng, 14)}. {notice} {prose(rng, 9).capitalize()}",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.id, texts[r.id][r.start : r.finish], r.words, r.first_id) for r in repeated_passages(docs).collect()}
+    assert found == {(1, passage, 11, 0), (2, notice, 3, 0), (4, texts[3], 4, 3)}
+
+
 def test_line_pairs_cover_texts_and_survive_shifts():
     rng = random.Random(3)
     lines = [prose(rng, 5) for _ in range(400)]
