@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import (
     backoff_scores,
+    byte_pairs,
     contamination,
     line_chunks,
     packing,
@@ -67,3 +68,14 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_predictability(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's stupid-backoff score under the n-grams of up to three words of all others."""
     return backoff_scores.backoff_scores(read_table(spark, base_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, and digests of their ids and of the text they decode to."""
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(read_table(spark, base_dir, "documents")))
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
