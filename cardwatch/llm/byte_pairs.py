@@ -30,7 +30,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SPACE_RUN = re.compile(r"\s \s|\s $")
 WORD_START = regex.compile(r"(?<=\S) (?=\S)")
 # Characters of text whose new words are indexed together.
-TEXT_BLOCK = 1 << 24
+TEXT_BLOCK = 1 << 22
 # Chunks of text kept per worker process; beyond this the memory starts anew.
 KNOWN_CHUNKS = 500_000
 # More than any token id, to make one number of two ids.
@@ -111,7 +111,7 @@ class PairEncoder:
         pairs = np.array([a * SPAN + b for a, b, _ in self.merges])
         self.pair_ranks = np.argsort(pairs)
         self.pairs = pairs[self.pair_ranks]
-        self.of_byte = np.array([vocabulary.get(letter, -1) for letter in _byte_letters()], np.int64)
+        self.of_byte = np.array([vocabulary.get(letter, -1) for letter in _byte_letters()], np.int32)
         self.of_byte[BETWEEN] = -1
         added = {token["content"]: token["id"] for token in steps["added_tokens"]}
         self.added = {content: i.to_bytes(4, "little") for content, i in added.items()}
@@ -161,11 +161,12 @@ class PairEncoder:
             return {}
         joined = np.frombuffer(b"\xff" + b"\xff".join([w.encode() for w in words]) + b"\xff", np.uint8)
         token = self.of_byte[joined]
-        before, after = np.arange(-1, len(token) - 1), np.arange(1, len(token) + 1)
+        before, after = np.arange(-1, len(token) - 1, dtype=np.int32), np.arange(1, len(token) + 1, dtype=np.int32)
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
-        def enter(at: np.ndarray, pairs: np.ndarray) -> None:
+        def enter(at: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
+            pairs = lefts.astype(np.int64) * SPAN + rights
             found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
             merging = self.pairs[found] == pairs
             at, ranks = at[merging], self.pair_ranks[found[merging]]
@@ -179,7 +180,7 @@ class PairEncoder:
                     places[rank] = [at[low:high]]
                     heapq.heappush(active, rank)
 
-        enter(np.arange(len(token) - 1), token[:-1] * SPAN + token[1:])
+        enter(np.arange(len(token) - 1, dtype=np.int32), token[:-1], token[1:])
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self.merges[rank]
@@ -197,8 +198,9 @@ class PairEncoder:
             follows = after[second]
             after[first], before[follows] = follows, first
             precedes = before[first]
-            pairs = (token[precedes] * SPAN + merged, merged * SPAN + token[follows])
-            enter(np.concatenate((precedes, first)), np.concatenate(pairs))
+            new = np.full(len(first), merged, np.int32)
+            lefts, rights = (token[precedes], new), (new, token[follows])
+            enter(np.concatenate((precedes, first)), np.concatenate(lefts), np.concatenate(rights))
         left_over = token >= 0
         ids = token[left_over].astype("<u4").tobytes()
         ends = np.cumsum(left_over)[joined == BETWEEN].tolist()
