@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import cards, drivers, jobs, model, reports, views
+from cardwatch.plans import cards, daily_files, drivers, jobs, model, profile, reports, views
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
@@ -283,6 +283,11 @@ def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact.duplicate_keys(cleaned_from(spark, base_dir))
 
 
+def file_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, distinct and most frequent values, range, median and mean of every raw column."""
+    return profile.profile_tables({"txn_raw": read_transactions(spark, base_dir), "txn_identity": read_identity(spark, base_dir)})
+
+
 def card_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per card: activity, fraud count and rate, amount total and networks used."""
     return reports.card_fraud_profile(cleaned_from(spark, base_dir))
@@ -411,6 +416,12 @@ def csv_file_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_drop.rejected_files(read_drop_lines(spark, base_dir))
 
 
+def daily_file_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add each new CSV drop file to the fact table exactly once; the ledger of what every file brought."""
+    table = os.path.join(new_run_dir(spark, "daily-files"), "fact_table")
+    return daily_files.load_new_files(read_drop_lines(spark, base_dir), table)
+
+
 def csv_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landing ETL fed by the CSV drop files; run metrics."""
     ensure_utc(spark)

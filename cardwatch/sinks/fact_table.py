@@ -4,8 +4,9 @@ Rows are written under ``transaction_month=<first day>`` folders, balanced acros
 tasks (a large month is split over several files rather than one task) and sorted
 within each file by flag, network and amount so Parquet row-group statistics let
 selective reads skip data. A full load is a folder of its own that is published in one
-step; earlier loads stay until someone removes them. Corrections replace single months
-of the current load with dynamic overwrite, which swaps each month in at commit.
+step; earlier loads stay until someone removes them. Rows can be added as loads of their
+own, published in the same way. Corrections replace single months of the current load with
+dynamic overwrite, which swaps each month in at commit.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from cardwatch.schema import FACT_SCHEMA, MONTH_COLUMN
 FACT_TABLE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 CLUSTER_COLUMNS = ["isFraud", "card4", "TransactionAmt"]
 LOADS, PUBLISHED = "loads", "_published"
+# Ends the names of loads that add rows to those before them.
+ADDED = "-added"
 
 
 def write_fact_table(facts: DataFrame, path: str) -> None:
@@ -33,23 +36,69 @@ def write_fact_table(facts: DataFrame, path: str) -> None:
     The rows go to a new load folder, which becomes the table when its name is published as an empty
     file. A run that fails before leaves the previous load in place.
     """
-    load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    _write_months(facts, os.path.join(path, LOADS, load), "static")
-    fs, name = _file_system(facts.sparkSession, os.path.join(path, PUBLISHED, load))
-    fs.create(name).close()
+    load = _new_load()
+    _write_months(facts, _folder(path, load), "static")
+    _publish(facts.sparkSession, path, load)
+
+
+def add_facts(facts: DataFrame, path: str, beside: dict[str, DataFrame]) -> None:
+    """Add fact rows to the table, and rows to the tables that are kept beside it, in one step.
+
+    Nothing is visible before all of it is. What a stopped run has written is never read.
+    """
+    load = _new_load() + ADDED
+    for name, rows in beside.items():
+        rows.write.parquet(os.path.join(path, name, load))
+    _write_months(facts, _folder(path, load), "static")
+    _publish(facts.sparkSession, path, load)
+
+
+def read_beside(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
+    """All rows added to a table kept beside the fact table; none if there is no such table yet."""
+    added = [os.path.join(path, name, load) for load in _published(spark, path) if load.endswith(ADDED)]
+    return spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)
 
 
 def replace_months(facts: DataFrame, path: str) -> None:
-    """Replace only the months that ``facts`` has rows of, in the current load."""
-    _write_months(facts, current_load(facts.sparkSession, path), "dynamic")
+    """Replace only the months that ``facts`` has rows of, in the current load.
+
+    Rows that were added since the last full load are first written as one load with it.
+    """
+    spark = facts.sparkSession
+    if len(current_loads(spark, path)) > 1:
+        write_fact_table(read_fact_table(spark, path), path)
+    _write_months(facts, current_load(spark, path), "dynamic")
 
 
 def current_load(spark: SparkSession, path: str) -> str:
-    """The folder of the load published last; ``path`` itself if it is a plain partitioned folder."""
+    """The folder of the last full load; ``path`` itself if it is a plain partitioned folder."""
+    return current_loads(spark, path)[0]
+
+
+def current_loads(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table: the last full load and those added since."""
+    loads = _published(spark, path)
+    full = max((load for load in loads if not load.endswith(ADDED)), default="")
+    return [_folder(path, load) for load in loads if load >= full] or [path]
+
+
+def _folder(path: str, load: str) -> str:
+    # As the folder of a partition, so that several loads can be read as one table.
+    return os.path.join(path, LOADS, f"load={load}")
+
+
+def _new_load() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _publish(spark: SparkSession, path: str, load: str) -> None:
+    fs, name = _file_system(spark, os.path.join(path, PUBLISHED, load))
+    fs.create(name).close()
+
+
+def _published(spark: SparkSession, path: str) -> list[str]:
     fs, published = _file_system(spark, os.path.join(path, PUBLISHED))
-    if not fs.exists(published):
-        return path
-    return os.path.join(path, LOADS, max(f.getPath().getName() for f in fs.listStatus(published)))
+    return sorted(f.getPath().getName() for f in fs.listStatus(published)) if fs.exists(published) else []
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -70,7 +119,10 @@ def _write_months(facts: DataFrame, path: str, overwrite: str) -> None:
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
     """The fact table with its declared schema (month folders read as dates)."""
-    return spark.read.schema(FACT_TABLE_SCHEMA).parquet(current_load(spark, path))
+    reader, loads = spark.read.schema(FACT_TABLE_SCHEMA), current_loads(spark, path)
+    if len(loads) > 1:
+        reader = reader.option("basePath", os.path.join(path, LOADS))
+    return reader.parquet(*loads).select(*FACT_TABLE_SCHEMA.names)
 
 
 def read_time_range(spark: SparkSession, path: str, lo: _dt.datetime | str, hi: _dt.datetime | str) -> DataFrame:
