@@ -14,13 +14,13 @@ import logging
 import os
 import uuid
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import cards, daily_files, drivers, jobs, model, profile, reports, views
+from cardwatch.plans import cards, daily_files, databases, drivers, jobs, model, profile, reports, views
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
@@ -112,10 +112,14 @@ def review_queue(spark: SparkSession, base_dir: str, amount: str = "1000.00") ->
 def procedure_calls(
     spark: SparkSession,
     base_dir: str,
-    month: tuple[str, ...] = ("2018-01-01", "2018-02-15", "2018-07-01"),
-    amount: tuple[str | None, ...] = (None, "250.00"),
+    month: str | tuple[str, ...] = ("2018-01-01", "2018-02-15", "2018-07-01"),
+    amount: str | tuple[str | None, ...] = (None, "250.00"),
 ) -> DataFrame:
-    """What SQL callers get from the statistics and high-risk procedures, for each month and threshold."""
+    """What SQL callers get from the statistics and high-risk procedures, for each month and threshold.
+
+    Several of them can also be given as one text, with commas between.
+    """
+    month, amount = (tuple(x.split(",")) if isinstance(x, str) else x for x in (month, amount))
     views.register_procedures(facts_from(spark, base_dir))
     calls = [
         views.run_sql(
@@ -458,11 +462,18 @@ def database_load(spark: SparkSession, base_dir: str) -> DataFrame:
     amounts are stored as text there.
     """
     ensure_utc(spark)
-    url = f"jdbc:derby:memory:cardwatch_{uuid.uuid4().hex[:12]};create=true"
-    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    url, props = databases.embedded_database()
     return jobs.database_load(read_transactions(spark, base_dir), url, "TRANSACTIONS", props, has_infinity=False)
 
 
+def dashboard_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's three reports published to an embedded database, read back measure by measure."""
+    ensure_utc(spark)
+    url, props = databases.embedded_database()
+    databases.publish_dashboard(spark, lambda: facts_from(spark, base_dir), url, props)
+    return databases.published_measures(spark, url, props)
+
+
 # --- streaming --------------------------------------------------------------------------
 
 
@@ -560,6 +571,17 @@ def feed_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read_or_empty(spark, os.path.join(out, "late"), feed.FEED_LATE_SCHEMA).drop(BATCH_COLUMN)
 
 
+def feed_fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud scores of the feed's kept messages as they stream in, by a model of the labelled history."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "feed-scores")
+    trained = model.message_model(facts_from(spark, base_dir), os.path.join(run, "model"))
+    scores = {"scores": partial(model.score_messages, trained)}
+    messages = stream_table(spark, base_dir, "txn_feed")
+    feed.ingest_feed(messages, run, os.path.join(run, "checkpoints", "feed"), reports=scores).awaitTermination()
+    return _read_or_empty(spark, os.path.join(run, "scores"), feed.FEED_SCORES_SCHEMA).drop(BATCH_COLUMN)
+
+
 def stream_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact load run as a stream over the transaction file."""
     ensure_utc(spark)

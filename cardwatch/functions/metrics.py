@@ -21,10 +21,11 @@ def round2(c: Column) -> Column:
 def rate_pct(numerator: Column, denominator: Column) -> Column:
     """numerator × 100 / denominator in percent, rounded once; null when the denominator is 0.
 
-    Both are counts. Hundredths of a percent come from one whole division, half rounding up.
+    Both are whole numbers; labels below 0 can make the numerator negative. Hundredths of a percent come
+    from one whole division of the magnitude, half rounding up, that is away from zero.
     """
-    hundredths = F.call_function("div", numerator * 20_000 + denominator, F.nullif(denominator * 2, F.lit(0)))
-    return hundredths / F.lit(100.0)
+    hundredths = F.call_function("div", F.abs(numerator) * 20_000 + denominator, F.nullif(denominator * 2, F.lit(0)))
+    return F.when(numerator < 0, -hundredths).otherwise(hundredths) / F.lit(100.0)
 
 
 def exact_mean(amount: Column) -> Column:

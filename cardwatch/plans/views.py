@@ -42,7 +42,7 @@ def register_procedures(facts: DataFrame) -> None:
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION refresh_fraud_stats(target_date DATE DEFAULT DATE '2018-01-01')
         RETURNS TABLE (target_month DATE, total_transactions BIGINT, fraud_rate_pct DOUBLE)
-        RETURN SELECT refresh_fraud_stats.target_date, total, (20000 * fraud + total) DIV nullif(2 * total, 0) / 100D
+        RETURN SELECT refresh_fraud_stats.target_date, total, sign(fraud) * ((20000 * abs(fraud) + total) DIV nullif(2 * total, 0)) / 100D
         FROM (SELECT count(*) AS total, sum(isFraud) AS fraud FROM {FACT_VIEW}
               WHERE {MONTH_COLUMN} = trunc(refresh_fraud_stats.target_date, 'MONTH'))
         """

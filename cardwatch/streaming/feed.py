@@ -14,6 +14,7 @@ lets a stopped query resume where it left off.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,12 +80,19 @@ def _start(stream: DataFrame, writer: KeepFirstWriter, checkpoint: str, availabl
     return w.start()
 
 
-def ingest_feed(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def ingest_feed(
+    messages: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    reports: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+) -> StreamingQuery:
     """Start the feed ingestion stream; kept rows land in ``<out_dir>/kept``.
 
     ``messages`` is a streaming DataFrame of feed messages. Quarantined messages go
     to ``<out_dir>/quarantine``, re-deliveries to ``<out_dir>/redelivered``, review
-    alerts to ``<out_dir>/alerts`` and late messages to ``<out_dir>/late``.
+    alerts to ``<out_dir>/alerts`` and late messages to ``<out_dir>/late``. ``reports`` are more
+    such tables, each made from the messages that a micro-batch keeps, so every message is in them once.
     """
     writer = KeepFirstWriter(
         out_dir,
@@ -92,7 +100,7 @@ def ingest_feed(messages: DataFrame, out_dir: str, checkpoint: str, available_no
         _VALUE_COLUMNS,
         [MONTH_COLUMN],
         extra_columns=FEED_EXTRA,
-        reports={"alerts": high_risk_alerts, "late": late_messages},
+        reports={"alerts": high_risk_alerts, "late": late_messages, **(reports or {})},
     )
     return _start(parse_feed(messages), writer, checkpoint, available_now)
 
@@ -169,6 +177,7 @@ FEED_REDELIVERED_SCHEMA = (
     "TransactionID bigint, TransactionDT timestamp, _order bigint, _first_order bigint, differs boolean, "
     "msg_offset bigint, msg_key string, event_time timestamp, ingest_time timestamp, _batch bigint"
 )
+FEED_SCORES_SCHEMA = "TransactionID bigint, TransactionDT timestamp, msg_offset bigint, fraud_score double"
 
 
 def kept_facts(spark: SparkSession, out_dir: str) -> DataFrame:

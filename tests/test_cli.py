@@ -36,6 +36,15 @@ def test_cli_passes_month_and_amount(spark, data_root, tmp_path):
         main(["fraud_by_hour", base, "--month", "2018-01-01"])
 
 
+def test_cli_passes_months_and_amounts_to_the_procedures(spark, data_root, tmp_path):
+    from cardwatch.__main__ import main
+
+    out = str(tmp_path / "calls")
+    base = os.path.join(data_root, "sf0.001")
+    assert main(["procedure_calls", base, "--month", "2018-03-01,2018-04-30", "--amount", "20", "--out", out]) == 0
+    assert {r.argument for r in spark.read.parquet(out).collect()} == {"2018-03-01", "2018-04-30", "20.00"}
+
+
 def test_cli_loads_a_csv_file(spark, tmp_path):
     """Made-up rows with quotes, line breaks, null tokens and a short line."""
     from cardwatch.__main__ import main

@@ -13,7 +13,7 @@ from cardwatch.functions.metrics import rate_pct
 
 def test_rates_are_rounded_once(spark):
     rng = random.Random(1)
-    pairs = [(1, 20_001), (1, 20_000), (0, 5), (3, 0), (7, 7), (1, 3)]
+    pairs = [(1, 20_001), (1, 20_000), (0, 5), (3, 0), (7, 7), (1, 3), (-1, 3), (-1, 20_000), (-1, 20_001)]
     for _ in range(3000):
         total = rng.randrange(1, 10 ** rng.randrange(1, 11))
         pairs.append((rng.randrange(total + 1), total))

@@ -6,12 +6,15 @@ import datetime as dt
 import json
 import os
 import re
+from functools import partial
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch import catalog
+from cardwatch.plans import model
 from cardwatch.sources.streams import stream_folder, stream_table
 from cardwatch.streaming import feed, live
 
@@ -225,3 +228,19 @@ def test_rerun_of_written_micro_batch_is_a_no_op(spark, data_root, tmp_path):
     repeats = spark.read.parquet(os.path.join(out, "redelivered")).where("_batch = 1").count()
     assert repeats == spark.read.parquet(os.path.join(out, "kept")).count() + \
         spark.read.parquet(os.path.join(out, "redelivered")).where("_batch = 0").count()
+
+
+def test_messages_are_scored_once_across_restarts(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.1")
+    facts, messages = catalog.facts_from(spark, base), spark.read.parquet(os.path.join(base, "txn_feed.parquet"))
+    src, out, schema = tmp_path / "src", str(tmp_path / "out"), messages.schema
+    middle = messages.count() // 2
+    for part in (messages.where(F.col("msg_offset") < middle), messages.where(F.col("msg_offset") >= middle)):
+        part.coalesce(1).write.mode("append").parquet(str(src))
+        trained = model.message_model(facts, str(tmp_path / "model"))
+        reports = {"scores": partial(model.score_messages, trained)}
+        feed.ingest_feed(stream_folder(spark, str(src), schema), out, str(tmp_path / "ck"), reports=reports).awaitTermination()
+    scores = spark.read.parquet(os.path.join(out, "scores"))
+    kept = spark.read.parquet(os.path.join(out, "kept")).select("msg_offset", F.col("isFraud").cast("double").alias("label"))
+    assert sorted(r[0] for r in scores.select("msg_offset").collect()) == sorted(r[0] for r in kept.select("msg_offset").collect())
+    assert model.test_auc(scores.join(kept, "msg_offset")) >= 0.70
