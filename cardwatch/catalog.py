@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import cards, daily_files, databases, drivers, jobs, model, profile, reports, views
+from cardwatch.plans import cards, consolidated, daily_files, databases, drivers, jobs, model, profile, reports, views
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
@@ -29,7 +29,7 @@ from cardwatch.streaming import feed, live
 from cardwatch.streaming.keep_first import BATCH_COLUMN
 from cardwatch.sources import csv_drop
 from cardwatch.sources.streams import stream_folder, stream_table
-from cardwatch.sources.tables import read_drop_lines, read_identity, read_transactions, read_updates
+from cardwatch.sources.tables import read_drop_lines, read_feed, read_identity, read_transactions, read_updates
 
 log = logging.getLogger(__name__)
 
@@ -602,6 +602,36 @@ def stream_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return live.finish_monthly_summary(spark.read.parquet(result)).orderBy(MONTH_COLUMN)
 
 
+# --- all sources ---------------------------------------------------------------------------
+
+
+def _all_sources(spark: SparkSession, base_dir: str, run: str) -> tuple[dict[str, consolidated.Source], consolidated.Source]:
+    """The sources of fact rows in order of preference, and the corrections."""
+    ensure_utc(spark)
+    out = _ingested_feed(spark, base_dir, run)
+    quarantine = _read_or_empty(spark, os.path.join(out, "quarantine"), feed.FEED_QUARANTINE_SCHEMA)
+    sources = {
+        "file": consolidated.checked_source(read_transactions(spark, base_dir)),
+        "csv": consolidated.checked_source(csv_drop.read_drop_files(read_drop_lines(spark, base_dir))),
+        "feed": consolidated.Source(read_feed(spark, base_dir), feed.kept_facts(spark, out), quarantine),
+    }
+    return sources, consolidated.correction_source(read_updates(spark, base_dir))
+
+
+def consolidated_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One fact table from the transaction file, drop files, feed and corrections, each row with its source."""
+    run = new_run_dir(spark, "consolidated")
+    return consolidated.consolidate(*_all_sources(spark, base_dir, run), os.path.join(run, "fact_table"), os.path.join(run, "rejects"))
+
+
+def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source of the consolidated load: rows read, rejected, repeated, displaced and stored, and their amount."""
+    run = new_run_dir(spark, "reconciliation")
+    sources = _all_sources(spark, base_dir, run)
+    table = consolidated.consolidate(*sources, os.path.join(run, "fact_table"), os.path.join(run, "rejects"))
+    return consolidated.reconcile(*sources, table)
+
+
 # --- fraud model ----------------------------------------------------------------------------
 
 

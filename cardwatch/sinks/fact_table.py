@@ -117,12 +117,12 @@ def _write_months(facts: DataFrame, path: str, overwrite: str) -> None:
     )
 
 
-def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
+def read_fact_table(spark: SparkSession, path: str, schema: T.StructType = FACT_TABLE_SCHEMA) -> DataFrame:
     """The fact table with its declared schema (month folders read as dates)."""
-    reader, loads = spark.read.schema(FACT_TABLE_SCHEMA), current_loads(spark, path)
+    reader, loads = spark.read.schema(schema), current_loads(spark, path)
     if len(loads) > 1:
         reader = reader.option("basePath", os.path.join(path, LOADS))
-    return reader.parquet(*loads).select(*FACT_TABLE_SCHEMA.names)
+    return reader.parquet(*loads).select(*schema.names)
 
 
 def read_time_range(spark: SparkSession, path: str, lo: _dt.datetime | str, hi: _dt.datetime | str) -> DataFrame:

@@ -32,6 +32,7 @@ from cardwatch.operators.cleaning import (
 )
 from cardwatch.operators.fact import REASON, conform
 from cardwatch.schema import FACT_COLUMNS, FEED_FIELDS, KEY_COLUMNS, MONTH_COLUMN
+from cardwatch.session import path_exists
 from cardwatch.streaming.keep_first import BATCH_COLUMN, ORDER, KeepFirstWriter
 from cardwatch.streaming.live import high_risk_alerts, late_messages
 
@@ -182,7 +183,9 @@ FEED_SCORES_SCHEMA = "TransactionID bigint, TransactionDT timestamp, msg_offset
 
 def kept_facts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The fact rows an ingestion stream kept (nine fact columns and transaction_month)."""
-    kept = spark.read.schema(KEPT_FACT_SCHEMA).parquet(os.path.join(out_dir, "kept"))
+    path = os.path.join(out_dir, "kept")
+    # A stream without any message writes nothing.
+    kept = spark.read.schema(KEPT_FACT_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], KEPT_FACT_SCHEMA)
     return kept.select(
         *[c for c in FACT_COLUMNS if c != "isFraud"], F.col("isFraud").cast("smallint").alias("isFraud"), MONTH_COLUMN
     ).select(*FACT_COLUMNS, MONTH_COLUMN)
