@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from cardwatch.sinks.staging import stage
 
+
 def line_pairs(text: str) -> list[tuple[int, int, str]]:
     """``(start, finish, content)`` of every two neighbouring lines of a text.
 
@@ -36,29 +37,31 @@ def line_pairs(text: str) -> list[tuple[int, int, str]]:
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every block of two lines or more that stands in an earlier place too, by document id and then position.
 
-    Returns ``id``, ``start`` and ``finish`` (offsets in the text, in code points), ``lines`` (without blank
-    ones) and ``first_id``, the smallest id of a document that has two lines of the block. Blocks of a
+    Returns ``id``, ``text_hash`` (which tells apart the texts of rows that share an id), ``start`` and
+    ``finish`` (offsets in the text, in code points), ``lines`` (without blank ones) and ``first_id``, the smallest id of a document that has two lines of the block. Blocks of a
     document don't overlap. Null, empty and one-line texts have no blocks. Rows without an id are left out,
     and rows that repeat both id and text are taken for one document.
     """
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).dropna()
+    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.xxhash64(text_col).alias("text_hash"))
+    texts = texts.dropna()
     digests = texts.mapInArrow(_digests, "digest long")
     common = digests.groupBy("digest").count().filter("count > 1").select("digest")
-    listed = texts.mapInArrow(_pairs, "digest long, id long, nth int, start long, finish long, pair string")
+    listed = texts.mapInArrow(_pairs, "digest long, id long, text_hash long, nth int, start long, finish long, pair string")
     # Only pairs with a repeated digest travel on with their text.
     candidates = stage(listed.join(common, "digest", "left_semi").drop("digest"), "line-pairs")
+    place = ["id", "text_hash", "start"]
     # Grouping and joining by the text itself compares the bytes.
-    firsts = candidates.groupBy("pair").agg(F.min(F.struct("id", "start")).alias("first"))
+    firsts = candidates.groupBy("pair").agg(F.min(F.struct(*place)).alias("first"))
     repeats = (
         candidates.join(firsts, "pair")
-        .filter((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
-        .select("id", "nth", "start", "finish", F.col("first.id").alias("first_id"))
+        .filter(F.struct(*place) != F.col("first"))
+        .select("id", "text_hash", "nth", "start", "finish", F.col("first.id").alias("first_id"))
     )
     # Pairs that follow each other keep the same distance between their number and their rank.
-    rank = F.dense_rank().over(Window.partitionBy("id").orderBy("nth"))
+    rank = F.dense_rank().over(Window.partitionBy("id", "text_hash").orderBy("nth"))
     return (
         repeats.withColumn("block", F.col("nth") - rank)
-        .groupBy("id", "block")
+        .groupBy("id", "text_hash", "block")
         .agg(
             F.min("start").alias("start"),
             F.max("finish").alias("finish"),
@@ -82,12 +85,12 @@ def _digests(batches):
 
 def _pairs(batches):
     """The line pairs of each text with their digests, numbers and spans."""
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
-    names = ["digest", "id", "nth", "start", "finish", "pair"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
+    names = ["digest", "id", "text_hash", "nth", "start", "finish", "pair"]
     for batch in batches:
         rows = [
-            (_digest(pair), doc, nth, start, finish, pair)
-            for doc, text in zip(*(c.to_pylist() for c in batch.columns))
+            (_digest(pair), doc, version, nth, start, finish, pair)
+            for doc, text, version in zip(*(c.to_pylist() for c in batch.columns))
             for nth, (start, finish, pair) in enumerate(line_pairs(text))
         ]
         columns = zip(*rows) if rows else [[] for _ in kinds]
@@ -97,15 +100,15 @@ def _pairs(batches):
 def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans cut out of their texts; all rows and columns stay.
 
-    ``spans`` has ``id``, ``start`` and ``finish`` in code points. Rows without spans keep their text.
+    ``spans`` is a result of ``repeated_chunks``; a span is cut only out of the text it was found in. Rows without spans keep their text.
     """
-    by_doc = spans.groupBy(F.col("id").alias("span_id")).agg(
+    by_doc = spans.groupBy(F.col("id").alias("span_id"), "text_hash").agg(
         F.sort_array(F.collect_set(F.array("start", "finish"))).alias("spans")
     )
     # Renamed while joined, so that columns of the caller may have any name.
     own = docs.toDF(*(f"own{i}" for i in range(len(docs.columns))))
     doc_id, text = (f"own{docs.columns.index(c)}" for c in (id_col, text_col))
-    joined = own.join(by_doc, F.col(doc_id) == F.col("span_id"), "left")
+    joined = own.join(by_doc, (F.col(doc_id) == F.col("span_id")) & (F.xxhash64(text) == F.col("text_hash")), "left")
     cut = F.when(F.col("spans").isNull(), F.col(text)).otherwise(_cut(F.col(text), F.col("spans")))
     return joined.withColumn(text, cut).select(*own.columns).toDF(*docs.columns)
 

@@ -105,3 +105,13 @@ def test_repeated_blocks_are_removed_once(spark):
             text = text[:a] + text[b:]
         assert left[i, n] == text
     assert repeated_chunks(docs.limit(0)).collect() == []
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    rng = random.Random(8)
+    block = "\n".join(prose(rng, 6) for _ in range(5))
+    others = [prose(rng, 90), "\n".join(prose(rng, 9) for _ in range(8))]
+    rows = [(1, f"top\n{block}"), (2, f"head\n{block}"), (2, others[0]), (2, others[1]), (1, others[1][:40])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = sorted(r.text for r in remove_spans(docs, repeated_chunks(docs)).collect())
+    assert cleaned == sorted([f"top\n{block}", "head\n", *others, others[1][:40]])
