@@ -11,6 +11,7 @@ The lexicon and the curve are learned from labelled documents.
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -30,15 +31,19 @@ from cardwatch.sinks.staging import stage
 LOOK_ALIKES = {
     "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
     "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d", "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "v",
-    "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ø": "o", "ß": "ss",
+    "ο": "o", "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ı": "i", "ø": "o", "ß": "ss", "г": "r", "п": "n", "ь": "b",
+    "һ": "h", "ӏ": "i", "ԛ": "q", "ԝ": "w", "γ": "y", "η": "n", "σ": "o", "ω": "w", "ո": "n", "օ": "o", "ս": "u",
+    "ց": "g", "հ": "h", "ɑ": "a", "ɡ": "g", "ɩ": "i", "ʋ": "v", "đ": "d", "ð": "d", "ħ": "h", "ŧ": "t",
 }
 # Digits and signs written for letters. A one is an i or an l, so an l counts as an i as well.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "l": "i"}
+# Signs that stand for an i only inside a word.
+INNER_I = re.compile(r"(?<=\w)[!|¡](?=\w)")
+SMALL_CAPITAL = "LATIN LETTER SMALL CAPITAL "
 # Harmless phrases that hold insulting words.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "class clown", "clown fish", "idiot proof", "idiot light")
 
 STEM_LETTERS = range(3, 11)
-LEXICON_SIZE = 500
 
 
 class Lexicon(NamedTuple):
@@ -72,15 +77,24 @@ def _folded(char: str) -> str | None:
         return SUBSTITUTES[char]
     if char in LOOK_ALIKES:
         return LOOK_ALIKES[char].replace("l", "i")
+    name, kind = unicodedata.name(char, ""), unicodedata.category(char)
     # Invisible characters, accents, and the marks that choose how a sign is drawn.
-    if unicodedata.category(char) == "Cf" or unicodedata.name(char, "").startswith(("COMBINING ", "VARIATION SELECTOR")):
+    if kind == "Cf" or name.startswith(("COMBINING ", "VARIATION SELECTOR")):
         return None
-    if unicodedata.category(char).startswith("M"):
+    if kind.startswith("M"):
         return char
+    # Full-width, mathematical, circled and joined letters are written out first.
+    plain = unicodedata.normalize("NFKC", char).lower()
+    if plain != char:
+        return "".join(FOLDING[ord(c)] or "" for c in plain).strip() or " "
     if not char.isalpha() and not char.isdecimal():
         return " "
-    # An accented l is an l too.
-    return unicodedata.normalize("NFD", char)[0].replace("l", "i") if char < "\u0250" else char
+    if name.startswith(SMALL_CAPITAL) and len(name) == len(SMALL_CAPITAL) + 1:
+        return FOLDING[ord(name[-1].lower())]
+    base = unicodedata.normalize("NFD", char)[0]
+    if base != char and (name.startswith("LATIN ") or base in LOOK_ALIKES):
+        return FOLDING[ord(base)]
+    return char
 
 
 FOLDING = Folding()
@@ -88,7 +102,7 @@ FOLDING = Folding()
 
 def fold(text: str) -> str:
     """The text in small Latin letters as far as it can be read so, with a space at either end."""
-    return f" {text.lower().translate(FOLDING)} "
+    return f" {INNER_I.sub('i', text.lower()).translate(FOLDING)} "
 
 
 def stems(text: str) -> set[str]:
@@ -104,7 +118,8 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_ratio: float
     """Terms that stand in ``min_share`` of the toxic texts and ``min_ratio`` times as often as in others.
 
     ``labelled`` has the columns ``text`` and ``toxic`` (0 or 1). A term weighs the logarithm of that
-    ratio. Of a word's beginnings only those are kept that say more than a longer one.
+    ratio. Of a word's beginnings only those are kept that say more than a longer one. The number of terms
+    is bounded by the shares: a toxic text of average length has few terms that so many others share.
     """
 
     def run(batches):
@@ -127,8 +142,6 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_ratio: float
         .groupBy("term")
         .agg(toxic.alias("n"), F.log(ratio).alias("weight"))
         .filter((F.col("n") >= max(3, min_share * sizes[1])) & (F.col("weight") >= math.log(min_ratio)))
-        .orderBy(F.desc("n"), "term")
-        .limit(LEXICON_SIZE * len(STEM_LETTERS))
         .collect()
     )
     often = {r.term: r.n for r in found}
@@ -136,7 +149,7 @@ def learn_lexicon(labelled: DataFrame, min_share: float = 0.02, min_ratio: float
     for term, n in often.items():
         longest[term[:-1]] = max(longest[term[:-1]], n)
     kept = [r for r in found if longest[r.term] < 0.9 * r.n]
-    return Lexicon({r.term: r.weight for r in kept[:LEXICON_SIZE]})
+    return Lexicon({r.term: r.weight for r in kept})
 
 
 def terms_found(text: Column, lexicon: Lexicon) -> Column:

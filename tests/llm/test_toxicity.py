@@ -38,6 +38,14 @@ def test_terms_behind_any_sign(spark):
     assert tox.fold("हिन्दी 日本 ñandú") == " हिन्दी 日本 nandu "
 
 
+def test_other_forms_of_letters(spark):
+    # Insults are made up for the test.
+    lexicon = tox.Lexicon({"idiot ": 4.0})
+    texts = ["ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "𝕚𝕕𝕚𝕠𝕥", "ⓘⓓⓘⓞⓣ", "ɪᴅɪᴏᴛ", "1d!ot", "IDIỌT", "ίdιότ", "id|ot!"]
+    assert min(scores(spark, texts, lexicon)) > 0.5
+    assert tox.fold("Wow! ﬁne… ½") == " wow  fine  i 2 "
+
+
 def test_longer_texts_need_more_terms(spark):
     lexicon = tox.Lexicon({"idiot ": 4.0})
     short, long = scores(spark, ["one idiot", "one idiot" + " word" * 5000], lexicon)
