@@ -21,14 +21,14 @@ def line_pairs(text: str) -> list[tuple[int, int, str]]:
 
     Blank lines don't count as lines: they belong to the line before them, and to the first line if they
     stand at the top. Spans are in code points and include them; the content ends with the second line.
-    If all lines but one are blank, that one stands for a pair.
+    The only line of a text stands for a pair, so that copies of the whole text are found.
     """
     lines, at = [], 0
     for line in text.split("\n"):
         if line.strip():
             lines.append((at, at + len(line)))
         at += len(line) + 1
-    if len(lines) == 1 and "\n" in text:
+    if len(lines) == 1:
         return [(0, len(text), text[slice(*lines[0])])]
     starts = [0, *(start for start, _ in lines[1:]), len(text)]
     return [(starts[i], starts[i + 2], text[lines[i][0] : lines[i + 1][1]]) for i in range(len(lines) - 1)]
@@ -38,9 +38,13 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Every block of two lines or more that stands in an earlier place too, by document id and then position.
 
     Returns ``id``, ``text_hash`` (which tells apart the texts of rows that share an id), ``start`` and
-    ``finish`` (offsets in the text, in code points), ``lines`` (without blank ones) and ``first_id``, the smallest id of a document that has two lines of the block. Blocks of a
-    document don't overlap. Null, empty and one-line texts have no blocks. Rows without an id are left out,
-    and rows that repeat both id and text are taken for one document.
+    ``finish`` (offsets in the text, in code points), ``lines`` (without blank ones) and ``first_id``, the
+    smallest id of a document that has two lines of the block. Blocks of a document don't overlap. A text of
+    one line is a block if all of an earlier text is that line. Null and empty texts have no blocks. Rows
+    without an id are left out, and rows that repeat both id and text are taken for one document.
+
+    The earliest place of a line is never in a block, so every line of the corpus survives its removal. A
+    block whose lines come from several earlier places survives in those, not in one piece.
     """
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.xxhash64(text_col).alias("text_hash"))
     texts = texts.dropna()
@@ -55,7 +59,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeats = (
         candidates.join(firsts, "pair")
         .filter(F.struct(*place) != F.col("first"))
-        .select("id", "text_hash", "nth", "start", "finish", F.col("first.id").alias("first_id"))
+        .select("id", "text_hash", "nth", "start", "finish", F.contains("pair", F.lit("\n")).alias("two"), F.col("first.id").alias("first_id"))
     )
     # Pairs that follow each other keep the same distance between their number and their rank.
     rank = F.dense_rank().over(Window.partitionBy("id", "text_hash").orderBy("nth"))
@@ -65,7 +69,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(
             F.min("start").alias("start"),
             F.max("finish").alias("finish"),
-            (F.max("nth") - F.min("nth") + 2).alias("lines"),
+            (F.max("nth") - F.min("nth") + F.when(F.max("two"), 2).otherwise(1)).alias("lines"),
             F.min("first_id").alias("first_id"),
         )
         .drop("block")
@@ -100,7 +104,8 @@ def _pairs(batches):
 def remove_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the spans cut out of their texts; all rows and columns stay.
 
-    ``spans`` is a result of ``repeated_chunks``; a span is cut only out of the text it was found in. Rows without spans keep their text.
+    ``spans`` is a result of ``repeated_chunks``; a span is cut only out of the text it was found in. Rows
+    without spans keep their text.
     """
     by_doc = spans.groupBy(F.col("id").alias("span_id"), "text_hash").agg(
         F.sort_array(F.collect_set(F.array("start", "finish"))).alias("spans")

@@ -67,8 +67,9 @@ def test_line_pairs_cover_texts_and_survive_shifts():
     shifted = "\n".join(["new", *lines[3:200], "inserted", *lines[200:]])
     own = {pair for *_, pair in spans}
     assert sum(pair in own for *_, pair in line_pairs(shifted)) == 196 + 199
-    assert line_pairs("") == line_pairs("one line") == line_pairs("\n \n") == []
+    assert line_pairs("") == line_pairs("\n \n") == []
     assert line_pairs("\na\n\nb\n") == [(0, 6, "a\n\nb")] and line_pairs("a\n") == [(0, 2, "a")]
+    assert line_pairs("one line") == [(0, 8, "one line")]
 
 
 def test_short_blocks_are_removed_whole(spark):
@@ -115,3 +116,33 @@ def test_rows_that_share_an_id_keep_their_own_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     cleaned = sorted(r.text for r in remove_spans(docs, repeated_chunks(docs)).collect())
     assert cleaned == sorted([f"top\n{block}", "head\n", *others, others[1][:40]])
+
+
+def removed_lines(rows: list[tuple[int, str]]) -> dict[tuple[int, str], set[int]]:
+    """The numbers of the lines that a direct search of all earlier texts would remove."""
+    seen, removed = set(), {}
+    # Texts that share an id are taken in the order of their digests, which the caller avoids.
+    for doc, text in sorted(set(rows)):
+        lines = text.split("\n")
+        units = [(0, (lines[0],))] if len(lines) == 1 else [(i, (a, b)) for i, (a, b) in enumerate(zip(lines, lines[1:]))]
+        removed[doc, text] = set()
+        for i, unit in units:
+            if unit in seen:
+                removed[doc, text].update(range(i, i + len(unit)))
+            seen.add(unit)
+    return removed
+
+
+def test_blocks_equal_a_direct_search_and_no_line_is_lost(spark):
+    rng = random.Random(9)
+    rows = [(i, "\n".join(rng.choice("abcdefghijkl") for _ in range(rng.randrange(1, 7)))) for i in range(150)]
+    rows += [(200, "P\nQ"), (201, "P\nQ\nR"), (202, "x\nQ\nR\ny"), (203, "only line"), (204, "only line"), (204, "only line")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spans = repeated_chunks(docs).cache()
+    removed = removed_lines(rows)
+    assert sum(r.lines for r in spans.collect()) == sum(map(len, removed.values()))
+    left = {r.doc_id: r.text.split("\n") for r in remove_spans(docs, spans).collect()}
+    for (doc, text), gone in removed.items():
+        kept = [line for i, line in enumerate(text.split("\n")) if i not in gone]
+        assert [line for line in left[doc] if line] == kept
+    assert {line for lines in left.values() for line in lines if line} == {line for _, text in rows for line in text.split("\n")}
