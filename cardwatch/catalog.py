@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import cards, consolidated, daily_files, databases, drivers, jobs, model, profile, reports, views
+from cardwatch.plans import as_of, cards, consolidated, daily_files, databases, drivers, jobs, model, profile, reports, views
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
+from cardwatch.sinks import published_table, search_table
 from cardwatch.sinks.fact_table import read_fact_table, read_time_range
 from cardwatch.sinks.staging import stage
 from cardwatch.streaming import feed, live
@@ -374,6 +375,51 @@ def upsert_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_fact_table(spark, table)
 
 
+def live_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the report views show after a load and after corrections, without being registered again."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "live-views")
+    table = f"facts_{uuid.uuid4().hex}"
+    published_table.create_published_table(spark, table, run)
+    published_table.publish(facts_from(spark, base_dir), table)
+    views.register_views(spark.table(table))
+    loaded = stage(views.view_totals(spark, "loaded"), "view-totals")
+    jobs.correct_published(spark, table, read_updates(spark, base_dir))
+    return loaded.unionByName(stage(views.view_totals(spark, "corrected"), "view-totals"))
+
+
+def replay_rejects(
+    spark: SparkSession, base_dir: str, start: str = "2017-11-01T00:00:00Z", end: str = "2018-08-01T00:00:00Z"
+) -> DataFrame:
+    """Rows that the fact load set aside and that fit once the table accepts further months."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "replay")
+    table = _loaded_fact_table(spark, base_dir, run)
+    period = (_dt.datetime.fromisoformat(t) for t in (start, end))
+    return jobs.replay_rejects(spark, table, os.path.join(run, "fact_rejects"), *period)
+
+
+def monthly_summary_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly fraud summary as it stood before and after each correction batch."""
+    return as_of.monthly_summary_as_of(facts_from(spark, base_dir), read_updates(spark, base_dir))
+
+
+SEARCHES = {
+    "label": search_table.Search(label=1),
+    "amount": search_table.Search(amounts=("1847.00", "1847.00")),
+    "network": search_table.Search(network="discover"),
+}
+
+
+def transaction_search(
+    spark: SparkSession, base_dir: str, searches: dict[str, search_table.Search] = SEARCHES
+) -> DataFrame:
+    """Fact rows found by label, amount or card network alone, in a table sorted for such searches."""
+    path = new_run_dir(spark, "search")
+    search_table.write_search_table(facts_from(spark, base_dir), path)
+    return search_table.find_all(spark.read.parquet(path), searches)
+
+
 def refresh_month_stats(spark: SparkSession, base_dir: str, month: str = "2018-01-01") -> DataFrame:
     """Stored monthly statistics after recomputing one month from the corrected facts."""
     ensure_utc(spark)

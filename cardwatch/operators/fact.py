@@ -12,6 +12,8 @@ group of exact copies) holding a large share of all rows collapses before the sh
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from cardwatch.schema import (
     FLAG_MIN,
     KEY_COLUMNS,
     MONTH_COLUMN,
+    PERIOD_END,
+    PERIOD_START,
     TEXT_LIMITS,
 )
 
@@ -42,21 +46,21 @@ def _text_too_long() -> Column:
     return out
 
 
-def constraint_flags() -> dict[str, Column]:
-    """Boolean column per row-level fact constraint, over a conformed frame."""
+def constraint_flags(start: _dt.datetime = PERIOD_START, end: _dt.datetime = PERIOD_END) -> dict[str, Column]:
+    """Boolean column per row-level fact constraint, over a conformed frame; times must lie in [start, end)."""
     flag = F.col("isFraud")
     return {
         "null_key": F.col("TransactionID").isNull() | F.col("TransactionDT").isNull() | flag.isNull(),
-        "time_range": F.coalesce(~in_period(F.col("TransactionDT")), F.lit(False)),
+        "time_range": F.coalesce(~in_period(F.col("TransactionDT"), start, end), F.lit(False)),
         "amount_magnitude": magnitude_violation(F.col("TransactionAmt"), F.col(_CENTS)),
         "text_length": _text_too_long(),
         "flag_range": F.coalesce((flag < FLAG_MIN) | (flag > FLAG_MAX), F.lit(False)),
     }
 
 
-def first_failure() -> Column:
+def first_failure(start: _dt.datetime = PERIOD_START, end: _dt.datetime = PERIOD_END) -> Column:
     """Name of the first failing row-level check, in check order; null when all pass."""
-    flags = constraint_flags()
+    flags = constraint_flags(start, end)
     expr = F.lit(None).cast("string")
     for name in reversed(["null_key", "time_range", "amount_magnitude", "text_length", "flag_range"]):
         expr = F.when(flags[name], F.lit(name)).otherwise(expr)
@@ -136,25 +140,32 @@ def _raw_fact_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c in FACT_COLUMNS]
 
 
-def rejected_rows(conformed: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def rejected_rows(conformed: DataFrame, summary: DataFrame | None = None, with_cents: bool = False) -> DataFrame:
     """Every rejected input row (repeats kept) with the first constraint it breaks.
 
     Row-level checks come first; a row passing them is rejected as duplicate_key when
     its key holds rows that differ in the conformed columns. Identical repeats of an
     accepted row are not rejects. The differing keys are found by the key summary,
-    and only rows that fail or share such a key are emitted.
+    and only rows that fail or share such a key are emitted. ``with_cents`` keeps the exact
+    amounts as well, which :func:`check_again` needs.
     """
     keys = summary if summary is not None else key_summary(conformed)
     differing = keys.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(
         *KEY_COLUMNS, F.lit(True).alias("_differs")
     )
-    rows = conformed.join(differing, KEY_COLUMNS, "left")
+    # Dealt anew before the join: adaptive execution splits a hot key only in a shuffle made for the join.
+    rows = conformed.join(differing.repartition(*KEY_COLUMNS, "_differs"), KEY_COLUMNS, "left")
     reason = F.coalesce(F.col(REASON), F.when(F.col("_differs"), F.lit("duplicate_key")))
     return rows.withColumn(REASON, reason).where(F.col(REASON).isNotNull()).select(
-        *FACT_COLUMNS, F.col(REASON)
+        *FACT_COLUMNS, *([_CENTS] if with_cents else []), F.col(REASON)
     )
 
 
+def check_again(rejects: DataFrame, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Rejected rows, kept with their cents, as conformed rows of a table that accepts times in [start, end)."""
+    return rejects.withColumn(REASON, first_failure(start, end))
+
+
 def constraint_violations(conformed: DataFrame) -> DataFrame:
     """One row per fact constraint with the number of rows breaking it (0 when none).
 

@@ -1,9 +1,9 @@
 """Named SQL views over the fact table, and running SQL against them.
 
 Dashboards and analysts query the reports by name. The views are session
-temporary views defined by the report functions, so they always reflect the
-DataFrame they were registered over; over a stored fact table, call
-:func:`register_views` again (or refresh the path) after a load.
+temporary views defined by the report functions over a DataFrame. Over a published
+table (:mod:`cardwatch.sinks.published_table`) they show every new load by themselves;
+over the files of one load they stay with that load.
 """
 
 from __future__ import annotations
@@ -30,6 +30,17 @@ def register_views(facts: DataFrame) -> list[str]:
     return [FACT_VIEW, *REPORT_VIEWS]
 
 
+def view_totals(spark: SparkSession, state: str) -> DataFrame:
+    """The number of rows and the total amount that each report view shows, named by ``state``."""
+    amounts = {"vw_fraud_summary": "total_fraud_amt", "vw_fraud_by_card": "max_amt", "vw_high_value_fraud": "TransactionAmt"}
+    totals = (
+        f"SELECT :state AS state, '{name}' AS view_name, count(*) AS view_rows, "
+        f"double(coalesce(sum(cast({amount} AS decimal(28, 2))), 0)) AS amt_sum FROM {name}"
+        for name, amount in amounts.items()
+    )
+    return run_sql(spark, " UNION ALL ".join(totals), {"state": state})
+
+
 def register_procedures(facts: DataFrame) -> None:
     """Let SQL call the monthly fraud statistics and the high-risk count with its own arguments.
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from cardwatch.functions.timecols import utc_timestamp
 from cardwatch.schema import FACT_SCHEMA, MONTH_COLUMN
+from cardwatch.session import path_exists
 
 FACT_TABLE_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField(MONTH_COLUMN, T.DateType(), True)])
 CLUSTER_COLUMNS = ["isFraud", "card4", "TransactionAmt"]
@@ -59,6 +60,15 @@ def read_beside(spark: SparkSession, path: str, name: str, schema: str) -> DataF
     return spark.read.schema(schema).parquet(*added) if added else spark.createDataFrame([], schema)
 
 
+def read_last_beside(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame | None:
+    """The rows last added to a table kept beside the fact table, since its last full load."""
+    loads = _published(spark, path)
+    full = max((load for load in loads if not load.endswith(ADDED)), default="")
+    folders = (os.path.join(path, name, load) for load in reversed(loads) if load > full)
+    last = next((folder for folder in folders if path_exists(spark, folder)), None)
+    return spark.read.schema(schema).parquet(last) if last else None
+
+
 def replace_months(facts: DataFrame, path: str) -> None:
     """Replace only the months that ``facts`` has rows of, in the current load.
 
