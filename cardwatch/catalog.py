@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import cleaning, fact, identity, upsert
-from cardwatch.plans import as_of, cards, consolidated, daily_files, databases, drivers, jobs, model, profile, reports, views
+from cardwatch.plans import (
+    as_of, cards, consolidated, daily_files, databases, drift, drivers, jobs, model, past_fraud, profile, reports, rings, views,
+)
 from cardwatch.schema import FACT_COLUMNS, MONTH_COLUMN, PERIOD_MONTHS
 from cardwatch.session import ensure_utc, new_run_dir, path_exists
 from cardwatch.sinks import published_table, search_table
@@ -147,6 +149,24 @@ def card_testing_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.card_testing_cards(cards.with_card(read_transactions(spark, base_dir)))
 
 
+def card_testing_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of cards tied together by frauds of the same amount within a week."""
+    ensure_utc(spark)
+    return rings.card_testing_rings(cards.with_card(read_transactions(spark, base_dir)))
+
+
+def fraud_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions and frauds known of each row's card, e-mail domain and product when it happened."""
+    ensure_utc(spark)
+    return past_fraud.fraud_history_features(cards.with_card(read_transactions(spark, base_dir)))
+
+
+def model_input_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the distribution of each model input moved between the training months and the month to score."""
+    ensure_utc(spark)
+    return drift.model_input_drift(drift.with_inputs(read_transactions(spark, base_dir)))
+
+
 def previous_amount(spark: SparkSession, base_dir: str) -> DataFrame:
     """The earliest 100 known-network rows with the previous amount on their network, change and ratio."""
     return reports.previous_amount(facts_from(spark, base_dir))
