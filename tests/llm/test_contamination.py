@@ -53,6 +53,36 @@ def test_edited_copy_beside_exact_copies(spark):
     assert {r.id for r in found} == set(range(len(texts)))
 
 
+def test_densely_edited_copies(spark):
+    item = [f"w{i}" for i in range(20)]
+    fourth = [w if i % 4 else "edited" for i, w in enumerate(item, 1)]
+    third = [w if i % 3 else "edited" for i, w in enumerate(item, 1)]
+    added = [w for i, x in enumerate(item, 1) for w in ([x] if i % 3 else [x, "added"])]
+    dropped = [w for i, w in enumerate(item, 1) if i % 4]
+    # The end of one text and the beginning of the next don't make a copy.
+    texts = [fourth, third, added, dropped, item[:7], item[7:14], item[14:], item * 3, [*item, *["x"] * 200_000, *item]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = leaked_items(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.id for r in found) == [0, 1, 2, 3, 7, 8, 8]
+    assert {(r.first_word, r.last_word) for r in found if r.id == 8} == {(0, 19), (200_020, 200_039)}
+
+
+def test_same_leaks_as_aligning_everything(spark):
+    rng = random.Random(5)
+    items = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(19, 40))] for _ in range(12)]
+    docs = []
+    for item in items * 4:
+        # Words are replaced with growing density, up to beyond the limit.
+        copy = [w if rng.random() > len(docs) / 100 else f"new{rng.randrange(60)}" for w in item]
+        docs.append([f"w{rng.randrange(60)}" for _ in range(20)] + copy + [f"x{rng.randrange(60)}" for _ in range(rng.randrange(30))])
+    leaks = {
+        (d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if slow_alignment(item, doc) >= len(item)
+    }
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(ts)], f"{name} long, text string") for ts, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r.id, r.item_id) for r in leaked_items(*tables).collect()} == leaks
+    assert 20 < len(leaks) < 48
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
