@@ -108,7 +108,8 @@ def near_duplicate_groups(
     lows = linked.groupBy("component").agg(F.min("low").alias("group_low"))
     reached = linked.join(lows, "component").select("fp", "group_low")
     named = classes.join(reached, "fp", "left").select("fp", F.coalesce("group_low", "low").alias("component"))
-    return fps.join(named, "fp").select("id", "fp", "component")
+    # Dealt anew before the join: adaptive execution splits a hot fingerprint only in a shuffle made for the join.
+    return fps.join(named.repartition("fp", "component"), "fp").select("id", "fp", "component")
 
 
 def fingerprint_links(fps: DataFrame, max_distance: int) -> DataFrame:

@@ -71,7 +71,8 @@ def judge_urls(
         F.col("rule_verdict").alias("verdict"),
     )
     decided = hits.join(small(listed), ["rule_host", "rule_path"]).groupBy("host", "path").agg(F.max(rank).alias("best"))
-    return judged.join(decided, ["host", "path"], "left").select(
+    # Dealt anew before the join: adaptive execution splits a hot address only in a shuffle made for the join.
+    return judged.join(decided.repartition("host", "path", "best.rule"), ["host", "path"], "left").select(
         "id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
     )
 
