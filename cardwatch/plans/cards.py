@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.fact import fact_rows
 from cardwatch.schema import KEY_COLUMNS
 
 DAY = 86_400
+WEEK = 7 * DAY
 # 2017-12-01T00:00:00Z, from which transaction times are counted.
 EPOCH = 1_512_086_400
 
@@ -30,8 +31,7 @@ def card_testing_cards(
     card: ``hits`` (such frauds), ``probes`` (different probes in the day before any hit), ``first_hit_dt``
     and ``hit_amt``.
 
-    A card's rows are cut into days, and each day also sees the rows of the day before, so a card that
-    makes up much of the table is spread over as many tasks as it has days.
+    A card that makes up much of the table is spread over as many tasks as it has weeks.
     """
     second, amount = F.unix_seconds("TransactionDT"), F.col("TransactionAmt")
     rows = facts.select(
@@ -42,14 +42,13 @@ def card_testing_cards(
         F.coalesce((amount > 0) & (amount <= F.lit(Decimal(str(small)))), F.lit(False)).alias("probe"),
         (F.col("isFraud") == 1).alias("fraud"),
     ).where("probe or fraud")
-    by_day = Window.partitionBy("card1", "day").orderBy("at")
-    before = by_day.rangeBetween(-DAY, -1)
-    counted = _seen_from(rows, 1).withColumn("earlier", F.count_if("probe").over(before)).where("own")
-    marked = counted.withColumn("hit", F.col("fraud") & (F.col("earlier") >= min_probes)).drop("own", "day", "earlier")
-    after = by_day.rangeBetween(1, DAY)
-    tested = _seen_from(marked, -1).withColumn("tested", F.col("probe") & F.coalesce(F.max("hit").over(after), F.lit(False)))
+    counted = _with_past(rows, {"earlier": (F.col("probe").cast("long"), DAY)})
+    marked = counted.withColumn("hit", F.col("fraud") & (F.col("earlier") >= min_probes)).drop("earlier", "latest")
+    # With the time turned round, what follows a row lies before it.
+    back = marked.withColumn("at", -F.col("at"))
+    tested = _with_past(back, {"later": (F.col("hit").cast("long"), DAY)}).withColumn("tested", F.col("probe") & (F.col("later") > 0))
     return (
-        tested.where("own and (hit or tested)")
+        tested.where("hit or tested")
         .groupBy("card1")
         .agg(
             F.count_if("hit").alias("hits"),
@@ -60,50 +59,50 @@ def card_testing_cards(
     )
 
 
-def _seen_from(rows: DataFrame, days: int) -> DataFrame:
-    """Every row in its own day and, as context only, in the day that many days on."""
-    day = F.floor(F.col("at") / DAY)
-    seen = F.explode(F.array(*(F.struct(F.lit(n == 0).alias("own"), (day + n).alias("day")) for n in (0, days))))
-    return rows.withColumn("seen", seen).select(*rows.columns, "seen.own", "seen.day")
-
-
-WEEK = 7 * DAY
-
-
 def card_velocity(facts: DataFrame) -> DataFrame:
     """For every fact row with ``card1``, how often and for how much the card was used before.
 
-    Rows of the same second don't count. A card's rows are cut into weeks, and each week also sees the
-    week before, so a card that makes up much of the table is spread over as many tasks as it has weeks.
-    What lies further back counts only as the time of the latest row, which a summary per week gives.
+    Rows of the same second don't count. A card that makes up much of the table is spread over as many
+    tasks as it has weeks.
     """
-    at, week = F.unix_seconds("TransactionDT"), F.floor(F.col("at") / WEEK)
-    rows = facts.select("TransactionID", "TransactionDT", "card1", "TransactionAmt", at.alias("at"))
-    seen = F.explode(F.array(*(F.struct(F.lit(n == 0).alias("own"), (week + n).alias("week")) for n in (0, 1))))
-    by_week = Window.partitionBy("card1", "week").orderBy("at")
-
-    def earlier(seconds: int):
-        return by_week.rangeBetween(-seconds, -1)
-
-    def amount(seconds: int):
-        total = F.sum("TransactionAmt").over(earlier(seconds))
-        return F.coalesce(total, F.lit(Decimal(0))).cast("decimal(22,2)")
-
-    counted = rows.withColumn("seen", seen).select(*rows.columns, "seen.own", "seen.week").withColumns(
-        {
-            "txns_1h": F.count("at").over(earlier(3600)),
-            "txns_24h": F.count("at").over(earlier(DAY)),
-            "txns_7d": F.count("at").over(earlier(WEEK)),
-            "amt_24h": amount(DAY),
-            "amt_7d": amount(WEEK),
-            "last": F.max("at").over(by_week.rangeBetween(Window.unboundedPreceding, -1)),
-        }
+    rows = facts.select("TransactionID", "TransactionDT", "card1", "TransactionAmt", F.unix_seconds("TransactionDT").alias("at"))
+    one, amount = F.lit(1).cast("long"), F.col("TransactionAmt")
+    counts = {"txns_1h": (one, 3600), "txns_24h": (one, DAY), "txns_7d": (one, WEEK)}
+    amounts = {"amt_24h": (amount, DAY), "amt_7d": (amount, WEEK)}
+    return _with_past(rows, counts | amounts).select(
+        "TransactionID",
+        "TransactionDT",
+        "card1",
+        *counts,
+        *[F.col(c).cast("decimal(22,2)").alias(c) for c in amounts],
+        (F.col("at") - F.col("latest")).alias("seconds_since_last"),
     )
-    weeks = rows.groupBy("card1", week.alias("week")).agg(F.max("at").alias("latest"))
+
+
+def _with_past(rows: DataFrame, sums: dict[str, tuple[Column, int]]) -> DataFrame:
+    """Adds sums over the earlier rows of the same ``card1``, and ``latest``, the second of the last of them.
+
+    ``sums`` gives the value to add up and for how many seconds after ``at`` a row counts. Every row enters
+    running totals at its second and leaves them when its time is up, so the work grows with the number of
+    rows, however many of them lie close together. The totals run within weeks, and each week goes on from
+    the totals of the weeks before it.
+    """
+    step = F.col("step")
+    totals = {name: F.sum(F.when(step == 0, value).when(step == seconds, -value)) for name, (value, seconds) in sums.items()}
+    latest = F.max(F.when(step == 0, F.col("at")))
+    steps = sorted({0, *(seconds for _, seconds in sums.values())})
+    moved = rows.withColumn("step", F.explode(F.array(*map(F.lit, steps)))).withColumn("time", F.col("at") + step)
+    moved = moved.withColumn("week", F.floor(F.col("time") / WEEK))
+
+    within = Window.partitionBy("card1", "week").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    own = moved.withColumns({name: total.over(within) for name, total in totals.items()} | {"latest": latest.over(within)})
+    weeks = moved.groupBy("card1", "week").agg(*[total.alias(name) for name, total in totals.items()], latest.alias("latest"))
     before = Window.partitionBy("card1").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    older = weeks.select("card1", "week", F.max("latest").over(before).alias("older"))
-    since = F.col("at") - F.coalesce("last", "older")
-    figures = ["txns_1h", "txns_24h", "txns_7d", "amt_24h", "amt_7d"]
-    return counted.where("own").join(older, ["card1", "week"]).select(
-        "TransactionID", "TransactionDT", "card1", *figures, since.alias("seconds_since_last")
+    carried = weeks.select(
+        "card1", "week", *[F.sum(name).over(before).alias(f"{name}_before") for name in sums], F.max("latest").over(before).alias("latest_before")
+    )
+    return own.where(step == 0).join(carried, ["card1", "week"]).select(
+        *rows.columns,
+        *[(F.coalesce(name, F.lit(0)) + F.coalesce(f"{name}_before", F.lit(0))).alias(name) for name in sums],
+        F.coalesce("latest", "latest_before").alias("latest"),
     )
