@@ -74,10 +74,24 @@ def replace_months(facts: DataFrame, path: str) -> None:
 
     Rows that were added since the last full load are first written as one load with it.
     """
-    spark = facts.sparkSession
+    unite_loads(facts.sparkSession, path)
+    _write_months(facts, current_load(facts.sparkSession, path), "dynamic")
+
+
+def rewrite_months(facts: DataFrame, path: str) -> None:
+    """Replace the months that ``facts`` has rows of, where ``facts`` come from the table itself.
+
+    The rows are not dealt anew, since the files that they come from are already balanced. Months are
+    swapped in after all rows are written, so the table can be read meanwhile. It must be a single load
+    (:func:`unite_loads`).
+    """
+    _write_sorted(facts, current_load(facts.sparkSession, path), "dynamic")
+
+
+def unite_loads(spark: SparkSession, path: str) -> None:
+    """Write the last full load and the rows added since as one load, if there are any."""
     if len(current_loads(spark, path)) > 1:
         write_fact_table(read_fact_table(spark, path), path)
-    _write_months(facts, current_load(spark, path), "dynamic")
 
 
 def current_load(spark: SparkSession, path: str) -> str:
@@ -117,9 +131,12 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def _write_months(facts: DataFrame, path: str, overwrite: str) -> None:
+    _write_sorted(facts.hint("rebalance", MONTH_COLUMN), path, overwrite)
+
+
+def _write_sorted(facts: DataFrame, path: str, overwrite: str) -> None:
     (
-        facts.hint("rebalance", MONTH_COLUMN)
-        .sortWithinPartitions(MONTH_COLUMN, *CLUSTER_COLUMNS)
+        facts.sortWithinPartitions(MONTH_COLUMN, *CLUSTER_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
         .partitionBy(MONTH_COLUMN)

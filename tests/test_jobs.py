@@ -151,6 +151,16 @@ def test_nightly_load_equals_summary_of_upserted_table(spark, base, tmp_path):
     assert applied == updates.select("batch_id").distinct().count()
 
 
+def test_corrections_write_each_month_once(spark, data_root, tmp_path):
+    tiny = os.path.join(data_root, "sf0.001")
+    table, stats, work = (str(tmp_path / name) for name in ("facts", "stats", "work"))
+    jobs.load_fact_table(read_transactions(spark, tiny), table, str(tmp_path / "rejects"))
+    updates = read_updates(spark, tiny)
+    jobs.nightly_load(spark, table, stats, updates.where(updates.batch_id <= 20180702), work)
+    # Only the corrections themselves and the ledger are written beside the table.
+    assert sorted(name.split("-")[0] for name in os.listdir(work)) == ["applied_batches", "batch_winners"]
+
+
 def test_refresh_replaces_only_target_month(spark, base):
     before = {r.transaction_month: tuple(r) for r in catalog.monthly_fraud_summary(spark, base).collect()}
     after = {r.transaction_month: tuple(r) for r in catalog.refresh_month_stats(spark, base).collect()}
