@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from cardwatch import catalog
+from cardwatch.plans import model
 
 
 def test_train_and_score(spark, data_root):
@@ -26,3 +27,22 @@ def test_train_and_score(spark, data_root):
 
 def test_quality_on_the_following_month(spark, data_root):
     assert catalog.fraud_model_train(spark, os.path.join(data_root, "sf0.1")).first().test_auc >= 0.72
+
+
+def test_training_tasks_have_a_bounded_number_of_rows(spark, monkeypatch):
+    sizes = []
+
+    class Counter:
+        def fit(self, train):
+            sizes.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(model, "build_pipeline", lambda features: Counter())
+    monkeypatch.setattr(model, "TASK_ROWS", 30)
+    monkeypatch.setattr(model, "FILE_ROWS", 10)
+    rows = spark.range(1000, numPartitions=1).selectExpr(
+        "id as TransactionID", "timestamp_seconds(1512086400 + id) as TransactionDT", "id % 2 as isFraud",
+        "date'2017-12-01' as transaction_month", "id % 7 as TransactionAmt",
+    )
+    model.train_model(rows)
+    assert sum(sizes) == 1000 and max(sizes) <= 30
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
