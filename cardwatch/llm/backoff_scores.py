@@ -132,7 +132,8 @@ def _count(batches, limit: int, parts: int, order: int):
         grams, counts = _grams(_documents(sizes, texts), order)
         part = grams % parts
         by_part = np.argsort(part, kind="stable")
-        grams, counts, part = grams[by_part], counts[by_part], part[by_part]
+        # All n-grams of a part leave the same remainder, so the quotients tell them apart.
+        grams, counts, part = grams[by_part] // parts, counts[by_part], part[by_part]
         edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
         packed = [_pack_counts(grams[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
         columns = [pa.array(np.full(len(packed), name)), pa.array(part[edges[:-1]]), pa.array(packed, pa.binary())]
@@ -140,18 +141,32 @@ def _count(batches, limit: int, parts: int, order: int):
 
 
 def _pack_counts(grams: np.ndarray, counts: np.ndarray) -> bytes:
-    """Ascending n-grams as the steps between them, and their counts, with bytes of equal weight side by side."""
-    steps = np.diff(grams, prepend=np.int64(0))
-    return zstandard.compress(np.stack([steps, counts]).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Ascending n-grams as the steps between them, and their counts."""
+    return _compress(np.stack([np.diff(grams, prepend=np.int64(0)), counts]))
 
 
 def _unpack_counts(packed: bytes) -> np.ndarray:
     """N-grams and counts as two rows."""
-    weights = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    steps, counts = np.ascontiguousarray(weights.T).view(np.int64).reshape(2, -1)
+    steps, counts = _decompress(packed, 2)
     return np.stack([np.cumsum(steps), counts])
 
 
+def _compress(rows: np.ndarray) -> bytes:
+    """Rows of numbers, with a row's bytes of equal weight side by side.
+
+    Each weight is a block with a code of its own, since high bytes are mostly alike and low ones are not.
+    """
+    weights = rows.view(np.uint8).reshape(len(rows), -1, 8).transpose(0, 2, 1).reshape(len(rows) * 8, -1)
+    writer = zstandard.ZstdCompressor(1).compressobj(size=weights.size)
+    blocks = [writer.compress(w.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for w in weights]
+    return b"".join([*blocks, writer.flush()])
+
+
+def _decompress(packed: bytes, rows: int) -> np.ndarray:
+    weights = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(rows, 8, -1)
+    return np.ascontiguousarray(weights.transpose(0, 2, 1)).view(np.int64).reshape(rows, -1)
+
+
 def _total(batches):
     """Each batch's totals of each part of the table, in the order of its n-grams."""
     rows = ((part, name, grams) for b in batches for name, part, grams in zip(*(c.to_pylist() for c in b.columns)))
@@ -170,7 +185,7 @@ def _packed_totals(rows: np.ndarray, part: int) -> pa.RecordBatch:
     order = np.argsort(batch, kind="stable")
     batch, totals = batch[order], totals[order]
     edges = np.flatnonzero(np.concatenate([[True], np.diff(batch) != 0, [True]]))
-    packed = [zstandard.compress(totals[a:b].tobytes(), 3) for a, b in zip(edges, edges[1:])]
+    packed = [_compress(totals[None, a:b]) for a, b in zip(edges, edges[1:])]
     columns = [pa.array(batch[edges[:-1]]), pa.array(np.full(len(packed), part)), pa.array(packed, pa.binary())]
     return pa.RecordBatch.from_arrays(columns, ["batch", "part", "totals"])
 
@@ -183,7 +198,7 @@ def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int, order: int) -
         grams, totals = _grams(documents, order)
         by_part = np.argsort(grams % parts, kind="stable")
         packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))
-        found = np.frombuffer(b"".join(zstandard.decompress(t) for _, t in packed), np.int64)
+        found = np.concatenate([_decompress(t, 1)[0] for _, t in packed] or [np.empty(0, np.int64)])
         if len(found) != len(grams):
             raise ValueError("the documents came in another order when they were read again")
         totals[by_part] = found

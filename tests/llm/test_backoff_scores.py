@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -48,3 +49,11 @@ def test_single_and_missing_documents(spark):
     row = backoff_scores.backoff_scores(docs).first()
     assert row.id is None and row.log_score == pytest.approx(slow_score(["one one two"], 0)[1])
     assert backoff_scores.backoff_scores(docs.limit(0)).collect() == []
+
+
+def test_counts_take_little_more_room_than_their_hashes_need(spark):
+    """Of 64 bits, the part of the table tells 5.3, and the order of its 5,000 n-grams 10.8."""
+    docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(200_000)))], "doc_id long, text string")
+    count = partial(backoff_scores._count, limit=1 << 30, parts=40, order=1)
+    rows = docs.selectExpr("doc_id", "cast(text as binary)").mapInArrow(count, "batch long, part long, grams binary")
+    assert rows.selectExpr("sum(octet_length(grams))").first()[0] < 200_000 * 6.2
