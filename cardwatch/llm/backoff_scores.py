@@ -11,6 +11,7 @@ batch's own n-grams. N-grams are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -57,7 +58,7 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts = texts.mapInArrow(partial(_count, limit=BATCH_BYTES, parts=parts, order=order), "batch long, part long, grams binary")
     counts = counts.repartition("part").sortWithinPartitions("part")
     totals = counts.mapInArrow(_total, "batch long, part long, totals binary")
-    score = partial(_score, parts=parts, order=order)
+    score = partial(_score, order=order)
     scored = batches.groupBy("batch").cogroup(totals.groupBy("batch")).applyInArrow(score, SUMS_DDL)
     sums = stage(scored, "backoff-sums")
     words = sums.agg(F.sum("n_words")).first()[0] or 0
@@ -98,45 +99,53 @@ def _pack(batches, limit: int):
         yield pa.RecordBatch.from_pylist([row], schema=pa.schema(kinds))
 
 
-def _documents(sizes: list[int], texts: bytes) -> list[np.ndarray]:
-    """The hashes of the words of each document."""
-    at, known, found = 0, {}, []
-    for size in sizes:
-        words = texts[at : at + size].lower().split()
-        for word in set(words).difference(known):
-            known[word] = xxhash.xxh64_intdigest(word)
-        found.append(np.array([known[w] for w in words], dtype=np.uint64))
-        at += size
-    return found
+def _words(sizes: list[int], texts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all documents, and how many words each document has."""
+    numbers = defaultdict()
+    numbers.default_factory = numbers.__len__
+    ends = np.cumsum(sizes).tolist()
+    split = (texts[end - size : end].lower().split() for size, end in zip(sizes, ends))
+    found = [np.fromiter(map(numbers.__getitem__, words), np.int64) for words in split]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    return hashes[np.concatenate(found)], np.array([len(f) for f in found])
+
 
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """The place of every word in its own document, from 0."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
-def _by_length(words: np.ndarray, order: int) -> list[np.ndarray]:
-    """Hashes of the n-grams of one word, two words and so on, each in the order of the text."""
-    found = [words]
+
+def _grams(words: np.ndarray, places: np.ndarray, order: int) -> list[np.ndarray]:
+    """Signed hashes of the n-grams of one word, two words and so on, each in the order of the text."""
+    hashes, found = words, [words.view(np.int64)]
     for n in range(1, order):
-        shorter = found[-1][:-1]
+        shorter = hashes[:-1]
         mixed = (shorter ^ (shorter >> np.uint64(29))) * MIX + words[n:]
-        found.append((mixed ^ (mixed >> np.uint64(32))) * MIX)
+        hashes = (mixed ^ (mixed >> np.uint64(32))) * MIX
+        found.append(hashes[places[n:] >= n].view(np.int64))
     return found
 
 
-def _grams(documents: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of all documents, as signed hashes, with their counts."""
-    parts = [grams for words in documents for grams in _by_length(words, order)]
-    return np.unique(np.concatenate(parts).view(np.int64), return_counts=True)
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
 
 
 def _count(batches, limit: int, parts: int, order: int):
-    """The n-grams of each batch with their counts there, packed for each part of the table."""
+    """The n-grams of each batch with their counts there, packed for each part of the table.
+
+    A part is a range of hashes, so ascending n-grams are in the order of their parts.
+    """
+    limits = np.array([(part << 64) // parts - (1 << 63) for part in range(parts)], dtype=np.int64)
     for name, _, sizes, texts in _batches(batches, limit):
-        grams, counts = _grams(_documents(sizes, texts), order)
-        part = grams % parts
-        by_part = np.argsort(part, kind="stable")
-        # All n-grams of a part leave the same remainder, so the quotients tell them apart.
-        grams, counts, part = grams[by_part] // parts, counts[by_part], part[by_part]
-        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
-        packed = [_pack_counts(grams[a:b], counts[a:b]) for a, b in zip(edges, edges[1:])]
-        columns = [pa.array(np.full(len(packed), name)), pa.array(part[edges[:-1]]), pa.array(packed, pa.binary())]
+        words, n_words = _words(sizes, texts)
+        grams, counts = np.unique(np.concatenate(_grams(words, _places(n_words), order)), return_counts=True)
+        edges = np.append(np.searchsorted(grams, limits), len(grams))
+        filled = np.flatnonzero(np.diff(edges))
+        packed = [_pack_counts(grams[a:b], counts[a:b]) for a, b in zip(edges[filled], edges[filled + 1])]
+        columns = [pa.array(np.full(len(packed), name)), pa.array(filled), pa.array(packed, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["batch", "part", "grams"])
 
 
@@ -171,64 +180,76 @@ def _total(batches):
     """Each batch's totals of each part of the table, in the order of its n-grams."""
     rows = ((part, name, grams) for b in batches for name, part, grams in zip(*(c.to_pylist() for c in b.columns)))
     for part, same in groupby(rows, key=itemgetter(0)):
-        held = []
+        names, held = [], []
         for _, name, packed in same:
-            grams, counts = _unpack_counts(packed)
-            held.append(np.stack([np.full(len(grams), name), grams, counts]))
-        yield _packed_totals(np.concatenate(held, axis=1), part)
+            names.append(name)
+            held.append(_unpack_counts(packed))
+        edges = np.cumsum([counts.shape[1] for counts in held])[:-1]
+        packed = [_compress(t[None]) for t in np.split(_totals(*np.concatenate(held, axis=1)), edges)]
+        columns = [pa.array(names, pa.int64()), pa.array(np.full(len(packed), part)), pa.array(packed, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["batch", "part", "totals"])
+
 
+def _totals(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For every row, the sum of the counts of its n-gram."""
+    by_gram = np.argsort(grams)
+    first = np.flatnonzero(_changes(grams[by_gram]))
+    totals = np.empty_like(counts)
+    totals[by_gram] = np.repeat(np.add.reduceat(counts[by_gram], first), np.diff(first, append=len(grams)))
+    return totals
 
-def _packed_totals(rows: np.ndarray, part: int) -> pa.RecordBatch:
-    batch, gram, n = rows[:, np.argsort(rows[1], kind="stable")]
-    first = np.flatnonzero(np.concatenate([[True], np.diff(gram) != 0]))
-    totals = np.repeat(np.add.reduceat(n, first), np.diff(np.append(first, len(gram))))
-    order = np.argsort(batch, kind="stable")
-    batch, totals = batch[order], totals[order]
-    edges = np.flatnonzero(np.concatenate([[True], np.diff(batch) != 0, [True]]))
-    packed = [_compress(totals[None, a:b]) for a, b in zip(edges, edges[1:])]
-    columns = [pa.array(batch[edges[:-1]]), pa.array(np.full(len(packed), part)), pa.array(packed, pa.binary())]
-    return pa.RecordBatch.from_arrays(columns, ["batch", "part", "totals"])
 
+def _score(batch: pa.Table, totals_of_parts: pa.Table, order: int) -> pa.Table:
+    """Sums of the logarithms for each document, apart from the size of the corpus.
 
-def _score(batch: pa.Table, totals_of_parts: pa.Table, parts: int, order: int) -> pa.Table:
-    """Sums of the logarithms for each document, apart from the size of the corpus."""
+    All documents of a batch are looked up together, since most are too short for steps of their own.
+    """
+    packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))
+    totals = np.concatenate([_decompress(t, 1)[0] for _, t in packed] or [np.empty(0, np.int64)])
     rows = []
     for row in batch.to_pylist():
-        documents = _documents(row["sizes"], zstandard.decompress(row["texts"]))
-        grams, totals = _grams(documents, order)
-        by_part = np.argsort(grams % parts, kind="stable")
-        packed = sorted(zip(totals_of_parts["part"].to_pylist(), totals_of_parts["totals"].to_pylist()))
-        found = np.concatenate([_decompress(t, 1)[0] for _, t in packed] or [np.empty(0, np.int64)])
-        if len(found) != len(grams):
+        words, n_words = _words(row["sizes"], zstandard.decompress(row["texts"]))
+        places, document = _places(n_words), np.repeat(np.arange(len(n_words), dtype=np.int32), n_words)
+        by_length = _grams(words, places, order)
+        grams = np.concatenate(by_length)
+        grams.sort()
+        grams = grams[_changes(grams)]
+        if len(grams) != len(totals):
             raise ValueError("the documents came in another order when they were read again")
-        totals[by_part] = found
-        for doc, words in zip(row["ids"], documents):
-            rows.append((doc, len(words), *_sums(_by_length(words, order), grams, totals)))
+        in_others = (_in_others(found, document[places >= n], grams, totals) for n, found in enumerate(by_length))
+        logs, alone = _logs(in_others, places)
+        ends = np.cumsum(n_words)
+        for doc, start, end in zip(row["ids"], (ends - n_words).tolist(), ends.tolist()):
+            rows.append((doc, end - start, float(logs[start:end].sum()), int(alone[start:end].sum())))
     columns = zip(*rows)
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64()]
     return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "n_words", "by_counts", "by_size"])
 
 
-def _sums(by_length: list[np.ndarray], grams: np.ndarray, totals: np.ndarray) -> tuple[float, int]:
-    """The logarithms of a document's counts, and how many words are to be divided by the corpus."""
-    size = len(by_length[0])
-    if not size:
-        return 0.0, 0
-
-    def in_others(own: np.ndarray) -> np.ndarray:
-        distinct, place, n = np.unique(own.view(np.int64), return_inverse=True, return_counts=True)
-        return (totals[np.searchsorted(grams, distinct)] - n)[place]
-
-    shorter = in_others(by_length[0])
-    logs, alone = np.log(np.maximum(shorter, BACKOFF)), np.full(size, True)
-    for n, own in enumerate(by_length[1:], 1):
-        if not len(own):
-            break
-        count = in_others(own)
-        found = count > 0
-        # The n-gram without its last word starts at the same place.
-        ratio = np.log(np.maximum(count, 1)) - np.log(np.maximum(shorter[: len(own)], 1))
-        logs[n:] = np.where(found, ratio, logs[n:] + np.log(BACKOFF))
-        alone[n:] &= ~found
-        shorter = count
-    return float(logs.sum()), int(alone.sum())
+def _in_others(found: np.ndarray, documents: np.ndarray, grams: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often the n-grams found in the documents occur outside their own one; ``totals`` belong to ``grams``."""
+    # Being stable, the sort leaves equal n-grams in the order of their documents.
+    by_gram = np.argsort(found, kind="stable")
+    found, documents = found[by_gram], documents[by_gram]
+    first = np.flatnonzero(_changes(found))
+    total = totals[np.searchsorted(grams, found[first])]
+    own = np.diff(np.flatnonzero(_changes(found, documents)), append=len(found))
+    others = np.empty(len(found), np.int64)
+    others[by_gram] = np.repeat(total, np.diff(first, append=len(found))) - np.repeat(own, own)
+    return others
+
+
+def _logs(in_others: Iterator[np.ndarray], places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithm of every word's counts, and whether it is to be divided by the size of the corpus."""
+    single = next(in_others)
+    logs, alone = np.log(np.maximum(single, BACKOFF)), np.full(len(single), True)
+    shorter = np.log(np.maximum(single, 1))
+    for n, count in enumerate(in_others, 1):
+        last = np.flatnonzero(places >= n)
+        found, longer = count > 0, np.log(np.maximum(count, 1))
+        # The n-gram without its last word ends one place before.
+        logs[last] = np.where(found, longer - shorter[last - 1], logs[last] + np.log(BACKOFF))
+        alone[last] &= ~found
+        shorter = np.zeros(len(single))
+        shorter[last] = longer
+    return logs, alone

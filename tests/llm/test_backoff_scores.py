@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import cProfile
 import math
+import pstats
 import random
 from collections import Counter
 from functools import partial
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 
 from cardwatch.llm import backoff_scores
@@ -51,6 +55,18 @@ def test_single_and_missing_documents(spark):
     assert backoff_scores.backoff_scores(docs.limit(0)).collect() == []
 
 
+def test_short_documents_take_no_steps_of_their_own(monkeypatch):
+    """A batch of a thousand documents is sorted and looked up at once."""
+    monkeypatch.setattr(backoff_scores, "TaskContext", Mock(**{"get.return_value.partitionId.return_value": 0}))
+    rows = pa.record_batch({"id": range(1000), "text": [b"one two three w%d" % (i % 90) for i in range(1000)]})
+    batch = pa.Table.from_batches(backoff_scores._pack([rows], limit=1 << 20))
+    totals = pa.Table.from_batches(backoff_scores._total(backoff_scores._count([rows], limit=1 << 20, parts=1, order=3)))
+    with cProfile.Profile() as calls:
+        scored = backoff_scores._score(batch, totals, order=3)
+    assert scored.num_rows == 1000
+    assert pstats.Stats(calls).total_calls < 20 * 1000
+
+
 def test_counts_take_little_more_room_than_their_hashes_need(spark):
     """Of 64 bits, the part of the table tells 5.3, and the order of its 5,000 n-grams 10.8."""
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(200_000)))], "doc_id long, text string")
